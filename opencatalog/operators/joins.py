@@ -1,0 +1,27 @@
+"""Join helpers that decide on broadcasting from a measured size."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | list[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` only when it is proven small.
+
+    The row count of ``small`` is measured first (an inexpensive action on a
+    lookup table); beyond ``max_rows`` the join is left to the planner, which
+    shuffles both sides or lets adaptive execution pick at run time.
+    """
+    n = small.limit(max_rows + 1).count()
+    side = F.broadcast(small) if n <= max_rows else small
+    return big.join(side, on, how)

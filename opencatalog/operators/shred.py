@@ -282,9 +282,3 @@ def resource_page_view(current: DataFrame) -> DataFrame:
         )
     )
 
-
-def envelope_rows(payload_envelopes: DataFrame) -> DataFrame:
-    """The loader's envelopes table: current envelope per id, whole envelope kept."""
-    cols = ["domain", "name", "permalink", "metadata", "envelope", "r"]
-    rows = payload_envelopes.withColumn("name", F.col("r.name"))
-    return current_per_resource(rows, cols)

@@ -94,3 +94,99 @@ def column_search(spark: SparkSession, root: str, term: str = "widget", n: int =
     from opencatalog.operators.search import column_search as search
 
     return search(columns_with_resource_name(spark, root), term, n)
+
+
+def _current(spark: SparkSession, root: str, r_fields: list[str], c_fields: list[str] | None = None) -> DataFrame:
+    return shred.current_resources(envelopes(spark, root), r_fields=r_fields, c_fields=c_fields or [])
+
+
+def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Resource ids and column keys repeated among all envelopes."""
+    from opencatalog.operators.integrity import primary_key_violations as check
+
+    env = envelopes(spark, root).withColumn("r", F.struct(F.col("r.columns_name").alias("columns_name")))
+    return check(env)
+
+
+def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts of the required columns of resources and resource_columns."""
+    from opencatalog.operators.integrity import not_null_violations as check
+
+    env = envelopes(spark, root)
+    return check(shred.resource_load(env), shred.column_load(env))
+
+
+def domain_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per domain: resources, tabular resources, columns, widest resource."""
+    from opencatalog.operators.summaries import domain_summary as summary
+
+    env = envelopes(spark, root)
+    cur = shred.current_resources(env, r_fields=["columns_name"], c_fields=[])
+    return summary(shred.domain_load(env), cur)
+
+
+def declared_type_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Declared column types per portal, as written."""
+    from opencatalog.operators.summaries import declared_type_mix as mix
+
+    return mix(_current(spark, root, ["columns_name", "columns_datatype"]))
+
+
+def schema_twins(spark: SparkSession, root: str) -> DataFrame:
+    """Resources sharing the same ordered field-name list."""
+    from opencatalog.operators.summaries import schema_twins as twins
+
+    return twins(_current(spark, root, ["columns_name", "columns_field_name"]))
+
+
+def page_view_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten resources per portal by total page views."""
+    from opencatalog.operators.summaries import page_view_leaders as leaders
+
+    return leaders(resource_page_view(spark, root))
+
+
+def catalog_nesting(spark: SparkSession, root: str) -> DataFrame:
+    """Each resource with its columns nested in field order."""
+    from opencatalog.operators.summaries import catalog_nesting as nest
+
+    return nest(_current(spark, root, list(shred.COLUMN_ARRAYS)))
+
+
+def domain_nesting(spark: SparkSession, root: str) -> DataFrame:
+    """Each domain with the sorted list of its resource ids."""
+    from opencatalog.operators.summaries import domain_nesting as nest
+
+    env = envelopes(spark, root)
+    cur = shred.current_resources(env, r_fields=[], c_fields=[])
+    return nest(shred.domain_load(env), cur.select("domain", "resource_id"))
+
+
+def field_name_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Resources whose field names collide when case is ignored."""
+    from opencatalog.operators.summaries import field_name_collisions as collisions
+
+    return collisions(_current(spark, root, ["columns_name", "columns_field_name"]))
+
+
+def resource_screening(spark: SparkSession, root: str) -> DataFrame:
+    """Which resources can become typed tables, and why not."""
+    from opencatalog.operators.summaries import resource_screening as screen
+
+    return screen(_current(spark, root, ["columns_name", "columns_field_name"]))
+
+
+def dataset_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Typed column definitions per resource, routed to a namespace by domain."""
+    from opencatalog.operators.typed import dataset_schemas as schemas
+
+    cur = _current(spark, root, list(shred.COLUMN_ARRAYS))
+    cols = shred.column_rows(cur, carry=("domain",))
+    return schemas(cols, read_table(spark, root, "namespace_map"))
+
+
+def positional_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Collision-free text schema per resource, columns named by position."""
+    from opencatalog.operators.typed import positional_schemas as schemas
+
+    return schemas(column_load(spark, root))
