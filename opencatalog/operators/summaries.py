@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from opencatalog.operators.search import top_per_key
 
 
-def column_count(r: Column = F.col("r")) -> Column:
+def column_count(r: Column | None = None) -> Column:
     """Number of column rows a resource shreds to: the length of columns_name, 0 if missing."""
+    r = F.col("r") if r is None else r
     return F.coalesce(F.size(r["columns_name"]), F.lit(0)).cast("bigint")
 
 
-def _field_names(r: Column = F.col("r")) -> Column:
+def _field_names(r: Column | None = None) -> Column:
     """field_name per column row (aligned with columns_name), NULL where missing."""
+    r = F.col("r") if r is None else r
     return F.transform(r["columns_name"], lambda _x, i: F.get(r["columns_field_name"], i))
 
 
