@@ -58,6 +58,20 @@ def _with_results(files: DataFrame, content_col: str, page_schema: StructType) -
     )
 
 
+def rejection_reason(content: Column) -> Column:
+    """'not_utf8', 'not_json' or NULL (valid: UTF-8 text holding exactly one JSON value)."""
+    text = content.cast("string")
+    utf8 = F.is_valid_utf8(text)
+    # Only validity is needed: parsing against a schema with no fields makes the
+    # parser check well-formedness without materialising anything; the rare
+    # valid documents that are not objects are told apart by a second parse.
+    probe = F.from_json(F.when(utf8, text), StructType().add(CORRUPT_COLUMN, "string"), STRICT_JSON)
+    well_formed = probe.isNotNull() & probe[CORRUPT_COLUMN].isNull()
+    return F.when(~utf8, F.lit("not_utf8")).when(
+        ~well_formed & F.try_parse_json(text).isNull(), F.lit("not_json")
+    )
+
+
 def catalog_rejects(files: DataFrame, content_col: str = "content") -> DataFrame:
     """Catalog files that cannot be shredded, with the reason.
 
@@ -65,20 +79,9 @@ def catalog_rejects(files: DataFrame, content_col: str = "content") -> DataFrame
     results array is not a reject; it only yields no envelopes.
     """
     cat = select_catalog_files(files)
-    text = F.col(content_col).cast("string")
-    utf8 = F.is_valid_utf8(text)
-    # Only validity is needed here: parse against an empty schema so the parser
-    # checks well-formedness without materialising any field.
-    probe = F.from_json(F.when(utf8, text), StructType().add(CORRUPT_COLUMN, "string"), STRICT_JSON)
-    staged = cat.select("path", "mtime", "size", text.alias("_text"), utf8.alias("_utf8"), probe.alias("_p"))
-    well_formed = F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT_COLUMN}").isNull()
-    bad_json = ~well_formed & F.try_parse_json(F.col("_text")).isNull()
-    return staged.select(
-        "path",
-        "mtime",
-        "size",
-        F.when(~F.col("_utf8"), F.lit("not_utf8")).when(bad_json, F.lit("not_json")).alias("reason"),
-    ).filter(F.col("reason").isNotNull())
+    return cat.select("path", "mtime", "size", rejection_reason(F.col(content_col)).alias("reason")).filter(
+        F.col("reason").isNotNull()
+    )
 
 
 def parse_catalog_pages(

@@ -1,0 +1,110 @@
+"""Incremental upkeep of the shredded catalog and its column index after an ingest.
+
+Only blobs that changed are re-shredded.  The envelope index (resource id to
+every (mtime, path, pos) that names it) decides, for each affected id, which
+envelope is current now; winners from unchanged blobs reuse the stored row,
+and the rare winner that was not current before is re-read from its blob.
+The column index is then updated for resources whose column rows changed:
+their postings are replaced, all other postings are left as they were.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from opencatalog.operators.catalog_files import explode_results, parse_catalog_pages
+from opencatalog.operators.search import column_text_index
+from opencatalog.operators.shred import column_rows, envelope_fields
+
+KEY = ["mtime", "path", "pos"]
+
+
+def blob_envelopes(state: DataFrame) -> DataFrame:
+    """Parsed envelopes of stored blobs (stored paths and mtimes stand for files)."""
+    files = state.select("path", "mtime", F.col("blob").alias("content"))
+    env = envelope_fields(explode_results(parse_catalog_pages(files)).withColumnRenamed("element", "envelope"))
+    return env.withColumn("name", F.col("r.name")).withColumn("description", F.col("r.description"))
+
+
+def envelope_index(envelopes: DataFrame) -> DataFrame:
+    """(resource_id, mtime, path, pos) for every envelope with an id."""
+    return envelopes.filter(F.col("resource_id").isNotNull()).select("resource_id", *KEY)
+
+
+def changed_paths(old_state: DataFrame, new_state: DataFrame) -> DataFrame:
+    """Paths whose row differs between two states (new or replaced)."""
+    old = old_state.select("path", "mtime", "blob_checksum")
+    return new_state.select("path", "mtime", "blob_checksum").join(old, ["path", "mtime", "blob_checksum"], "left_anti").select("path")
+
+
+def refresh_current(
+    old_current: DataFrame,
+    old_index: DataFrame,
+    new_state: DataFrame,
+    changed: DataFrame,
+    payload: list[str],
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Upsert the current-envelope table after the blobs at ``changed`` paths changed.
+
+    ``old_current`` has (resource_id, mtime, path, pos, *payload); ``payload``
+    names the columns carried from envelopes.  Returns ``(new_current,
+    new_index, affected_ids)``.
+    """
+    changed_blobs = new_state.join(changed, "path", "left_semi")
+    new_env = blob_envelopes(changed_blobs).filter(F.col("resource_id").isNotNull())
+    kept_index = old_index.join(changed, "path", "left_anti")
+    new_index = kept_index.unionByName(envelope_index(new_env))
+    affected = (
+        old_index.join(changed, "path", "left_semi").select("resource_id")
+        .unionByName(new_env.select("resource_id"))
+        .distinct()
+    )
+    winners = (
+        new_index.join(affected, "resource_id", "left_semi")
+        .groupBy("resource_id")
+        .agg(F.max(F.struct(*KEY)).alias("_w"))
+        .select("resource_id", *[F.col(f"_w.{k}").alias(k) for k in KEY])
+    )
+    from_changed = winners.join(new_env.select("resource_id", *KEY, *payload), ["resource_id", *KEY])
+    from_kept = winners.join(old_current.select("resource_id", *KEY, *payload), ["resource_id", *KEY])
+    # Winners that are neither re-shredded nor the stored current row: re-read
+    # their (unchanged) blobs and take the envelope at that position.
+    missing = winners.join(from_changed.select("resource_id"), "resource_id", "left_anti").join(
+        from_kept.select("resource_id"), "resource_id", "left_anti"
+    )
+    reread_blobs = new_state.join(missing.select("path").distinct(), "path", "left_semi")
+    reread = blob_envelopes(reread_blobs).join(missing, ["resource_id", *KEY]).select("resource_id", *KEY, *payload)
+    untouched = old_current.join(affected, "resource_id", "left_anti").select("resource_id", *KEY, *payload)
+    new_current = untouched.unionByName(from_changed).unionByName(from_kept).unionByName(reread)
+    return new_current, new_index, affected
+
+
+def column_fingerprints(columns: DataFrame) -> DataFrame:
+    """One hash per resource over its column rows in field order."""
+    row = F.struct("field_number", "field_name", "data_type", "name", "description")
+    return columns.groupBy("resource_id").agg(
+        F.sha2(F.to_json(F.sort_array(F.collect_list(row))), 256).alias("_fp")
+    )
+
+
+def maintain_column_index(
+    old_postings: DataFrame, old_columns: DataFrame, new_columns: DataFrame, affected: DataFrame
+) -> DataFrame:
+    """Apply deletes, inserts and updates of changed resources to stored column postings.
+
+    Among the affected ids, a resource whose column rows are unchanged keeps
+    its postings; the others lose their old postings and gain new ones.
+    """
+    old_fp = column_fingerprints(old_columns.join(affected, "resource_id", "left_semi")).withColumnRenamed("_fp", "_old")
+    new_fp = column_fingerprints(new_columns.join(affected, "resource_id", "left_semi")).withColumnRenamed("_fp", "_new")
+    diff = old_fp.join(new_fp, "resource_id", "full_outer").filter(~F.col("_old").eqNullSafe(F.col("_new")))
+    changed_ids = diff.select("resource_id")
+    kept = old_postings.join(changed_ids, "resource_id", "left_anti")
+    added = column_text_index(new_columns.join(changed_ids, "resource_id", "left_semi"))
+    return kept.unionByName(added)
+
+
+def columns_of(current: DataFrame) -> DataFrame:
+    """Column rows of a current-envelope table holding the parsed ``r`` struct."""
+    return column_rows(current)

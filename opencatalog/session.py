@@ -24,11 +24,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, extra: dict | None = None, driver_memory: str = "8g"
+) -> SparkSession:
     """A session with the recommended settings, for command-line use and tests."""
     builder = SparkSession.builder.master(master).appName("opencatalog")
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for k, v in conf.items():
         builder = builder.config(k, v)
@@ -59,6 +62,16 @@ def shared_dir(spark: SparkSession) -> str:
     return value
 
 
+def cut_lineage(spark: SparkSession, df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    Used where a plan would otherwise repeat a long lineage in several
+    branches; the stored copy survives the loss of executors.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/{name}/run-{uuid.uuid4().hex}"
