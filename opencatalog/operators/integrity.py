@@ -75,3 +75,14 @@ def foreign_key_violations(domains: DataFrame, resources: DataFrame, columns: Da
         )
     )
     return orphan_resources.unionByName(orphan_columns)
+
+
+def key_violations(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
+    """Key values of a written table that occur more than once: (table_name, key_value, occurrences)."""
+    key = F.concat_ws("/", *[F.col(k).cast("string") for k in keys])
+    return (
+        df.groupBy(key.alias("key_value"))
+        .agg(F.count("*").alias("occurrences"))
+        .filter(F.col("occurrences") > 1)
+        .select(F.lit(table).alias("table_name"), "key_value", "occurrences")
+    )
