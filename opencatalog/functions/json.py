@@ -109,3 +109,16 @@ TIMELINE_PAGE = StructType(
         StructField(CORRUPT_COLUMN, StringType()),
     ]
 )
+
+
+def compute_once(df, keep: list, **named):
+    """Project ``keep`` plus expressions that must be evaluated exactly once per row.
+
+    The expressions are produced by a generator (``inline`` over a one-element
+    array), so the optimizer cannot copy them into filters pushed below it;
+    a JSON document parsed here is parsed one time, however many later
+    filters and projections read its fields.
+    """
+    from pyspark.sql import functions as F
+
+    return df.select(*keep, F.inline(F.array(F.struct(*[e.alias(n) for n, e in named.items()]))))

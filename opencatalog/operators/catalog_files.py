@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opencatalog.functions.json import CATALOG_PAGE_TEXT, CORRUPT_COLUMN, STRICT_JSON
+from opencatalog.functions.json import CATALOG_PAGE_TEXT, CORRUPT_COLUMN, STRICT_JSON, compute_once
 
 
 def is_catalog_path(path: Column) -> Column:
@@ -30,34 +30,6 @@ def select_catalog_files(files: DataFrame, path_col: str = "path") -> DataFrame:
     return files.filter(is_catalog_path(F.col(path_col)))
 
 
-def _with_results(files: DataFrame, content_col: str, page_schema: StructType) -> DataFrame:
-    """Decode, validate and parse each file once against ``page_schema``.
-
-    Adds ``reason`` (NULL for a valid file, else ``not_utf8`` or ``not_json``)
-    and ``results`` (NULL unless the file is valid and holds a results array).
-    """
-    text = F.col(content_col).cast("string")
-    utf8 = F.is_valid_utf8(text)
-    parsed = F.from_json(F.when(utf8, text), page_schema, STRICT_JSON)
-    staged = files.withColumn("_utf8", utf8).withColumn("_page", parsed)
-    well_formed = F.col("_page").isNotNull() & F.col(f"_page.{CORRUPT_COLUMN}").isNull()
-    # A valid JSON value that is not an object with a results array (an array,
-    # a scalar, or results of another type) is flagged by the typed parse; a
-    # second, schema-free check on those rare rows tells it from malformed text.
-    valid_other = F.when(~well_formed & F.col("_utf8"), F.try_parse_json(text).isNotNull())
-    reason = (
-        F.when(~F.col("_utf8"), F.lit("not_utf8"))
-        .when(well_formed, F.lit(None).cast("string"))
-        .when(valid_other, F.lit(None).cast("string"))
-        .otherwise(F.lit("not_json"))
-    )
-    return (
-        staged.withColumn("reason", reason)
-        .withColumn("results", F.when(well_formed, F.col("_page.results")))
-        .drop("_utf8", "_page")
-    )
-
-
 def rejection_reason(content: Column) -> Column:
     """'not_utf8', 'not_json' or NULL (valid: UTF-8 text holding exactly one JSON value)."""
     text = content.cast("string")
@@ -79,7 +51,7 @@ def catalog_rejects(files: DataFrame, content_col: str = "content") -> DataFrame
     results array is not a reject; it only yields no envelopes.
     """
     cat = select_catalog_files(files)
-    return cat.select("path", "mtime", "size", rejection_reason(F.col(content_col)).alias("reason")).filter(
+    return compute_once(cat, ["path", "mtime", "size"], reason=rejection_reason(F.col(content_col))).filter(
         F.col("reason").isNotNull()
     )
 
@@ -87,8 +59,17 @@ def catalog_rejects(files: DataFrame, content_col: str = "content") -> DataFrame
 def parse_catalog_pages(
     files: DataFrame, content_col: str = "content", page_schema: StructType = CATALOG_PAGE_TEXT
 ) -> DataFrame:
-    """Valid catalog files with their parsed ``results`` array (other columns kept)."""
-    return _with_results(files, content_col, page_schema).filter(F.col("reason").isNull()).drop("reason")
+    """Catalog files with their parsed ``results`` array (other columns kept).
+
+    Each file is decoded and parsed exactly once.  ``results`` is NULL for a
+    file that is not UTF-8, not well-formed JSON, or has no results array, so
+    such files yield no envelopes.
+    """
+    text = F.col(content_col).cast("string")
+    keep = [c for c in files.columns if c != content_col]
+    parsed = compute_once(files, keep, _page=F.from_json(F.when(F.is_valid_utf8(text), text), page_schema, STRICT_JSON))
+    well_formed = F.col("_page").isNotNull() & F.col(f"_page.{CORRUPT_COLUMN}").isNull()
+    return parsed.withColumn("results", F.when(well_formed, F.col("_page.results"))).drop("_page")
 
 
 def explode_results(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:

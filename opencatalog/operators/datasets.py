@@ -25,15 +25,31 @@ DATASET_NAME_PATTERN = r"(^|/)[a-z0-9]{4}-[a-z0-9]{4}\.(tsv|csv)$"
 RECORD_SCHEMA = "path string, record bigint, width int, cells array<string>"
 
 
+def _segment() -> Column:
+    return F.substring_index(F.col("path"), "/", -1)
+
+
+def dataset_id() -> Column:
+    """Resource id a registered file is named after: the first 9 characters of its name."""
+    return F.substring(_segment(), 1, 9)
+
+
+def separator() -> Column:
+    """Cell separator of a registered file: tab for .tsv, comma for .csv."""
+    return F.when(_segment().endswith(".tsv"), F.lit("\t")).otherwise(F.lit(","))
+
+
+def is_registered() -> Column:
+    return F.col("path").rlike(DATASET_NAME_PATTERN)
+
+
 def dataset_registry(files: DataFrame) -> DataFrame:
     """(dataset_id, table_name, path, sep) for each file named after a resource id."""
-    seg = F.substring_index(F.col("path"), "/", -1)
-    dataset_id = F.substring(seg, 1, 9)
-    return files.filter(F.col("path").rlike(DATASET_NAME_PATTERN)).select(
-        dataset_id.alias("dataset_id"),
-        F.concat(F.lit("r_"), F.replace(dataset_id, F.lit("-"), F.lit("_"))).alias("table_name"),
+    return files.filter(is_registered()).select(
+        dataset_id().alias("dataset_id"),
+        F.concat(F.lit("r_"), F.replace(dataset_id(), F.lit("-"), F.lit("_"))).alias("table_name"),
         "path",
-        F.when(seg.endswith(".tsv"), F.lit("\t")).otherwise(F.lit(",")).alias("sep"),
+        separator().alias("sep"),
     )
 
 
@@ -58,25 +74,21 @@ def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"path": out_path, "record": out_rec, "width": out_width, "cells": out_cells})
 
 
-def dataset_records(files: DataFrame, registry: DataFrame) -> DataFrame:
+def dataset_records(files: DataFrame, registry: DataFrame | None = None) -> DataFrame:
     """Every record of each registered file: (path, record, width, cells).
 
-    ``record`` 0 is the header; ``width`` is the header's cell count.  Files
-    are spread over tasks before splitting, so one task holds one batch of
-    files at a time.
+    ``record`` 0 is the header; ``width`` is the header's cell count.  The
+    registration rule is applied to the file rows themselves, so file bytes
+    never go through a join; each task splits one batch of files at a time.
     """
-    reg = registry.select("path", "sep")
-    src = files.select("path", "content").join(reg, "path")
+    src = files.filter(is_registered()).select("path", separator().alias("sep"), "content")
     return src.mapInPandas(_split_files, RECORD_SCHEMA)
 
 
 def dataset_columns(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Header cells of every registered file: (dataset_id, path, cid, name), cid from 0."""
     header = records.filter(F.col("record") == 0).select("path", F.posexplode("cells").alias("cid", "name"))
-    ids = registry.select("path", "dataset_id")
-    return join_small(header, ids, "path").select(
-        "dataset_id", "path", F.col("cid").cast("int"), "name"
-    )
+    return header.select(dataset_id().alias("dataset_id"), "path", F.col("cid").cast("int"), "name")
 
 
 def padded_cells(width: Column | None = None, cells: Column | None = None) -> Column:

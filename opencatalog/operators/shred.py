@@ -20,6 +20,7 @@ from opencatalog.functions.json import (
     PAGE_VIEWS_FIELDS,
     RESOURCE_FIELDS,
     TIMELINE_PAGE,
+    compute_once,
 )
 from opencatalog.functions.timestamps import iso_timestamp, iso_timestamp_seconds
 from opencatalog.operators.catalog_files import (
@@ -38,17 +39,18 @@ def envelope_fields(envelopes: DataFrame) -> DataFrame:
     text or scalar text), ``r`` (resource fields), ``c`` (classification
     fields), resource_id and domain.
     """
-    env = F.from_json("envelope", ENVELOPE_TEXT, LENIENT_JSON)
-    parts = envelopes.withColumn("_e", env).select(
-        "*",
-        *[F.col(f"_e.{f.name}").alias(f.name) for f in ENVELOPE_TEXT.fields],
-    ).drop("_e")
-    return (
-        parts.withColumn("r", F.from_json("resource", RESOURCE_FIELDS, LENIENT_JSON))
-        .withColumn("c", F.from_json("classification", CLASSIFICATION_FIELDS, LENIENT_JSON))
-        .withColumn("resource_id", F.col("r.id"))
-        .withColumn("domain", F.from_json("metadata", METADATA_FIELDS, LENIENT_JSON)["domain"])
+    keep = list(envelopes.columns)
+    parts = compute_once(envelopes, keep, _e=F.from_json("envelope", ENVELOPE_TEXT, LENIENT_JSON)).select(
+        *keep, *[F.col(f"_e.{f.name}").alias(f.name) for f in ENVELOPE_TEXT.fields]
+    )
+    parsed = compute_once(
+        parts,
+        list(parts.columns),
+        r=F.from_json("resource", RESOURCE_FIELDS, LENIENT_JSON),
+        c=F.from_json("classification", CLASSIFICATION_FIELDS, LENIENT_JSON),
+        domain=F.from_json("metadata", METADATA_FIELDS, LENIENT_JSON)["domain"],
     )
+    return parsed.withColumn("resource_id", F.col("r.id"))
 
 
 def all_envelopes(files: DataFrame, content_col: str = "content") -> DataFrame:

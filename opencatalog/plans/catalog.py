@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from opencatalog.operators import catalog_files as cf
 from opencatalog.operators import shred
-from opencatalog.sources.tables import read_table
+from opencatalog.sources.tables import read_documents, read_table
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "catalog_files")
+    return read_documents(spark, root, "catalog_files")
 
 
 def envelopes(spark: SparkSession, root: str) -> DataFrame:

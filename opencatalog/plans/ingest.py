@@ -9,7 +9,7 @@ from opencatalog.operators import ingest as ing
 from opencatalog.operators import refresh as rf
 from opencatalog.operators import shred
 from opencatalog.session import cut_lineage, new_run_dir
-from opencatalog.sources.tables import read_table
+from opencatalog.sources.tables import read_table, spread_rows
 from opencatalog.sources.versioned import read_current, write_version
 
 
@@ -54,7 +54,7 @@ def _refresh(spark: SparkSession, root: str):
     new_state, _ = ing.ingest(files, old_state)
     write_version(new_state, state_dir)
     new_state = read_current(spark, state_dir)
-    old_env = rf.blob_envelopes(old_state)
+    old_env = rf.blob_envelopes(spread_rows(old_state))
     # The stored catalog before the ingest: its current envelopes and its envelope index.
     old_current = cut_lineage(spark, _current_table(old_env))
     old_index = cut_lineage(spark, rf.envelope_index(old_env))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from opencatalog.operators import loader
-from opencatalog.sources.tables import read_table
+from opencatalog.sources.tables import read_documents, read_table
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, root, "portal_list"), read_table(spark, root, "catalog_files")
+    return read_table(spark, root, "portal_list"), read_documents(spark, root, "catalog_files")
 
 
 def portal_payloads(spark: SparkSession, root: str) -> DataFrame:

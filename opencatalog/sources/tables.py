@@ -45,3 +45,23 @@ def list_files(
     if with_content:
         cols.append(F.col("content"))
     return df.select(*cols)
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread a table of large per-row documents over all task slots.
+
+    Each row of a file or document table is parsed on its own, so a scan
+    with fewer partitions than the cluster has task slots (a table stored as
+    one row group) leaves cores idle.  Such a scan is redistributed round
+    robin; a scan that already has enough partitions is left as it is, so
+    large inputs are never shuffled for this.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
+def read_documents(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read a table whose rows are whole files or documents, spread over the task slots."""
+    return spread_rows(read_table(spark, root, name))
