@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from opencatalog.functions.cells import cell_type
 from opencatalog.functions.delimited import split_records
-from opencatalog.operators.joins import join_small
 
 # Last path segment of a registered dataset: a resource id, then .tsv or .csv.
 DATASET_NAME_PATTERN = r"(^|/)[a-z0-9]{4}-[a-z0-9]{4}\.(tsv|csv)$"
@@ -85,7 +84,7 @@ def dataset_records(files: DataFrame, registry: DataFrame | None = None) -> Data
     return src.mapInPandas(_split_files, RECORD_SCHEMA)
 
 
-def dataset_columns(records: DataFrame, registry: DataFrame) -> DataFrame:
+def dataset_columns(records: DataFrame) -> DataFrame:
     """Header cells of every registered file: (dataset_id, path, cid, name), cid from 0."""
     header = records.filter(F.col("record") == 0).select("path", F.posexplode("cells").alias("cid", "name"))
     return header.select(dataset_id().alias("dataset_id"), "path", F.col("cid").cast("int"), "name")
@@ -107,36 +106,58 @@ def dataset_cells(records: DataFrame) -> DataFrame:
     ).withColumn("cid", F.col("cid").cast("int"))
 
 
-def cell_type_census(cells: DataFrame, columns: DataFrame) -> DataFrame:
-    """Per header column: cells counted by observed type (null, integer, real, text)."""
+def cell_type_census(records: DataFrame) -> DataFrame:
+    """Per header column: cells counted by observed type (null, integer, real, text).
+
+    One aggregation over header and data cells together: the header cell
+    gives the column's name, data cells are counted, so the records are read
+    once and every header column appears even in a file without data.
+    """
+    header = F.col("record") == 0
     t = cell_type(F.col("value"))
-    counts = cells.groupBy("path", "cid").agg(
-        *[F.count_if(t == F.lit(k)).alias(f"{k}_cells") for k in ("null", "integer", "real", "text")]
-    )
-    out = columns.select("path", "cid", "name").join(counts, ["path", "cid"], "left")
-    return out.select(
-        "path",
-        "cid",
-        "name",
-        *[F.coalesce(F.col(f"{k}_cells"), F.lit(0)).cast("bigint").alias(f"{k}_cells") for k in ("null", "integer", "real", "text")],
-    )
+    counts = [F.count_if(~header & (t == F.lit(k))).alias(f"{k}_cells") for k in ("null", "integer", "real", "text")]
+    return all_cells(records).groupBy("path", "cid").agg(
+        F.max(F.when(header, F.col("value"))).alias("name"), *counts
+    ).select("path", "cid", "name", *[f"{k}_cells" for k in ("null", "integer", "real", "text")])
 
 
-def profiled_positions(columns: DataFrame, max_columns: int = 10) -> DataFrame:
-    """Per path, the header positions profiled: cid below ``max_columns`` and name not '{'."""
-    keep = columns.filter((F.col("cid") < max_columns) & ~F.col("name").eqNullSafe(F.lit("{")))
-    return keep.groupBy("path").agg(F.sort_array(F.collect_list("cid")).alias("profiled"))
+def all_cells(records: DataFrame) -> DataFrame:
+    """Header cells (record 0) and padded data cells in long form: (path, record, cid, value)."""
+    cells = F.when(F.col("record") == 0, F.col("cells")).otherwise(padded_cells())
+    return records.select("path", "record", F.posexplode(cells).alias("cid", "value")).withColumn(
+        "cid", F.col("cid").cast("int")
+    )
+
 
+def type_signature_profile(records: DataFrame, max_columns: int = 10) -> DataFrame:
+    """Rows per (path, joint tuple of cell types over the profiled columns).
 
-def type_signature_profile(records: DataFrame, columns: DataFrame, max_columns: int = 10) -> DataFrame:
-    """Rows per (path, joint tuple of cell types over the profiled columns)."""
-    prof = profiled_positions(columns, max_columns)
-    data = records.filter(F.col("record") > 0).select("path", "width", "cells")
-    joined = join_small(data, prof, "path")
-    sig = F.array_join(
-        F.transform(F.col("profiled"), lambda i: cell_type(F.when(i < F.col("width"), F.get(F.col("cells"), i)))), ","
+    Profiled columns have cid below ``max_columns`` and a header name other
+    than '{'.  Records are first reduced to counts per distinct tuple of
+    leading cell types (the header's leading names kept as one more tuple);
+    the per-file choice of profiled positions is then applied to that small
+    aggregate, so records are neither read twice nor joined.
+    """
+    is_header = F.col("record") == 0
+    lead = F.sequence(F.lit(0), F.least(F.col("width"), F.lit(max_columns)) - 1)
+    types = F.transform(lead, lambda i: cell_type(F.get(F.col("cells"), i)))
+    names = F.transform(lead, lambda i: F.get(F.col("cells"), i))
+    tuples = records.select(
+        "path", is_header.alias("is_header"), F.when(is_header, names).otherwise(types).alias("t")
+    ).groupBy("path", "is_header", "t").agg(F.count("*").alias("n"))
+    headers = tuples.filter("is_header").select(
+        "path",
+        F.filter(
+            F.sequence(F.lit(0), F.size("t") - 1), lambda i: ~F.get(F.col("t"), i).eqNullSafe(F.lit("{"))
+        ).alias("profiled"),
+    )
+    data = tuples.filter(~F.col("is_header")).join(headers, "path")
+    sig = F.array_join(F.transform(F.col("profiled"), lambda i: F.get(F.col("t"), i)), ",")
+    return (
+        data.filter(F.size("profiled") > 0)
+        .groupBy("path", sig.alias("signature"))
+        .agg(F.sum("n").cast("bigint").alias("rows"))
     )
-    return joined.groupBy("path", sig.alias("signature")).agg(F.count("*").alias("rows"))
 
 
 def dataset_preview(records: DataFrame, n: int = 3) -> DataFrame:
@@ -173,22 +194,22 @@ def dataset_file_audit(files: DataFrame, registry: DataFrame, records: DataFrame
     )
 
 
-def candidate_keys(cells: DataFrame, columns: DataFrame, records: DataFrame, max_columns: int = 10) -> DataFrame:
+def candidate_keys(records: DataFrame, max_columns: int = 10) -> DataFrame:
     """Leading columns (cid < ``max_columns``) filled in every record with pairwise distinct values.
 
-    Values are first counted per (path, cid, value), which spreads a large
-    file over many tasks, then summarised per column.
+    Cells are counted per (path, cid, value) in one aggregation that also
+    carries the header cells; names, record counts and key tests are then
+    derived from that aggregate, which spreads a large file over many tasks.
     """
-    counts = record_counts(records).filter(F.col("records") > 0).select("path", "records")
-    lead = cells.filter(F.col("cid") < max_columns)
-    per_value = lead.groupBy("path", "cid", "value").agg(F.count("*").alias("_n"))
-    per_col = per_value.groupBy("path", "cid").agg(
-        F.count_if(F.col("value").isNull()).alias("_nulls"),
-        F.max("_n").alias("_maxdup"),
+    cells = all_cells(records).filter(F.col("cid") < max_columns)
+    per_value = cells.groupBy("path", "cid", (F.col("record") == 0).alias("is_header"), "value").agg(
+        F.count("*").alias("n")
     )
-    keys = per_col.filter((F.col("_nulls") == 0) & (F.col("_maxdup") == 1))
-    return (
-        keys.join(counts, "path")
-        .join(columns.select("path", "cid", "name"), ["path", "cid"])
-        .select("path", "cid", "name", F.col("records").cast("bigint").alias("rows"))
+    names = per_value.filter("is_header").select("path", "cid", F.col("value").alias("name"))
+    stats = per_value.filter(~F.col("is_header")).groupBy("path", "cid").agg(
+        F.sum("n").alias("rows"),
+        F.count_if(F.col("value").isNull()).alias("_nulls"),
+        F.max("n").alias("_maxdup"),
     )
+    keys = stats.filter((F.col("_nulls") == 0) & (F.col("_maxdup") == 1) & (F.col("rows") > 0))
+    return keys.join(names, ["path", "cid"]).select("path", "cid", "name", F.col("rows").cast("bigint"))
