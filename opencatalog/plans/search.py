@@ -114,3 +114,20 @@ def search_term_stats(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("matching_columns"), F.lit(0)).cast("bigint").alias("matching_columns"),
         F.coalesce(F.col("matching_resources"), F.lit(0)).cast("bigint").alias("matching_resources"),
     )
+
+
+def default_boolean_query():
+    """The query run by :func:`boolean_search` when none is given."""
+    from opencatalog.operators.boolean import Near, Term
+
+    return (Term("permit") & ~Term("denied")) | Near("water", "main", 3) | Term("hydrant", field="name")
+
+
+def boolean_search(spark: SparkSession, root: str, query=None) -> DataFrame:
+    """Columns matching a boolean query (AND, OR, NOT, NEAR, field filters), evaluated on the column index."""
+    from opencatalog.operators.boolean import search_index
+
+    columns = _columns(spark, root)
+    key = ["resource_id", "field_number"]
+    postings = S.column_text_index(columns)
+    return search_index(query or default_boolean_query(), postings, columns.select(*key), key)
