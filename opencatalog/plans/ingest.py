@@ -78,3 +78,22 @@ def text_index_maintenance(spark: SparkSession, root: str) -> DataFrame:
     new_columns = rf.columns_of(new_current)
     old_postings = column_text_index(old_columns)
     return rf.maintain_column_index(old_postings, old_columns, new_columns, affected)
+
+
+# The ingest change report in SQL over catalog_files and blob_store (DuckDB dialect).
+INGEST_CHANGE_REPORT_SQL = """
+WITH disk AS (
+  SELECT path, mtime, upper(sha1(content)) AS checksum
+  FROM catalog_files
+  WHERE lower('./' || path) LIKE '%.json' AND lower('./' || path) NOT LIKE '%metadata%' AND length('./' || path) <> 9
+)
+SELECT coalesce(d.path, s.path) AS path,
+       CASE WHEN d.path IS NULL THEN 'gone'
+            WHEN s.path IS NULL THEN 'insert'
+            WHEN d.mtime <= s.mtime THEN 'not_newer'
+            WHEN d.checksum <> s.blob_checksum THEN 'replace'
+            ELSE 'touched' END AS action,
+       d.mtime AS disk_mtime,
+       s.mtime AS stored_mtime
+FROM disk d FULL OUTER JOIN blob_store s ON d.path = s.path
+"""

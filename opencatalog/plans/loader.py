@@ -47,3 +47,20 @@ def catalog_fetch_plan(spark: SparkSession, root: str, api_root: str | None = No
     from opencatalog.operators.documents import catalog_fetch_plan as plan
 
     return plan(read_table(spark, root, "portal_list"), api_root or DEFAULT_CATALOG_API)
+
+
+# The catalog request plan in SQL over the portal_list table (DuckDB dialect), with the default API root.
+CATALOG_FETCH_PLAN_SQL = """
+SELECT DISTINCT domain,
+       'https://api.us.socrata.com/api/catalog/v1?domains=' || domain || '&offset=0&limit=' || CAST(count AS VARCHAR) AS url,
+       domain || '/' || domain || '.json' AS target_path
+FROM portal_list
+WHERE count > 0
+"""
+
+# Listed portals paired with the catalog files named after them (DuckDB dialect).
+PORTAL_PAYLOADS_SQL = """
+SELECT p.domain, f.path, f.mtime
+FROM (SELECT DISTINCT domain FROM portal_list WHERE count > 0) p
+JOIN catalog_files f ON regexp_extract(f.path, '[^/]*$') = p.domain || '.json'
+"""

@@ -57,3 +57,26 @@ def order_catalog_search(spark: SparkSession, root: str, term: str = "widget") -
         "description",
         highlight(F.col("description"), F.array(*[F.lit(t) for t in toks])).alias("highlighted"),
     )
+
+
+# The stand-in catalog search in SQL over orders, lineitem and part (DuckDB dialect).
+ORDER_CATALOG_SEARCH_SQL = """
+WITH cols AS (
+  SELECT l.l_orderkey,
+         row_number() OVER (PARTITION BY l.l_orderkey ORDER BY l.l_linenumber, l.l_partkey) AS field_number,
+         replace(p.p_name, ' ', '_') AS field_name,
+         p.p_brand AS column_name,
+         p.p_name || ' ' || p.p_type AS description
+  FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey
+  WHERE l.l_orderkey IN (SELECT o_orderkey FROM orders)
+)
+SELECT substr(lpad(CAST(l_orderkey AS VARCHAR), 8, '0'), 1, 4) || '-' || substr(lpad(CAST(l_orderkey AS VARCHAR), 8, '0'), 5, 4) AS resource_id,
+       'Order ' || CAST(l_orderkey AS VARCHAR) AS resource_name,
+       CAST(field_number AS INTEGER) AS field_number,
+       field_name,
+       column_name,
+       description,
+       regexp_replace(description, '(^|[^[:alnum:]])([Ww][Ii][Dd][Gg][Ee][Tt])([^[:alnum:]]|$)', '\\1<b>\\2</b>\\3', 'g') AS highlighted
+FROM cols
+WHERE list_contains(list_transform(regexp_extract_all(description, '[\\p{L}\\p{N}\\p{Co}]+'), lambda x: lower(strip_accents(x))), 'widget')
+"""
