@@ -39,6 +39,11 @@ ENVELOPE_TEXT = StructType(
     _strings("resource", "classification", "metadata", "permalink", "link", "owner", "creator")
 )
 
+# A catalog page whose envelopes are parsed straight into sub-document texts.
+ENVELOPE_PAGE = StructType(
+    [StructField("results", ArrayType(ENVELOPE_TEXT)), StructField(CORRUPT_COLUMN, StringType())]
+)
+
 # The fields of an envelope's resource object that the catalog jobs read.
 RESOURCE_FIELDS = StructType(
     _strings(

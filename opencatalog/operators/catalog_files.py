@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from opencatalog.functions.json import CATALOG_PAGE_TEXT, CORRUPT_COLUMN, STRICT_JSON, compute_once
+from opencatalog.functions.json import (
+    CATALOG_PAGE_TEXT,
+    CORRUPT_COLUMN,
+    ENVELOPE_PAGE,
+    ENVELOPE_TEXT,
+    LENIENT_JSON,
+    STRICT_JSON,
+    compute_once,
+)
 
 
 def is_catalog_path(path: Column) -> Column:
@@ -89,3 +97,29 @@ def catalog_envelopes(files: DataFrame, content_col: str = "content") -> DataFra
     pages = parse_catalog_pages(select_catalog_files(files), content_col)
     return explode_results(pages).withColumnRenamed("element", "envelope")
 
+
+
+def parse_envelopes(files: DataFrame, content_col: str = "content") -> DataFrame:
+    """Every envelope of the valid catalog files, split into sub-document texts.
+
+    Columns: the file columns other than the content, pos, and ENVELOPE_TEXT's
+    fields (resource, classification, metadata, permalink, link, owner,
+    creator).  Pages are parsed straight into envelope parts in one pass.  A
+    page that this typed parse rejects - malformed, or valid JSON whose
+    results hold a value that is not an object - is parsed again with its
+    envelopes as plain JSON text, so one odd element never hides the others;
+    such pages are rare, and only they pay for the second parse.
+    """
+    cat = select_catalog_files(files)
+    text = F.col(content_col).cast("string")
+    utf8_text = F.when(F.is_valid_utf8(text), text)
+    keep = [c for c in cat.columns if c != content_col]
+    parsed = compute_once(cat, [*keep, content_col], _page=F.from_json(utf8_text, ENVELOPE_PAGE, STRICT_JSON))
+    ok = F.col("_page").isNotNull() & F.col(f"_page.{CORRUPT_COLUMN}").isNull()
+    retry = F.from_json(utf8_text, CATALOG_PAGE_TEXT, STRICT_JSON)
+    retry_ok = retry.isNotNull() & retry[CORRUPT_COLUMN].isNull()
+    from_text = F.transform(retry["results"], lambda s: F.from_json(s, ENVELOPE_TEXT, LENIENT_JSON))
+    elements = F.when(ok, F.col("_page.results")).otherwise(F.when(retry_ok, from_text))
+    pages = compute_once(parsed, keep, _els=elements)
+    exploded = pages.select(*keep, F.posexplode("_els").alias("pos", "_e"))
+    return exploded.select(*keep, "pos", *[F.col(f"_e.{f.name}").alias(f.name) for f in ENVELOPE_TEXT.fields])

@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opencatalog.operators.catalog_files import explode_results, parse_catalog_pages
+from opencatalog.operators.catalog_files import parse_envelopes
 from opencatalog.operators.search import column_text_index
-from opencatalog.operators.shred import column_rows, envelope_fields
+from opencatalog.operators.shred import column_rows, envelope_structs
 
 KEY = ["mtime", "path", "pos"]
 
@@ -23,7 +23,7 @@ KEY = ["mtime", "path", "pos"]
 def blob_envelopes(state: DataFrame) -> DataFrame:
     """Parsed envelopes of stored blobs (stored paths and mtimes stand for files)."""
     files = state.select("path", "mtime", F.col("blob").alias("content"))
-    env = envelope_fields(explode_results(parse_catalog_pages(files)).withColumnRenamed("element", "envelope"))
+    env = envelope_structs(parse_envelopes(files))
     return env.withColumn("name", F.col("r.name")).withColumn("description", F.col("r.description"))
 
 

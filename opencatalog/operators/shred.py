@@ -24,8 +24,8 @@ from opencatalog.functions.json import (
 )
 from opencatalog.functions.timestamps import iso_timestamp, iso_timestamp_seconds
 from opencatalog.operators.catalog_files import (
-    catalog_envelopes,
     parse_catalog_pages,
+    parse_envelopes,
     select_catalog_files,
 )
 
@@ -43,6 +43,11 @@ def envelope_fields(envelopes: DataFrame) -> DataFrame:
     parts = compute_once(envelopes, keep, _e=F.from_json("envelope", ENVELOPE_TEXT, LENIENT_JSON)).select(
         *keep, *[F.col(f"_e.{f.name}").alias(f.name) for f in ENVELOPE_TEXT.fields]
     )
+    return envelope_structs(parts)
+
+
+def envelope_structs(parts: DataFrame) -> DataFrame:
+    """Parse the sub-document texts of envelopes into ``r``, ``c``, ``domain`` and ``resource_id``."""
     parsed = compute_once(
         parts,
         list(parts.columns),
@@ -54,8 +59,12 @@ def envelope_fields(envelopes: DataFrame) -> DataFrame:
 
 
 def all_envelopes(files: DataFrame, content_col: str = "content") -> DataFrame:
-    """Every envelope of valid catalog files, parsed; no choice of a current one."""
-    return envelope_fields(catalog_envelopes(files, content_col))
+    """Every envelope of valid catalog files, parsed; no choice of a current one.
+
+    Columns: path, mtime, pos, the sub-document texts, ``r``, ``c``,
+    ``domain`` and ``resource_id`` (other file columns are kept too).
+    """
+    return envelope_structs(parse_envelopes(files, content_col))
 
 
 def current_per_resource(envelopes: DataFrame, columns: list[str]) -> DataFrame:

@@ -140,3 +140,11 @@ def test_folder_sources(spark, tmp_path):
     (tmp_path / "portals.json").write_text(json.dumps({"results": [{"domain": "a.org", "count": 3}, {"domain": "b.org", "count": 0}]}))
     portals = {(r["domain"], r["count"]) for r in read_portal_directory(spark, str(tmp_path / "portals.json")).collect()}
     assert portals == {("a.org", 3), ("b.org", 0)}
+
+
+def test_odd_element_does_not_hide_envelopes(spark):
+    # A made-up page whose results hold a number and a string beside a real envelope.
+    page = b'{"results": [3, "x", ' + json.dumps(_env("aaaa-0009")).encode() + b"]}"
+    env = shred.all_envelopes(_files(spark, [("odd-page.json", 1, page)]))
+    assert [(r.pos, r.resource_id) for r in env.filter(F.col("resource_id").isNotNull()).collect()] == [(2, "aaaa-0009")]
+    assert cf.catalog_rejects(_files(spark, [("odd-page.json", 1, page)])).count() == 0
