@@ -19,14 +19,13 @@ COLUMN_FIELDS = ("field_name", "name", "description")
 RESOURCE_FIELDS = ("name", "description")
 
 
-def postings(df: DataFrame, keys: list[str], fields: tuple[str, ...], partitions: int | None = None) -> DataFrame:
+def postings(df: DataFrame, keys: list[str], fields: tuple[str, ...]) -> DataFrame:
     """Inverted index: (keys..., field, term, positions) for each folded token.
 
-    Null or empty fields give no rows.  The per-token rows are range
-    partitioned on (term, first key) before grouping, which both satisfies the
-    grouping's distribution (no second shuffle) and leaves each partition
-    sorted by term for writing; a very common term is spread over several
-    partitions by the key instead of landing in one.
+    Null or empty fields give no rows.  Every token of a row comes from that
+    row, so when the input is already partitioned by its first key (as the
+    shredded tables are, by resource id) the grouping needs no shuffle; see
+    :func:`sorted_for_storage` for the layout a stored index uses.
     """
     unpivot = F.explode(
         F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("text")) for f in fields])
@@ -37,25 +36,33 @@ def postings(df: DataFrame, keys: list[str], fields: tuple[str, ...], partitions
         .filter(F.col("text").isNotNull() & (F.col("text") != ""))
         .select(*keys, "field", F.posexplode(folded_tokens(F.col("text"))).alias("pos", "term"))
     )
-    if partitions:
-        tokens = tokens.repartitionByRange(partitions, "term", keys[0])
-    else:
-        tokens = tokens.repartitionByRange("term", keys[0])
     return tokens.groupBy(*keys, "field", "term").agg(
         F.sort_array(F.collect_list(F.col("pos").cast("int"))).alias("positions")
     )
 
 
-def column_text_index(columns: DataFrame, partitions: int | None = None) -> DataFrame:
+def sorted_for_storage(postings: DataFrame, key: str = "resource_id", partitions: int | None = None) -> DataFrame:
+    """Range partition postings on (term, key) and sort each partition by term.
+
+    Each stored file then covers one stretch of terms, so a term filter
+    skips whole files and row groups by their statistics; a very common term
+    is split across files by the key.
+    """
+    cols = [F.col("term"), F.col(key)]
+    ranged = postings.repartitionByRange(partitions, *cols) if partitions else postings.repartitionByRange(*cols)
+    return ranged.sortWithinPartitions("term", key)
+
+
+def column_text_index(columns: DataFrame) -> DataFrame:
     """Postings over column field names, display names and descriptions."""
-    return postings(columns, ["resource_id", "field_number"], COLUMN_FIELDS, partitions).select(
+    return postings(columns, ["resource_id", "field_number"], COLUMN_FIELDS).select(
         "resource_id", "field_number", "field", "term", "positions"
     )
 
 
-def resource_text_index(resources: DataFrame, partitions: int | None = None) -> DataFrame:
+def resource_text_index(resources: DataFrame) -> DataFrame:
     """Postings over resource names and descriptions."""
-    return postings(resources, ["resource_id"], RESOURCE_FIELDS, partitions).select(
+    return postings(resources, ["resource_id"], RESOURCE_FIELDS).select(
         "resource_id", "field", "term", "positions"
     )
 

@@ -23,8 +23,8 @@ def _resources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_postings(postings: DataFrame, path: str) -> None:
-    """Store a postings table; each file is sorted by term so term filters skip row groups."""
-    postings.sortWithinPartitions("term").write.mode("errorifexists").parquet(path)
+    """Store a postings table range partitioned and sorted by term, so term filters skip files."""
+    S.sorted_for_storage(postings).write.mode("errorifexists").parquet(path)
 
 
 def resource_text_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
