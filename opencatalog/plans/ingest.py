@@ -63,21 +63,34 @@ def _refresh(spark: SparkSession, root: str):
     return old_current, cut_lineage(spark, new_current), cut_lineage(spark, affected)
 
 
-def incremental_catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Resources table after an ingest, re-shredding only the changed blobs."""
+def incremental_catalog_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Resources table after an ingest, re-shredding only the changed blobs.
+
+    The refreshed resources and resource_columns are written as new
+    versions under ``out_dir`` (a fresh folder by default); the resources
+    table is read back from its published version.
+    """
     _, new_current, _ = _refresh(spark, root)
-    return new_current.select(*shred.RESOURCE_COLUMNS)
+    base = out_dir or new_run_dir(spark, "catalog")
+    resources = write_version(new_current.select(*shred.RESOURCE_COLUMNS), f"{base}/resources")
+    write_version(rf.columns_of(new_current), f"{base}/resource_columns")
+    return spark.read.parquet(resources)
 
 
 def text_index_maintenance(spark: SparkSession, root: str) -> DataFrame:
     """Column postings after an ingest, updating only resources whose columns changed."""
-    from opencatalog.operators.search import column_text_index
+    from opencatalog.operators.search import column_text_index, sorted_for_storage
 
     old_current, new_current, affected = _refresh(spark, root)
     old_columns = rf.columns_of(old_current)
     new_columns = rf.columns_of(new_current)
-    old_postings = column_text_index(old_columns)
-    return rf.maintain_column_index(old_postings, old_columns, new_columns, affected)
+    # The index of the stored catalog, as a previous run would have stored it.
+    index_dir = new_run_dir(spark, "column_index")
+    write_version(sorted_for_storage(column_text_index(old_columns)), index_dir)
+    old_postings = read_current(spark, index_dir)
+    updated = rf.maintain_column_index(old_postings, old_columns, new_columns, affected)
+    write_version(sorted_for_storage(updated), index_dir)
+    return read_current(spark, index_dir)
 
 
 # The ingest change report in SQL over catalog_files and blob_store (DuckDB dialect).
