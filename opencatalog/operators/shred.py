@@ -10,6 +10,7 @@ so an id repeated across many files never lands whole in one task.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from opencatalog.functions.json import (
@@ -46,25 +47,40 @@ def envelope_fields(envelopes: DataFrame) -> DataFrame:
     return envelope_structs(parts)
 
 
-def envelope_structs(parts: DataFrame) -> DataFrame:
-    """Parse the sub-document texts of envelopes into ``r``, ``c``, ``domain`` and ``resource_id``."""
+def resource_schema(fields: list[str] | tuple[str, ...] | None = None) -> StructType:
+    """The resource fields to parse: ``fields`` plus ``id``, or all known fields."""
+    if fields is None:
+        return RESOURCE_FIELDS
+    wanted = set(fields) | {"id"}
+    return StructType([f for f in RESOURCE_FIELDS.fields if f.name in wanted])
+
+
+def envelope_structs(parts: DataFrame, resource_fields: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Parse the sub-document texts of envelopes into ``r``, ``c``, ``domain`` and ``resource_id``.
+
+    ``resource_fields`` limits the resource fields parsed into ``r`` (the
+    parser then skips the others, such as long column arrays, without
+    building values for them).
+    """
     parsed = compute_once(
         parts,
         list(parts.columns),
-        r=F.from_json("resource", RESOURCE_FIELDS, LENIENT_JSON),
+        r=F.from_json("resource", resource_schema(resource_fields), LENIENT_JSON),
         c=F.from_json("classification", CLASSIFICATION_FIELDS, LENIENT_JSON),
         domain=F.from_json("metadata", METADATA_FIELDS, LENIENT_JSON)["domain"],
     )
     return parsed.withColumn("resource_id", F.col("r.id"))
 
 
-def all_envelopes(files: DataFrame, content_col: str = "content") -> DataFrame:
+def all_envelopes(
+    files: DataFrame, content_col: str = "content", resource_fields: list[str] | tuple[str, ...] | None = None
+) -> DataFrame:
     """Every envelope of valid catalog files, parsed; no choice of a current one.
 
     Columns: path, mtime, pos, the sub-document texts, ``r``, ``c``,
     ``domain`` and ``resource_id`` (other file columns are kept too).
     """
-    return envelope_structs(parse_envelopes(files, content_col))
+    return envelope_structs(parse_envelopes(files, content_col), resource_fields)
 
 
 def current_per_resource(envelopes: DataFrame, columns: list[str]) -> DataFrame:
@@ -143,7 +159,7 @@ def current_resources(
     """
     env = envelopes
     if r_fields is not None:
-        env = env.withColumn("r", F.struct(*[F.col(f"r.{f}").alias(f) for f in r_fields]))
+        env = env.withColumn("r", F.struct(*[F.col(f"r.{f}").alias(f) for f in r_fields if f in env.schema["r"].dataType.names]))
     if c_fields is not None:
         env = env.withColumn("c", F.struct(*[F.col(f"c.{f}").alias(f) for f in c_fields]))
     cols = ["domain", "permalink", "r", "resource", *(extra or [])]

@@ -19,9 +19,12 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
     return read_documents(spark, root, "catalog_files")
 
 
-def envelopes(spark: SparkSession, root: str) -> DataFrame:
-    """Every envelope of the valid catalog files under ``root``, parsed."""
-    return shred.all_envelopes(_files(spark, root))
+def envelopes(spark: SparkSession, root: str, resource_fields: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Every envelope of the valid catalog files under ``root``, parsed.
+
+    ``resource_fields`` limits the resource fields parsed (all by default).
+    """
+    return shred.all_envelopes(_files(spark, root), resource_fields=resource_fields)
 
 
 def catalog_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -31,17 +34,17 @@ def catalog_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_load(spark: SparkSession, root: str) -> DataFrame:
     """Distinct portal domains named by catalog envelopes."""
-    return shred.domain_load(envelopes(spark, root))
+    return shred.domain_load(envelopes(spark, root, []))
 
 
 def resource_load(spark: SparkSession, root: str) -> DataFrame:
     """The resources table: current envelope per resource id."""
-    return shred.resource_load(envelopes(spark, root))
+    return shred.resource_load(envelopes(spark, root, ["name", "description"]))
 
 
 def column_load(spark: SparkSession, root: str) -> DataFrame:
     """The resource_columns table, padding shorter arrays with NULL."""
-    return shred.column_load(envelopes(spark, root))
+    return shred.column_load(envelopes(spark, root, shred.COLUMN_ARRAYS))
 
 
 def resource_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -56,25 +59,25 @@ def resource_cooked(spark: SparkSession, root: str) -> DataFrame:
         "lens_display_type", "blob_mime_type", "updatedAt", "createdAt", "metadata_updated_at",
         "data_updated_at",
     ]
-    cur = shred.current_resources(envelopes(spark, root), r_fields=fields, c_fields=[])
+    cur = shred.current_resources(envelopes(spark, root, fields), r_fields=fields, c_fields=[])
     return shred.resource_cooked(cur)
 
 
 def resource_category(spark: SparkSession, root: str) -> DataFrame:
     """Classification categories per resource with zero-based ordinals."""
-    cur = shred.current_resources(envelopes(spark, root), r_fields=[], c_fields=["categories"])
+    cur = shred.current_resources(envelopes(spark, root, []), r_fields=[], c_fields=["categories"])
     return shred.resource_category(cur)
 
 
 def resource_domain_tag(spark: SparkSession, root: str) -> DataFrame:
     """Portal-assigned tags per resource with zero-based ordinals."""
-    cur = shred.current_resources(envelopes(spark, root), r_fields=[], c_fields=["domain_tags"])
+    cur = shred.current_resources(envelopes(spark, root, []), r_fields=[], c_fields=["domain_tags"])
     return shred.resource_domain_tag(cur)
 
 
 def resource_page_view(spark: SparkSession, root: str) -> DataFrame:
     """Page-view counters per resource that reports them."""
-    cur = shred.current_resources(envelopes(spark, root), r_fields=["page_views", "updatedAt"], c_fields=[])
+    cur = shred.current_resources(envelopes(spark, root, ["page_views", "updatedAt"]), r_fields=["page_views", "updatedAt"], c_fields=[])
     return shred.resource_page_view(cur)
 
 
@@ -83,9 +86,8 @@ def columns_with_resource_name(spark: SparkSession, root: str) -> DataFrame:
 
     Both come from one envelope per resource id, so the name needs no join.
     """
-    cur = shred.current_resources(
-        envelopes(spark, root), r_fields=["name", *shred.COLUMN_ARRAYS], c_fields=[]
-    )
+    fields = ["name", *shred.COLUMN_ARRAYS]
+    cur = shred.current_resources(envelopes(spark, root, fields), r_fields=fields, c_fields=[])
     return shred.column_rows(cur.withColumn("resource_name", F.col("r.name")), carry=("resource_name",))
 
 
@@ -97,14 +99,14 @@ def column_search(spark: SparkSession, root: str, term: str = "widget", n: int =
 
 
 def _current(spark: SparkSession, root: str, r_fields: list[str], c_fields: list[str] | None = None) -> DataFrame:
-    return shred.current_resources(envelopes(spark, root), r_fields=r_fields, c_fields=c_fields or [])
+    return shred.current_resources(envelopes(spark, root, r_fields), r_fields=r_fields, c_fields=c_fields or [])
 
 
 def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Resource ids and column keys repeated among all envelopes."""
     from opencatalog.operators.integrity import primary_key_violations as check
 
-    env = envelopes(spark, root).withColumn("r", F.struct(F.col("r.columns_name").alias("columns_name")))
+    env = envelopes(spark, root, ["columns_name"])
     return check(env)
 
 
@@ -120,7 +122,7 @@ def domain_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per domain: resources, tabular resources, columns, widest resource."""
     from opencatalog.operators.summaries import domain_summary as summary
 
-    env = envelopes(spark, root)
+    env = envelopes(spark, root, ["columns_name"])
     cur = shred.current_resources(env, r_fields=["columns_name"], c_fields=[])
     return summary(shred.domain_load(env), cur)
 
@@ -157,7 +159,7 @@ def domain_nesting(spark: SparkSession, root: str) -> DataFrame:
     """Each domain with the sorted list of its resource ids."""
     from opencatalog.operators.summaries import domain_nesting as nest
 
-    env = envelopes(spark, root)
+    env = envelopes(spark, root, [])
     cur = shred.current_resources(env, r_fields=[], c_fields=[])
     return nest(shred.domain_load(env), cur.select("domain", "resource_id"))
 

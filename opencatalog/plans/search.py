@@ -14,11 +14,11 @@ from opencatalog.sources.tables import read_table
 
 
 def _columns(spark: SparkSession, root: str) -> DataFrame:
-    return shred.column_load(envelopes(spark, root))
+    return shred.column_load(envelopes(spark, root, shred.COLUMN_ARRAYS))
 
 
 def _resources(spark: SparkSession, root: str) -> DataFrame:
-    cur = shred.current_resources(envelopes(spark, root), r_fields=["name", "description"], c_fields=[])
+    cur = shred.current_resources(envelopes(spark, root, ["name", "description"]), r_fields=["name", "description"], c_fields=[])
     return cur.select("resource_id", F.col("r.name").alias("name"), F.col("r.description").alias("description"))
 
 
