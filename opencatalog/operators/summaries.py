@@ -154,3 +154,27 @@ def resource_screening(current: DataFrame, max_name_length: int = 100) -> DataFr
         reason.isNull().alias("eligible"),
         reason.alias("reason"),
     )
+
+
+def portal_freshness(current: DataFrame, stale_days: int = 365) -> DataFrame:
+    """Per portal: how recently its resources' data were updated.
+
+    Ages are measured against the newest data update in the whole catalog,
+    so the report does not depend on when it runs.  Columns: domain,
+    resources, dated_resources (with a readable data_updated_at),
+    newest_update, oldest_update, median_age_days (approximate) and
+    stale_resources (older than ``stale_days``).
+    """
+    from opencatalog.functions.timestamps import iso_timestamp
+
+    dated = current.select("domain", iso_timestamp(F.col("r.data_updated_at")).alias("_t"))
+    newest = dated.agg(F.max("_t").alias("m")).first()["m"]
+    age = F.datediff(F.lit(newest).cast("timestamp"), F.col("_t")) if newest is not None else F.lit(None)
+    return dated.withColumn("_age", age).groupBy("domain").agg(
+        F.count("*").alias("resources"),
+        F.count("_t").alias("dated_resources"),
+        F.max("_t").alias("newest_update"),
+        F.min("_t").alias("oldest_update"),
+        F.percentile_approx("_age", 0.5).cast("int").alias("median_age_days"),
+        F.count_if(F.col("_age") > stale_days).alias("stale_resources"),
+    )

@@ -192,3 +192,10 @@ def positional_schemas(spark: SparkSession, root: str) -> DataFrame:
     from opencatalog.operators.typed import positional_schemas as schemas
 
     return schemas(column_load(spark, root))
+
+
+def portal_freshness(spark: SparkSession, root: str, stale_days: int = 365) -> DataFrame:
+    """Per portal: resources by age of their last data update, to find stale portals."""
+    from opencatalog.operators.summaries import portal_freshness as freshness
+
+    return freshness(_current(spark, root, ["data_updated_at"]), stale_days)

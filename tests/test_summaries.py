@@ -200,3 +200,25 @@ def test_loader_path(spark, root):
     want_fk = {("resources", rid): brute.sub(e, "metadata", "domain") for rid, e in best.items() if brute.sub(e, "metadata", "domain") is not None and brute.sub(e, "metadata", "domain") not in doms}
     got_fk = {(r.table_name, r.key_value): r.missing_parent for r in loader.foreign_key_violations(spark, root).collect()}
     assert got_fk == want_fk
+
+
+def test_portal_freshness(spark, root, shredded):
+    import datetime as dt
+
+    _, res, _ = shredded
+    stamps = {}
+    for r in res:
+        t = brute.iso_timestamp((r["resource"] or {}).get("data_updated_at") if isinstance(r["resource"], dict) else None)
+        stamps.setdefault(r["domain"], []).append(t)
+    known = [t for ts in stamps.values() for t in ts if t is not None]
+    newest = max(known)
+    got = {r.domain: r for r in jobs.portal_freshness(spark, root).collect()}
+    assert set(got) == set(stamps)
+    for d, ts in stamps.items():
+        g = got[d]
+        dated = [t for t in ts if t is not None]
+        assert (g.resources, g.dated_resources) == (len(ts), len(dated))
+        stale = sum(1 for t in dated if (newest.date() - t.date()).days > 365)
+        assert g.stale_resources == stale
+        if dated:
+            assert g.newest_update.astimezone(dt.timezone.utc).replace(tzinfo=None) == max(dated)
