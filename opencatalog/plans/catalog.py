@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from opencatalog.operators import catalog_files as cf
 from opencatalog.operators import shred
+from opencatalog.session import cut_lineage
 from opencatalog.sources.tables import read_documents, read_table
 
 
@@ -114,7 +115,8 @@ def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
     """Null counts of the required columns of resources and resource_columns."""
     from opencatalog.operators.integrity import not_null_violations as check
 
-    env = envelopes(spark, root)
+    # Both tables come from one parse, stored once, instead of parsing twice.
+    env = cut_lineage(spark, envelopes(spark, root, ["name", "description", *shred.COLUMN_ARRAYS]))
     return check(shred.resource_load(env), shred.column_load(env))
 
 
@@ -122,8 +124,8 @@ def domain_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per domain: resources, tabular resources, columns, widest resource."""
     from opencatalog.operators.summaries import domain_summary as summary
 
-    env = envelopes(spark, root, ["columns_name"])
-    cur = shred.current_resources(env, r_fields=["columns_name"], c_fields=[])
+    env = cut_lineage(spark, envelopes(spark, root, ["columns_name"]).select("path", "mtime", "pos", "resource_id", "domain", "r"))
+    cur = shred.current_per_resource(env, ["domain", "r"])
     return summary(shred.domain_load(env), cur)
 
 
@@ -159,8 +161,8 @@ def domain_nesting(spark: SparkSession, root: str) -> DataFrame:
     """Each domain with the sorted list of its resource ids."""
     from opencatalog.operators.summaries import domain_nesting as nest
 
-    env = envelopes(spark, root, [])
-    cur = shred.current_resources(env, r_fields=[], c_fields=[])
+    env = cut_lineage(spark, envelopes(spark, root, []).select("path", "mtime", "pos", "resource_id", "domain"))
+    cur = shred.current_per_resource(env, ["domain"])
     return nest(shred.domain_load(env), cur.select("domain", "resource_id"))
 
 

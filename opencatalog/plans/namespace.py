@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from opencatalog.operators import integrity, shred
 from opencatalog.plans.catalog import envelopes
-from opencatalog.session import new_run_dir
+from opencatalog.session import cut_lineage, new_run_dir
 from opencatalog.sources import versioned
 
 CATALOG_TABLES = ("domains", "resources", "resource_columns")
@@ -41,7 +41,8 @@ def _read_text(spark: SparkSession, path: str) -> str:
 
 def catalog_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The domains, resources and resource_columns tables derived from the catalog files."""
-    env = envelopes(spark, root)
+    # The three tables are written one after another: parse the files once.
+    env = cut_lineage(spark, envelopes(spark, root))
     return {
         "domains": shred.domain_load(env),
         "resources": shred.resource_load(env),

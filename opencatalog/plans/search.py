@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from opencatalog.functions.text import folded_tokens
 from opencatalog.operators import search as S
 from opencatalog.operators import shred
-from opencatalog.plans.catalog import columns_with_resource_name, envelopes
+from opencatalog.plans.catalog import envelopes
 from opencatalog.session import new_run_dir
 from opencatalog.sources.tables import read_table
 
@@ -82,12 +82,14 @@ def batch_column_search(spark: SparkSession, root: str, default_rows: int = 5) -
         "k", F.coalesce(F.col("max_rows"), F.lit(default_rows))
     )
     keys = reqs.groupBy("term_key").agg(F.first("term_tokens").alias("term_tokens"), F.max("k").alias("k"))
-    cols = columns_with_resource_name(spark, root)
+    # Both uses of the column table read the same projection, so the planner
+    # shares its shuffle and the catalog is parsed once.
+    cols = _columns(spark, root).select("resource_id", "field_number", "description")
     matches = S.term_matches(cols, keys.filter(F.size("term_tokens") > 0))
     ranked = S.top_per_key(
         matches.join(keys.select("term_key", "k"), "term_key"), "term_key", ["resource_id", "field_number"], F.col("k")
     )
-    hits = ranked.join(cols.select("resource_id", "field_number", "description"), ["resource_id", "field_number"])
+    hits = ranked.join(cols, ["resource_id", "field_number"])
     out = reqs.select("request_id", "term_key", "term_tokens", "k").join(hits.drop("k"), "term_key")
     return out.filter(F.col("rank") <= F.col("k")).select(
         "request_id",
