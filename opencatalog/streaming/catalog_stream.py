@@ -60,7 +60,11 @@ def start_catalog_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        catalog_rejects(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(rejects_dir)
+        # One versioned folder per micro-batch: a batch replayed after a restart
+        # publishes a newer, identical version instead of adding rows twice.
+        versioned.write_version(
+            catalog_rejects(batch).withColumn("batch_id", F.lit(batch_id)), f"{rejects_dir}/batch-{batch_id:012d}"
+        )
         upsert_entries(spark, table_dir, batch_entries(batch))
         batch.unpersist()
 
@@ -72,6 +76,19 @@ def start_catalog_stream(
     )
 
 
+def quarantined(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Files the stream could not shred: (path, mtime, size, reason, batch_id)."""
+    root = f"{work_dir}/rejects"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory()) if fs.exists(path) else []
+    current = [v for v in (versioned.current_version(spark, f"{root}/{b}") for b in batches) if v]
+    if not current:
+        return spark.createDataFrame([], "path string, mtime bigint, size bigint, reason string, batch_id bigint")
+    return spark.read.parquet(*current)
+
+
 def current_entries(spark: SparkSession, work_dir: str) -> DataFrame:
     """The resources table maintained by the stream."""
     return versioned.read_current(spark, f"{work_dir}/resources").select(

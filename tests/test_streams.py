@@ -52,6 +52,11 @@ def test_catalog_stream_any_order_and_restart(spark, sf, tmp_path):
     _write_chunks(src, "catalog_files", [chunks[3]], table.schema, start=3)
     got = {r.resource_id: tuple(r)[1:] for r in _run(spark, src, work).collect()}
     assert got == _want_entries(sf)
+    from opencatalog.streaming import catalog_stream
+
+    rejected = sorted(r.path for r in catalog_stream.quarantined(spark, work).collect())
+    want = sorted(p for p, _, _, _, reason in brute.catalog_docs(sf) if reason)
+    assert rejected == want
 
 
 def _run(spark, src, work):
