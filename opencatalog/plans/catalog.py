@@ -201,3 +201,15 @@ def portal_freshness(spark: SparkSession, root: str, stale_days: int = 365) -> D
     from opencatalog.operators.summaries import portal_freshness as freshness
 
     return freshness(_current(spark, root, ["data_updated_at"]), stale_days)
+
+
+# Catalog files that cannot be shredded, in SQL over catalog_files (DuckDB dialect).
+CATALOG_REJECTS_SQL = """
+SELECT path, mtime, size,
+       CASE WHEN try(decode(content)) IS NULL THEN 'not_utf8' ELSE 'not_json' END AS reason
+FROM catalog_files
+WHERE lower('./' || path) LIKE '%.json' AND lower('./' || path) NOT LIKE '%metadata%' AND length('./' || path) <> 9
+  AND (try(decode(content)) IS NULL
+       OR NOT coalesce(json_valid(try(decode(content))), false)
+       OR trim(try(decode(content))) = '')
+"""
