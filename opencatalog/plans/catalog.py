@@ -213,3 +213,19 @@ WHERE lower('./' || path) LIKE '%.json' AND lower('./' || path) NOT LIKE '%metad
        OR NOT coalesce(json_valid(try(decode(content))), false)
        OR trim(try(decode(content))) = '')
 """
+
+
+# Distinct envelope domains of the valid catalog files, in SQL over catalog_files (DuckDB dialect).
+DOMAIN_LOAD_SQL = """
+WITH valid AS (
+  SELECT try(decode(content)) AS txt
+  FROM catalog_files
+  WHERE lower('./' || path) LIKE '%.json' AND lower('./' || path) NOT LIKE '%metadata%' AND length('./' || path) <> 9
+    AND try(decode(content)) IS NOT NULL AND coalesce(json_valid(try(decode(content))), false)
+), envelopes AS (
+  SELECT unnest(json_extract(txt, '$.results[*]')) AS env
+  FROM valid
+  WHERE json_type(json_extract(txt, '$.results')) = 'ARRAY'
+)
+SELECT DISTINCT json_extract_string(env, '$.metadata.domain') AS domain FROM envelopes
+"""
