@@ -254,3 +254,28 @@ SELECT resource_id, CAST(i - 1 AS INTEGER) AS category_ordinal, json_extract_str
 FROM cats, range(1, CAST(coalesce(json_array_length(arr), 0) AS BIGINT) + 1) AS t(i)
 WHERE json_type(arr) = 'ARRAY'
 """
+
+
+# Portal tags of the current envelope per resource id, zero-based, in SQL over catalog_files (DuckDB dialect).
+RESOURCE_DOMAIN_TAG_SQL = """
+WITH valid AS (
+  SELECT path, mtime, try(decode(content)) AS txt
+  FROM catalog_files
+  WHERE lower('./' || path) LIKE '%.json' AND lower('./' || path) NOT LIKE '%metadata%' AND length('./' || path) <> 9
+    AND try(decode(content)) IS NOT NULL AND coalesce(json_valid(try(decode(content))), false)
+    AND json_type(json_extract(try(decode(content)), '$.results')) = 'ARRAY'
+), envelopes AS (
+  SELECT path, mtime, pos - 1 AS pos, json_extract(txt, '$.results[' || (pos - 1) || ']') AS env
+  FROM valid, range(1, CAST(json_array_length(txt, '$.results') AS BIGINT) + 1) AS t(pos)
+), current AS (
+  SELECT json_extract_string(env, '$.resource.id') AS resource_id, env,
+         row_number() OVER (PARTITION BY json_extract_string(env, '$.resource.id') ORDER BY mtime DESC, path DESC, pos DESC) AS rn
+  FROM envelopes
+  WHERE json_extract_string(env, '$.resource.id') IS NOT NULL
+), tags AS (
+  SELECT resource_id, json_extract(env, '$.classification.domain_tags') AS arr FROM current WHERE rn = 1
+)
+SELECT resource_id, CAST(i - 1 AS INTEGER) AS domain_tag_ordinal, json_extract_string(arr, '$[' || (i - 1) || ']') AS domain_tag
+FROM tags, range(1, CAST(coalesce(json_array_length(arr), 0) AS BIGINT) + 1) AS t(i)
+WHERE json_type(arr) = 'ARRAY'
+"""
