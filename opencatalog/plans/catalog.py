@@ -279,3 +279,37 @@ SELECT resource_id, CAST(i - 1 AS INTEGER) AS domain_tag_ordinal, json_extract_s
 FROM tags, range(1, CAST(coalesce(json_array_length(arr), 0) AS BIGINT) + 1) AS t(i)
 WHERE json_type(arr) = 'ARRAY'
 """
+
+
+# Resources, tabular resources and columns per domain, in SQL over catalog_files (DuckDB dialect).
+DOMAIN_SUMMARY_SQL = """
+WITH valid AS (
+  SELECT path, mtime, try(decode(content)) AS txt
+  FROM catalog_files
+  WHERE lower('./' || path) LIKE '%.json' AND lower('./' || path) NOT LIKE '%metadata%' AND length('./' || path) <> 9
+    AND try(decode(content)) IS NOT NULL AND coalesce(json_valid(try(decode(content))), false)
+    AND json_type(json_extract(try(decode(content)), '$.results')) = 'ARRAY'
+), envelopes AS (
+  SELECT path, mtime, pos - 1 AS pos, json_extract(txt, '$.results[' || (pos - 1) || ']') AS env
+  FROM valid, range(1, CAST(json_array_length(txt, '$.results') AS BIGINT) + 1) AS t(pos)
+), domains AS (
+  SELECT DISTINCT json_extract_string(env, '$.metadata.domain') AS domain FROM envelopes
+), current AS (
+  SELECT json_extract_string(env, '$.metadata.domain') AS domain,
+         CASE WHEN json_type(json_extract(env, '$.resource.columns_name')) = 'ARRAY'
+              THEN json_array_length(env, '$.resource.columns_name') ELSE 0 END AS n,
+         row_number() OVER (PARTITION BY json_extract_string(env, '$.resource.id') ORDER BY mtime DESC, path DESC, pos DESC) AS rn
+  FROM envelopes
+  WHERE json_extract_string(env, '$.resource.id') IS NOT NULL
+), per_domain AS (
+  SELECT domain, count(*) AS resources, count(*) FILTER (WHERE n > 0) AS tabular_resources,
+         sum(n) AS columns, max(n) AS max_columns
+  FROM current WHERE rn = 1 GROUP BY domain
+)
+SELECT d.domain,
+       CAST(coalesce(p.resources, 0) AS BIGINT) AS resources,
+       CAST(coalesce(p.tabular_resources, 0) AS BIGINT) AS tabular_resources,
+       CAST(coalesce(p.columns, 0) AS BIGINT) AS columns,
+       CAST(coalesce(p.max_columns, 0) AS BIGINT) AS max_columns
+FROM domains d LEFT JOIN per_domain p ON d.domain IS NOT DISTINCT FROM p.domain
+"""
