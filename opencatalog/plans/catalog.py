@@ -313,3 +313,55 @@ SELECT d.domain,
        CAST(coalesce(p.max_columns, 0) AS BIGINT) AS max_columns
 FROM domains d LEFT JOIN per_domain p ON d.domain IS NOT DISTINCT FROM p.domain
 """
+
+
+# Current envelope per resource id (greatest mtime, path, position) of the valid catalog files,
+# as DuckDB common table expressions that the statements below continue.
+CURRENT_ENVELOPES_SQL = """
+WITH valid AS (
+  SELECT path, mtime, try(decode(content)) AS txt
+  FROM catalog_files
+  WHERE lower('./' || path) LIKE '%.json' AND lower('./' || path) NOT LIKE '%metadata%' AND length('./' || path) <> 9
+    AND try(decode(content)) IS NOT NULL AND coalesce(json_valid(try(decode(content))), false)
+    AND json_type(json_extract(try(decode(content)), '$.results')) = 'ARRAY'
+), envelopes AS (
+  SELECT path, mtime, pos - 1 AS pos, json_extract(txt, '$.results[' || (pos - 1) || ']') AS env
+  FROM valid, range(1, CAST(json_array_length(txt, '$.results') AS BIGINT) + 1) AS t(pos)
+), ranked AS (
+  SELECT json_extract_string(env, '$.resource.id') AS resource_id,
+         json_extract_string(env, '$.metadata.domain') AS domain,
+         env,
+         row_number() OVER (PARTITION BY json_extract_string(env, '$.resource.id') ORDER BY mtime DESC, path DESC, pos DESC) AS rn
+  FROM envelopes
+  WHERE json_extract_string(env, '$.resource.id') IS NOT NULL
+), current AS (
+  SELECT resource_id, domain, env FROM ranked WHERE rn = 1
+), column_rows AS (
+  SELECT c.resource_id, c.domain, CAST(i AS INTEGER) AS field_number,
+         json_extract_string(c.env, '$.resource.columns_field_name[' || (i - 1) || ']') AS field_name,
+         json_extract_string(c.env, '$.resource.columns_datatype[' || (i - 1) || ']') AS data_type,
+         json_extract_string(c.env, '$.resource.columns_name[' || (i - 1) || ']') AS name,
+         json_extract_string(c.env, '$.resource.columns_description[' || (i - 1) || ']') AS description
+  FROM current c, range(1, CAST(coalesce(json_array_length(c.env, '$.resource.columns_name'), 0) AS BIGINT) + 1) AS t(i)
+  WHERE json_type(json_extract(c.env, '$.resource.columns_name')) = 'ARRAY'
+)
+"""
+
+# Declared column types per portal, as written.
+DECLARED_TYPE_MIX_SQL = CURRENT_ENVELOPES_SQL + """
+SELECT domain, data_type, count(*) AS columns, count(DISTINCT resource_id) AS resources
+FROM column_rows GROUP BY domain, data_type
+"""
+
+# Whether each resource can become a typed table (no columns, or a field name of 100+ characters).
+RESOURCE_SCREENING_SQL = CURRENT_ENVELOPES_SQL + """
+, per_resource AS (
+  SELECT c.resource_id, count(r.field_number) AS column_count, max(length(r.field_name)) AS longest
+  FROM current c LEFT JOIN column_rows r ON c.resource_id = r.resource_id
+  GROUP BY c.resource_id
+)
+SELECT resource_id, CAST(column_count AS BIGINT) AS column_count, CAST(longest AS INTEGER) AS max_field_name_length,
+       column_count > 0 AND coalesce(longest, 0) < 100 AS eligible,
+       CASE WHEN column_count = 0 THEN 'no_columns' WHEN coalesce(longest, 0) >= 100 THEN 'long_field_name' END AS reason
+FROM per_resource
+"""
