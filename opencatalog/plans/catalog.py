@@ -365,3 +365,36 @@ SELECT resource_id, CAST(column_count AS BIGINT) AS column_count, CAST(longest A
        CASE WHEN column_count = 0 THEN 'no_columns' WHEN coalesce(longest, 0) >= 100 THEN 'long_field_name' END AS reason
 FROM per_resource
 """
+
+# Column rows of the current envelopes, padded with NULL where arrays are short.
+COLUMN_LOAD_SQL = CURRENT_ENVELOPES_SQL + """
+SELECT resource_id, field_number, field_name, data_type, name, description FROM column_rows
+"""
+
+# Field names of one resource that collide when lower-cased.
+FIELD_NAME_COLLISIONS_SQL = CURRENT_ENVELOPES_SQL + """
+SELECT resource_id, lower(field_name) AS field_name_key, CAST(count(*) AS INTEGER) AS occurrences,
+       list(field_number ORDER BY field_number) AS field_numbers
+FROM column_rows WHERE field_name IS NOT NULL
+GROUP BY resource_id, lower(field_name) HAVING count(*) > 1
+"""
+
+# Collision-free text schema: every column named by position and field name.
+POSITIONAL_SCHEMAS_SQL = CURRENT_ENVELOPES_SQL + """
+SELECT 'r_' || replace(resource_id, '-', '_') AS table_name, resource_id, field_number,
+       'f_' || CAST(field_number AS VARCHAR) || '_' || coalesce(field_name, 'None') AS column_name,
+       'string' AS spark_type, description AS comment
+FROM column_rows
+"""
+
+# Resources sharing the same ordered list of field names.
+SCHEMA_TWINS_SQL = CURRENT_ENVELOPES_SQL + """
+, signatures AS (
+  SELECT resource_id, to_json(list(field_name ORDER BY field_number)) AS sig, count(*) AS columns
+  FROM column_rows GROUP BY resource_id
+), groups AS (
+  SELECT sig, min(resource_id) AS group_id, count(*) AS group_size FROM signatures GROUP BY sig HAVING count(*) > 1
+)
+SELECT s.resource_id, g.group_id, g.group_size, CAST(s.columns AS INTEGER) AS columns
+FROM signatures s JOIN groups g ON s.sig = g.sig
+"""
