@@ -398,3 +398,25 @@ SCHEMA_TWINS_SQL = CURRENT_ENVELOPES_SQL + """
 SELECT s.resource_id, g.group_id, g.group_size, CAST(s.columns AS INTEGER) AS columns
 FROM signatures s JOIN groups g ON s.sig = g.sig
 """
+
+# Typed column definitions routed to a namespace by exact domain.
+DATASET_SCHEMAS_SQL = CURRENT_ENVELOPES_SQL + """
+SELECT coalesce(m.namespace, 'default') AS namespace, 'r_' || replace(c.resource_id, '-', '_') AS table_name,
+       c.resource_id, c.field_number, c.field_name AS column_name,
+       CASE c.data_type WHEN 'Text' THEN 'string' WHEN 'URL' THEN 'string' WHEN 'Number' THEN 'bigint'
+                        WHEN 'Date' THEN 'timestamp' WHEN 'Calendar date' THEN 'date' ELSE 'string' END AS spark_type,
+       c.description AS comment
+FROM column_rows c LEFT JOIN namespace_map m ON c.domain = m.domain
+"""
+
+# Ten most viewed resources per portal by total page views, ties by resource id.
+PAGE_VIEW_LEADERS_SQL = CURRENT_ENVELOPES_SQL + """
+, views AS (
+  SELECT domain, resource_id, TRY_CAST(json_extract_string(env, '$.resource.page_views.page_views_total') AS BIGINT) AS total
+  FROM current WHERE json_type(json_extract(env, '$.resource.page_views')) = 'OBJECT'
+), ranked_views AS (
+  SELECT domain, resource_id, total, row_number() OVER (PARTITION BY domain ORDER BY total DESC, resource_id) AS rank
+  FROM views WHERE total IS NOT NULL AND domain IS NOT NULL
+)
+SELECT domain, CAST(rank AS INTEGER) AS rank, resource_id, total AS page_views_total FROM ranked_views WHERE rank <= 10
+"""
