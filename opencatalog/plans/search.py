@@ -133,3 +133,36 @@ def boolean_search(spark: SparkSession, root: str, query=None) -> DataFrame:
     key = ["resource_id", "field_number"]
     postings = S.column_text_index(columns)
     return search_index(query or default_boolean_query(), postings, columns.select(*key), key)
+
+
+# Folded description tokens of the current column rows: tokens are runs of letters, digits and
+# private-use characters, lower-cased with accents stripped (DuckDB dialect, continuing the
+# current-envelope expressions of the catalog jobs).
+_COLUMN_TOKENS_SQL = """
+, toks AS (
+  SELECT resource_id, field_number,
+         list_transform(regexp_extract_all(description, '[\\p{L}\\p{N}\\p{Co}]+'), lambda x: lower(strip_accents(x))) AS t
+  FROM column_rows WHERE description IS NOT NULL
+)
+"""
+
+
+def _current_envelopes_sql() -> str:
+    from opencatalog.plans.catalog import CURRENT_ENVELOPES_SQL
+
+    return CURRENT_ENVELOPES_SQL
+
+
+# Columns with a description token starting with 'park', and the distinct matched tokens.
+PREFIX_SEARCH_SQL = _current_envelopes_sql() + _COLUMN_TOKENS_SQL + """
+SELECT resource_id, field_number, list_sort(list_distinct(list_filter(t, lambda x: starts_with(x, 'park')))) AS matched_terms
+FROM toks WHERE len(list_filter(t, lambda x: starts_with(x, 'park'))) > 0
+"""
+
+# Columns whose description holds 'permit inspection' as consecutive tokens, with the count of starts.
+PHRASE_SEARCH_SQL = _current_envelopes_sql() + _COLUMN_TOKENS_SQL + """
+SELECT resource_id, field_number,
+       CAST(len(list_filter(range(1, len(t)), lambda i: t[i] = 'permit' AND t[i + 1] = 'inspection')) AS INTEGER) AS occurrences
+FROM toks
+WHERE len(list_filter(range(1, len(t)), lambda i: t[i] = 'permit' AND t[i + 1] = 'inspection')) > 0
+"""
