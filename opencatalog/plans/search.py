@@ -166,3 +166,24 @@ SELECT resource_id, field_number,
 FROM toks
 WHERE len(list_filter(range(1, len(t)), lambda i: t[i] = 'permit' AND t[i + 1] = 'inspection')) > 0
 """
+
+# The best hundred columns for 'hydrant' by BM25 over descriptions (k1 = 1.2, b = 0.75).
+BM25_COLUMN_SEARCH_SQL = _current_envelopes_sql() + """
+, docs AS (
+  SELECT c.resource_id, c.field_number,
+         coalesce(len(list_transform(regexp_extract_all(c.description, '[\\p{L}\\p{N}\\p{Co}]+'), lambda x: lower(strip_accents(x)))), 0) AS dl,
+         coalesce(len(list_filter(list_transform(regexp_extract_all(c.description, '[\\p{L}\\p{N}\\p{Co}]+'), lambda x: lower(strip_accents(x))), lambda x: x = 'hydrant')), 0) AS tf
+  FROM column_rows c
+), stats AS (
+  SELECT count(*) AS n_docs, avg(dl) AS avgdl, count(*) FILTER (WHERE tf > 0) AS n_hit FROM docs
+), scored AS (
+  SELECT d.resource_id, d.field_number,
+         w.idf * d.tf * 2.2 / (d.tf + 1.2 * (0.25 + 0.75 * d.dl / s.avgdl)) AS score
+  FROM docs d, stats s,
+       (SELECT CASE WHEN ln((n_docs - n_hit + 0.5) / (n_hit + 0.5)) > 0 THEN ln((n_docs - n_hit + 0.5) / (n_hit + 0.5)) ELSE 1e-6 END AS idf FROM stats) AS w
+  WHERE d.tf > 0
+)
+SELECT resource_id, field_number, score, CAST(row_number() OVER (ORDER BY score DESC, resource_id, field_number) AS INTEGER) AS rank
+FROM scored
+QUALIFY rank <= 100
+"""
