@@ -148,3 +148,13 @@ def test_odd_element_does_not_hide_envelopes(spark):
     env = shred.all_envelopes(_files(spark, [("odd-page.json", 1, page)]))
     assert [(r.pos, r.resource_id) for r in env.filter(F.col("resource_id").isNotNull()).collect()] == [(2, "aaaa-0009")]
     assert cf.catalog_rejects(_files(spark, [("odd-page.json", 1, page)])).count() == 0
+
+
+def test_spread_rows_only_when_scan_is_narrow(spark):
+    from opencatalog.sources.tables import spread_rows
+
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(10).coalesce(1)
+    wide = spark.range(100).repartition(slots)
+    assert spread_rows(narrow).rdd.getNumPartitions() == slots
+    assert spread_rows(wide) is wide
