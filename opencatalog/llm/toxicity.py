@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from opencatalog.llm.linear import fit_logistic, logistic
 
 # At most about this many labelled documents are fitted on.
-FIT_DOCUMENTS = 8_000
+FIT_DOCUMENTS = 5_000
 # Words and word beginnings that the model weighs: those that tell the labels apart best.
 FEATURES = 600
 BEGINNINGS = (4, 5, 6)
