@@ -133,7 +133,9 @@ class Reader:
         text = (text or "").lower()
         words = set(text.split())
         for m in SPACED.finditer(text):
-            words.add(m[0].replace(m[1], ""))
+            joined = m[0].replace(m[1], "")
+            # A word of one letter may stand before or after the spaced one.
+            words.update((joined, joined[1:], joined[:-1]))
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         known, found = self.known, set()
