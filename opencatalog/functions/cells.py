@@ -7,24 +7,27 @@ from pyspark.sql import functions as F
 
 # A plain number literal: optional sign, digits with an optional fraction or a
 # fraction alone, optional exponent; nothing else, no blanks.
-NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_DIGITS_PATTERN = r"^[+-]?\d+$"
-
-_I64_MIN = -(2**63)
-_I64_MAX = 2**63 - 1
+NUMBER_PATTERN = r"^([+-]?)(?:(\d+)(?:\.(\d*))?|\.(\d+))(?:[eE]([+-]?\d+))?\z"
 
 
 def integer_value(text: Column) -> Column:
     """The bigint a number literal denotes when it is whole and fits 64 bits, else NULL.
 
-    Plain digit strings are cast directly; literals with a fraction or an
-    exponent go through a wide decimal so that ``1.0`` and ``1e3`` are whole.
+    Decided from the digits and the exponent alone, so that no rounding makes
+    a number whole: ``1.0``, ``1e3`` and ``0e50`` are, ``1e-19`` is not.
     """
-    dec = text.try_cast("decimal(38,18)")
-    whole = dec.isNotNull() & (dec == F.floor(dec)) & (dec >= F.lit(_I64_MIN)) & (dec <= F.lit(_I64_MAX))
-    return F.when(text.rlike(INTEGER_DIGITS_PATTERN), text.try_cast("bigint")).when(
-        text.rlike(NUMBER_PATTERN) & whole, dec.try_cast("bigint")
+    sign, whole, after_point, point_only, exponent = (F.regexp_extract(text, NUMBER_PATTERN, i) for i in range(1, 6))
+    digits = F.concat(whole, after_point, point_only)
+    significant = F.regexp_replace(digits, "0+\\z", "")
+    # Zeros to append; negative where digits remain after the point.
+    zeros = (
+        F.when(exponent == "", F.lit(0)).otherwise(exponent.try_cast("int"))
+        - F.length(after_point) - F.length(point_only) + F.length(digits) - F.length(significant)
+    )
+    value = F.when(F.regexp_replace(significant, "^0+", "") == "", F.lit(0).cast("bigint")).when(
+        zeros.between(0, 18), F.concat(sign, significant, F.repeat(F.lit("0"), zeros.cast("int"))).try_cast("bigint")
     )
+    return F.when(text.rlike(NUMBER_PATTERN), value)
 
 
 def cell_type(text: Column) -> Column:

@@ -116,6 +116,20 @@ TIMELINE_PAGE = StructType(
 )
 
 
+def parse_document(text, schema: StructType):
+    """(document, valid) of text that must hold exactly one JSON value, read by ``schema``.
+
+    The parser stops at the end of the first value, so the text is parsed as
+    the only element of an array: whatever follows the value breaks it.
+    """
+    from pyspark.sql import functions as F
+
+    inner = StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
+    around = StructType([StructField("only", ArrayType(inner)), StructField(CORRUPT_COLUMN, StringType())])
+    parsed = F.from_json(F.concat(F.lit('{"only":['), text, F.lit("]}")), around, STRICT_JSON)
+    return F.get(parsed["only"], F.lit(0)), F.coalesce(parsed[CORRUPT_COLUMN].isNull() & (F.size(parsed["only"]) == 1), F.lit(False))
+
+
 def compute_once(df, keep: list, **named):
     """Project ``keep`` plus expressions that must be evaluated exactly once per row.
 

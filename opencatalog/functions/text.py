@@ -30,8 +30,8 @@ _LATIN_BLOCKS = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
 def diacritic_table() -> tuple[str, str]:
     """Return ``(from_chars, to_chars)`` mapping accented Latin letters to their base.
 
-    Built by rule: a letter whose canonical decomposition is one ASCII letter
-    followed only by combining marks maps to that ASCII letter.  Letters with
+    Built by rule: a letter whose canonical decomposition is one letter
+    followed only by combining marks maps to that letter (``é`` to ``e``, ``ǽ`` to ``æ``).  Letters with
     no such decomposition (``ø``, ``ß``, ``ł``) stay as they are.
     """
     src, dst = [], []
@@ -41,7 +41,6 @@ def diacritic_table() -> tuple[str, str]:
             nfd = unicodedata.normalize("NFD", ch)
             if (
                 len(nfd) > 1
-                and nfd[0].isascii()
                 and nfd[0].isalpha()
                 and all(unicodedata.category(c) == "Mn" for c in nfd[1:])
             ):

@@ -20,6 +20,7 @@ from opencatalog.functions.json import (
     LENIENT_JSON,
     STRICT_JSON,
     compute_once,
+    parse_document,
 )
 
 
@@ -45,11 +46,12 @@ def rejection_reason(content: Column) -> Column:
     # Only validity is needed: parsing against a schema with no fields makes the
     # parser check well-formedness without materialising anything; the rare
     # valid documents that are not objects are told apart by a second parse.
-    probe = F.from_json(F.when(utf8, text), StructType().add(CORRUPT_COLUMN, "string"), STRICT_JSON)
-    well_formed = probe.isNotNull() & probe[CORRUPT_COLUMN].isNull()
-    return F.when(~utf8, F.lit("not_utf8")).when(
-        ~well_formed & F.try_parse_json(text).isNull(), F.lit("not_json")
-    )
+    _, well_formed = parse_document(F.when(utf8, text), StructType())
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    one_value = alone.isNotNull() & F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(
+        alone, "$[1]", "variant"
+    ).isNull()
+    return F.when(~utf8, F.lit("not_utf8")).when(~well_formed & ~one_value, F.lit("not_json"))
 
 
 def catalog_rejects(files: DataFrame, content_col: str = "content") -> DataFrame:
@@ -75,9 +77,8 @@ def parse_catalog_pages(
     """
     text = F.col(content_col).cast("string")
     keep = [c for c in files.columns if c != content_col]
-    parsed = compute_once(files, keep, _page=F.from_json(F.when(F.is_valid_utf8(text), text), page_schema, STRICT_JSON))
-    well_formed = F.col("_page").isNotNull() & F.col(f"_page.{CORRUPT_COLUMN}").isNull()
-    return parsed.withColumn("results", F.when(well_formed, F.col("_page.results"))).drop("_page")
+    page, valid = parse_document(F.when(F.is_valid_utf8(text), text), page_schema)
+    return compute_once(files, keep, results=F.when(valid, page["results"]))
 
 
 def explode_results(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -114,12 +115,11 @@ def parse_envelopes(files: DataFrame, content_col: str = "content") -> DataFrame
     text = F.col(content_col).cast("string")
     utf8_text = F.when(F.is_valid_utf8(text), text)
     keep = [c for c in cat.columns if c != content_col]
-    parsed = compute_once(cat, [*keep, content_col], _page=F.from_json(utf8_text, ENVELOPE_PAGE, STRICT_JSON))
-    ok = F.col("_page").isNotNull() & F.col(f"_page.{CORRUPT_COLUMN}").isNull()
-    retry = F.from_json(utf8_text, CATALOG_PAGE_TEXT, STRICT_JSON)
-    retry_ok = retry.isNotNull() & retry[CORRUPT_COLUMN].isNull()
+    page, valid = parse_document(utf8_text, ENVELOPE_PAGE)
+    parsed = compute_once(cat, [*keep, content_col], _ok=valid, _results=page["results"])
+    retry, retry_ok = parse_document(utf8_text, CATALOG_PAGE_TEXT)
     from_text = F.transform(retry["results"], lambda s: F.from_json(s, ENVELOPE_TEXT, LENIENT_JSON))
-    elements = F.when(ok, F.col("_page.results")).otherwise(F.when(retry_ok, from_text))
+    elements = F.when(F.col("_ok"), F.col("_results")).otherwise(F.when(retry_ok, from_text))
     pages = compute_once(parsed, keep, _els=elements)
     exploded = pages.select(*keep, F.posexplode("_els").alias("pos", "_e"))
     return exploded.select(*keep, "pos", *[F.col(f"_e.{f.name}").alias(f.name) for f in ENVELOPE_TEXT.fields])

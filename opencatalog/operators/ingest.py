@@ -19,7 +19,6 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType
 
 from opencatalog.operators.catalog_files import rejection_reason, select_catalog_files
-from opencatalog.operators.joins import join_small
 
 
 def checksum(content):
@@ -48,7 +47,7 @@ def candidate_files(files: DataFrame, listing: DataFrame) -> DataFrame:
     """
     cand = listing.filter("candidate").select("path", "disk_mtime", "stored_mtime", "blob_checksum")
     content = files.select("path", "content")
-    return join_small(content, cand, "path").withColumn("new_checksum", checksum(F.col("content")))
+    return content.join(cand, "path").withColumn("new_checksum", checksum(F.col("content")))
 
 
 def ingest_change_report(files: DataFrame, state: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def ingest(files: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("content").alias("blob"),
         F.col("new_checksum").alias("blob_checksum"),
     )
-    kept = join_small(state, changed.select("path"), "path", "left_anti")
+    kept = state.join(changed.select("path"), "path", "left_anti")
     return kept.unionByName(changed), changed
 
 
@@ -111,7 +110,17 @@ def _results_differ(old: pd.Series, new: pd.Series) -> pd.Series:
             out.append(env)
         return out
 
-    return pd.Series([strip(a) != strip(b) for a, b in zip(old, new)], dtype="boolean")
+    def same(a, b):
+        """Equality of JSON values: unlike in Python, true is not 1."""
+        if isinstance(a, bool) or isinstance(b, bool):
+            return a is b
+        if isinstance(a, dict) and isinstance(b, dict):
+            return a.keys() == b.keys() and all(same(v, b[k]) for k, v in a.items())
+        if isinstance(a, list) and isinstance(b, list):
+            return len(a) == len(b) and all(map(same, a, b))
+        return a == b
+
+    return pd.Series([not same(strip(a), strip(b)) for a, b in zip(old, new)], dtype="boolean")
 
 
 def volatile_free_changes(files: DataFrame, state: DataFrame) -> DataFrame:

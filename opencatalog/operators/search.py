@@ -211,7 +211,7 @@ def top_per_key(matches: DataFrame, key: str, order: list[str], k: Column | int,
     rows per key.  ``k`` may be a column on ``matches``.
     """
     kcol = k if isinstance(k, Column) else F.lit(k)
-    salt = F.abs(F.hash(*[F.col(c) for c in matches.columns])) % salt_buckets
+    salt = F.pmod(F.hash(*[F.col(c) for c in matches.columns]), F.lit(salt_buckets))
     salted = matches.withColumn("_salt", salt).withColumn("_kk", kcol)
     w1 = Window.partitionBy(key, "_salt").orderBy(*order)
     first = salted.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= F.col("_kk"))

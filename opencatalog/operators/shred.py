@@ -155,14 +155,14 @@ def current_resources(
 
     ``r_fields`` and ``c_fields`` narrow the structs before the shuffle, so
     only the fields a job reads travel to the grouping and the JSON parse is
-    pruned to them.
+    pruned to them.  ``extra`` names further columns that the job reads.
     """
     env = envelopes
     if r_fields is not None:
         env = env.withColumn("r", F.struct(*[F.col(f"r.{f}").alias(f) for f in r_fields if f in env.schema["r"].dataType.names]))
     if c_fields is not None:
         env = env.withColumn("c", F.struct(*[F.col(f"c.{f}").alias(f) for f in c_fields]))
-    cols = ["domain", "permalink", "r", "resource", *(extra or [])]
+    cols = ["domain", "r", *(extra or [])]
     if c_fields is None or c_fields:
         cols.append("c")
     return current_per_resource(env, cols)
@@ -252,13 +252,18 @@ def _is_object(text: Column) -> Column:
     return F.ltrim(text).startswith("{")
 
 
+def with_object_flag(envelopes: DataFrame) -> DataFrame:
+    """Add ``is_object``: whether the resource sub-document is a JSON object, so that its text need not travel."""
+    return envelopes.withColumn("is_object", _is_object(F.col("resource")))
+
+
 def resource_cooked(current: DataFrame) -> DataFrame:
-    """Typed view of descriptive fields and four timestamps per resource.
+    """Typed view of descriptive fields and four timestamps per resource, from rows with ``is_object``.
 
     Rows whose resource sub-document is not a JSON object are left out.
     """
     r = F.col("r")
-    return current.filter(_is_object(F.col("resource"))).select(
+    return current.filter("is_object").select(
         "domain",
         "resource_id",
         "permalink",

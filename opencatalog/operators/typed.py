@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from opencatalog.operators.joins import join_small
 
 # Declared column type (exact, case-sensitive) to Spark type; anything else is string.
 TYPE_MAP = {
@@ -35,7 +34,7 @@ def table_name(resource_id: Column) -> Column:
 def route_namespace(df: DataFrame, namespace_map: DataFrame, domain_col: str = "domain") -> DataFrame:
     """Add ``namespace``: the mapped namespace of the row's domain (byte-exact), else 'default'."""
     m = namespace_map.select(F.col("domain").alias("_ns_domain"), F.col("namespace").alias("_ns"))
-    joined = join_small(df, m, F.col(domain_col) == F.col("_ns_domain"), "left")
+    joined = df.join(m, F.col(domain_col) == F.col("_ns_domain"), "left")
     return joined.withColumn("namespace", F.coalesce(F.col("_ns"), F.lit(DEFAULT_NAMESPACE))).drop("_ns_domain", "_ns")
 
 

@@ -60,8 +60,8 @@ def resource_cooked(spark: SparkSession, root: str) -> DataFrame:
         "lens_display_type", "blob_mime_type", "updatedAt", "createdAt", "metadata_updated_at",
         "data_updated_at",
     ]
-    cur = shred.current_resources(envelopes(spark, root, fields), r_fields=fields, c_fields=[])
-    return shred.resource_cooked(cur)
+    env = shred.with_object_flag(envelopes(spark, root, fields))
+    return shred.resource_cooked(shred.current_resources(env, ["permalink", "is_object"], r_fields=fields, c_fields=[]))
 
 
 def resource_category(spark: SparkSession, root: str) -> DataFrame:

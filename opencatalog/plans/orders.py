@@ -18,26 +18,30 @@ from opencatalog.sources.tables import read_table
 
 
 def order_resource_id(key):
-    """Order key zero-padded to 8 digits with '-' after the fourth."""
-    padded = F.lpad(key.cast("string"), 8, "0")
-    return F.concat(F.substring(padded, 1, 4), F.lit("-"), F.substring(padded, 5, 4))
+    """Order key zero-padded to 8 digits, longer ones whole, with '-' after the fourth."""
+    text = key.cast("string")
+    padded = F.lpad(text, F.greatest(F.length(text), F.lit(8)), F.lit("0"))
+    return F.regexp_replace(padded, "^(....)", "$1-")
 
 
 def order_catalog_columns(orders: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """Distinct (order, line number, part) keys with their count and first field number."""
-    keys = lineitem.groupBy("l_orderkey", "l_linenumber", "l_partkey").agg(F.count("*").alias("n"))
-    before = Window.partitionBy("l_orderkey").orderBy("l_linenumber", "l_partkey").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    numbered = keys.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)) + 1)
     parts = part.select(
         F.col("p_partkey").alias("l_partkey"),
         F.replace(F.col("p_name"), F.lit(" "), F.lit("_")).alias("field_name"),
         F.col("p_brand").alias("column_name"),
-        F.concat_ws(" ", F.col("p_name"), F.col("p_type")).alias("description"),
+        F.concat(F.col("p_name"), F.lit(" "), F.col("p_type")).alias("description"),
+    )
+    columns = ["l_orderkey", "l_linenumber", *parts.columns]
+    keys = lineitem.select(columns[0], columns[1], "l_partkey").join(parts, "l_partkey").groupBy(columns).agg(
+        F.count("*").alias("n")
     )
+    before = Window.partitionBy("l_orderkey").orderBy("l_linenumber", "l_partkey").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    numbered = keys.withColumn("first", F.coalesce(F.sum("n").over(before), F.lit(0)) + 1)
     ords = orders.select(F.col("o_orderkey").alias("l_orderkey"))
-    return numbered.join(parts, "l_partkey").join(ords, "l_orderkey")
+    return numbered.join(ords, "l_orderkey")
 
 
 def order_catalog_search(spark: SparkSession, root: str, term: str = "widget") -> DataFrame:

@@ -21,6 +21,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table of several part files."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def list_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Complete versions of a table, oldest first."""
     fs, root = _fs(spark, table_dir)

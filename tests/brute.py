@@ -190,7 +190,7 @@ def fold(s: str) -> str:
         cp = ord(ch)
         if 0x00C0 <= cp <= 0x024F or 0x1E00 <= cp <= 0x1EFF:
             nfd = unicodedata.normalize("NFD", ch)
-            if len(nfd) > 1 and nfd[0].isascii() and nfd[0].isalpha() and all(
+            if len(nfd) > 1 and nfd[0].isalpha() and all(
                 unicodedata.category(c) == "Mn" for c in nfd[1:]
             ):
                 ch = nfd[0]

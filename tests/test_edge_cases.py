@@ -158,15 +158,3 @@ def test_spread_rows_only_when_scan_is_narrow(spark):
     wide = spark.range(100).repartition(slots)
     assert spread_rows(narrow).rdd.getNumPartitions() == slots
     assert spread_rows(wide) is wide
-
-
-def test_join_small_broadcasts_only_below_the_bound(spark):
-    from opencatalog.operators.joins import join_small
-
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    inside = join_small(big, small, "k", max_rows=100)
-    beyond = join_small(big, small, "k", max_rows=5)
-    assert inside.count() == beyond.count() == 10
-    assert "strategy=broadcast" in inside._jdf.queryExecution().optimizedPlan().toString()
-    assert "strategy=broadcast" not in beyond._jdf.queryExecution().optimizedPlan().toString()

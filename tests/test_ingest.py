@@ -67,7 +67,7 @@ def test_ingest_state_and_rerun(spark, sf):
 def test_published_version_is_read_back(spark, sf, tmp_path):
     out = jobs.catalog_ingest(spark, sf, str(tmp_path / "blob_store"))
     assert (tmp_path / "blob_store").is_dir()
-    assert out.count() == len({p for p, (a, _, _) in _brute_report(sf).items() if a != "gone" or True})
+    assert out.count() == len({p for p, (a, _, _) in _brute_report(sf).items()})
 
 
 def test_refresh_equals_full_shred(spark, sf):
