@@ -14,11 +14,9 @@ from pyspark.sql.types import StructType
 
 from opencatalog.functions.json import (
     CATALOG_PAGE_TEXT,
-    CORRUPT_COLUMN,
     ENVELOPE_PAGE,
     ENVELOPE_TEXT,
     LENIENT_JSON,
-    STRICT_JSON,
     compute_once,
     parse_document,
 )
