@@ -34,19 +34,22 @@ def _fetch_one(url: str, timeout: float) -> tuple[int | None, bytes | None, str
 
 def _fetch_batches(timeout: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One row at a time: a task holds no more than one download.
         for batch in batches:
-            rows = []
             for url, target in zip(batch["url"], batch["target_path"]):
                 t0 = time.perf_counter()
                 status, content, error = _fetch_one(url, timeout)
-                rows.append((url, target, status, content, error, time.perf_counter() - t0))
-            yield pd.DataFrame(rows, columns=["url", "target_path", "status", "content", "error", "seconds"])
+                row = (url, target, status, content, error, time.perf_counter() - t0)
+                yield pd.DataFrame([row], columns=["url", "target_path", "status", "content", "error", "seconds"])
 
     return run
 
 
-def fetch_urls(plan: DataFrame, partitions: int = 64, timeout: float = 10.0) -> DataFrame:
-    """Fetch each distinct planned URL once: (url, target_path, status, content, error, seconds)."""
+def fetch_urls(plan: DataFrame, partitions: int | None = None, timeout: float = 10.0) -> DataFrame:
+    """Fetch each distinct planned URL once: (url, target_path, status, content, error, seconds).
+
+    Downloads are spread over ``partitions`` tasks, by default one per task slot.
+    """
     distinct = plan.groupBy("url").agg(F.min("target_path").alias("target_path"))
-    spread = distinct.repartition(partitions, "url")
+    spread = distinct.repartition(partitions or plan.sparkSession.sparkContext.defaultParallelism, "url")
     return spread.mapInPandas(_fetch_batches(timeout), FETCH_SCHEMA)

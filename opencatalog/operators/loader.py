@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from opencatalog.operators.catalog_files import explode_results, parse_catalog_pages
+from opencatalog.functions.json import compute_once
+from opencatalog.operators.catalog_files import explode_results, parse_catalog_pages, rejection_reason
 from opencatalog.operators.shred import column_zip_rows, current_per_resource, envelope_fields
 
 
@@ -37,6 +38,14 @@ def payload_files(portal_list: DataFrame, files: DataFrame) -> DataFrame:
     return files.join(names, _file_name() == F.col("_fname"), "left_semi")
 
 
+def skipped_payloads(portal_list: DataFrame, files: DataFrame) -> DataFrame:
+    """(path, mtime, size, reason) of the payload files that can't be decoded."""
+    payloads = payload_files(portal_list, files)
+    return compute_once(payloads, ["path", "mtime", "size"], reason=rejection_reason(F.col("content"))).filter(
+        F.col("reason").isNotNull()
+    )
+
+
 def payload_envelopes(portal_list: DataFrame, files: DataFrame) -> DataFrame:
     """Parsed envelopes of the payload files; undecodable payloads are skipped whole."""
     pages = parse_catalog_pages(payload_files(portal_list, files))

@@ -6,11 +6,16 @@ case kept); the declared type gives the target type, unmatched headers stay
 text.  Cells are converted in long form and written as one Parquet table
 partitioned by ``table_name``: each partition is one dataset's typed table,
 so millions of datasets are written by one job rather than one job each.
+``typed_table`` turns a partition into a row per record with named columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from opencatalog.functions.cells import cell_type, integer_value
@@ -20,6 +25,12 @@ from opencatalog.operators.typed import spark_type, table_name
 
 DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
 
+# Records of a dataset written to one file.
+RECORDS_PER_FILE = 1_000_000
+
+# Where typed_cells keeps the converted value of each target type.
+VALUE_COLUMNS = {"string": "value", "bigint": "as_bigint", "timestamp": "as_timestamp", "date": "as_date"}
+
 
 def column_mapping(records: DataFrame, columns: DataFrame) -> DataFrame:
     """(path, cid, dataset_id, column_name, target_type, comment) for datasets of known resources.
@@ -58,7 +69,8 @@ def typed_cells(records: DataFrame, mapping: DataFrame) -> DataFrame:
     """Data cells with their converted value in the column of their target type.
 
     Columns: table_name, path, row_number, cid, value, target_type,
-    as_bigint, as_timestamp, as_date, failed.
+    as_bigint, as_timestamp, as_date, failed.  Partitioned by table and block of
+    records, so that a dataset is written to few files and a large one by many tasks.
     """
     cells = all_cells(records).filter(F.col("record") > 0)
     joined = cells.join(mapping.select("path", "cid", "dataset_id", "target_type"), ["path", "cid"])
@@ -84,7 +96,37 @@ def typed_cells(records: DataFrame, mapping: DataFrame) -> DataFrame:
         as_ts.alias("as_timestamp"),
         as_date.alias("as_date"),
         (v.isNotNull() & ~converted).alias("failed"),
-    )
+    ).repartition("table_name", F.floor(F.col("row_number") / RECORDS_PER_FILE))
+
+
+def typed_table(cells: DataFrame, columns: list[Row]) -> DataFrame:
+    """One dataset's typed cells as a row per record: path, row_number and its header's columns.
+
+    ``columns`` are the dataset's ``column_mapping`` rows in order.  Columns have
+    their target type and carry the description as the comment in their metadata.
+    Files of one dataset share columns of equal name and type.  A column without a
+    name is called ``column_<number>``; a name already taken, ignoring case, gets a number.
+    """
+    taken = {"path", "row_number"}
+    labels, places, seen = {}, {}, Counter()
+    for c in columns:
+        seen[c.path, c.column_name] += 1
+        key = (c.column_name, seen[c.path, c.column_name], c.target_type)
+        if key not in labels:
+            base = label = c.column_name or f"column_{c.cid + 1}"
+            number = 1
+            while label.lower() in taken:
+                number += 1
+                label = f"{base}_{number}"
+            taken.add(label.lower())
+            labels[key] = (label, c.comment)
+        places.setdefault(key, {}).setdefault(c.cid, []).append(c.path)
+    values = []
+    for key, (label, comment) in labels.items():
+        here = reduce(or_, [(F.col("cid") == cid) & F.col("path").isin(paths) for cid, paths in places[key].items()])
+        value = F.max(F.when(here, F.col(VALUE_COLUMNS[key[2]])))
+        values.append(value.alias(label, metadata={"comment": comment} if comment else {}))
+    return cells.groupBy("path", "row_number").agg(*values)
 
 
 def conversion_counts(typed: DataFrame, mapping: DataFrame) -> DataFrame:

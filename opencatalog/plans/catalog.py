@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, root)``, where ``root`` is a folder of Parquet
 tables (``catalog_files``, ``blob_store``, ``portal_list`` ...).  Jobs whose
-output is a table of record also have a ``write_*`` form that stores it.
+output is a table of record store it under ``out_dir`` and return what they stored.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from opencatalog.operators import catalog_files as cf
 from opencatalog.operators import shred
 from opencatalog.session import cut_lineage
 from opencatalog.sources.tables import read_documents, read_table
+from opencatalog.sources.versioned import store_table
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -28,24 +29,26 @@ def envelopes(spark: SparkSession, root: str, resource_fields: list[str] | tuple
     return shred.all_envelopes(_files(spark, root), resource_fields=resource_fields)
 
 
-def catalog_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Catalog files that are not UTF-8 or not well-formed JSON."""
-    return cf.catalog_rejects(_files(spark, root))
+def catalog_rejects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Catalog files that are not UTF-8 or not well-formed JSON, stored as the quarantine table."""
+    return store_table(spark, cf.catalog_rejects(_files(spark, root)), "catalog_rejects", out_dir)
 
 
-def domain_load(spark: SparkSession, root: str) -> DataFrame:
+def domain_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Distinct portal domains named by catalog envelopes."""
-    return shred.domain_load(envelopes(spark, root, []))
+    return store_table(spark, shred.domain_load(envelopes(spark, root, [])), "domains", out_dir)
 
 
-def resource_load(spark: SparkSession, root: str) -> DataFrame:
+def resource_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The resources table: current envelope per resource id."""
-    return shred.resource_load(envelopes(spark, root, ["name", "description"]))
+    rows = shred.resource_load(envelopes(spark, root, ["name", "description"]))
+    return store_table(spark, rows, "resources", out_dir)
 
 
-def column_load(spark: SparkSession, root: str) -> DataFrame:
+def column_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The resource_columns table, padding shorter arrays with NULL."""
-    return shred.column_load(envelopes(spark, root, shred.COLUMN_ARRAYS))
+    rows = shred.column_load(envelopes(spark, root, shred.COLUMN_ARRAYS))
+    return store_table(spark, rows, "resource_columns", out_dir)
 
 
 def resource_timeline(spark: SparkSession, root: str) -> DataFrame:

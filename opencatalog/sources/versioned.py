@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from opencatalog.session import new_run_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -58,6 +60,16 @@ def write_version(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return path
 
 
+def store_table(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as the newest version of table ``name`` under ``out_dir`` and read it back.
+
+    A rerun with the same ``out_dir`` replaces the table for its readers; without
+    one, the table gets a fresh folder under the shared folder.
+    """
+    path = write_version(df, f"{(out_dir or new_run_dir(spark, name)).rstrip('/')}/{name}")
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """Read the newest complete version of a table."""
     path = current_version(spark, table_dir)

@@ -90,9 +90,11 @@ def test_orders_number_only_columns_with_a_part(spark):
 
 
 def test_column_load_moves_no_unused_json(spark, small):
+    from opencatalog.operators import shred
     from opencatalog.plans import catalog
 
-    plan = catalog.column_load(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    rows = shred.column_load(catalog.envelopes(spark, small, shred.COLUMN_ARRAYS))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
     grouped = next(line for line in plan.splitlines() if "Aggregate" in line)
     assert "permalink" not in grouped and "resource#" not in grouped
 
