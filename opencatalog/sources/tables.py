@@ -34,9 +34,11 @@ def list_files(
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(directory)
-    root = directory.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^file:", "")
-    rel = F.when(rel.startswith(root), F.substring(rel, len(root) + 1, 1 << 30)).otherwise(rel)
+    # Listed paths are complete URIs: complete the directory's in the same way.
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(directory)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    root = fs.makeQualified(folder).toString().rstrip("/") + "/"
+    rel = F.when(F.col("path").startswith(root), F.substring("path", len(root) + 1, 2**31 - 1)).otherwise(F.col("path"))
     cols = [
         rel.alias("path"),
         F.unix_timestamp(F.col("modificationTime")).alias("mtime"),
