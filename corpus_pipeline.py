@@ -28,10 +28,13 @@ def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest doc_id; documents without doc_id all stay."""
-    groups = simhash.near_duplicates(docs.filter(F.col("doc_id").isNotNull()))
-    others = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: the smallest doc_id, of equal ones the first; rows without one come last."""
+    # Ids may be missing or repeated, so that only a number of its own names a row; it is stored to stay the same.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    groups = simhash.near_duplicates(rows.select(place.alias("doc_id"), "text"))
+    others = groups.filter(F.col("doc_id.row") != F.col("component_id.row")).select(F.col("doc_id.row").alias("_row"))
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
