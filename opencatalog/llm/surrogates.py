@@ -51,11 +51,21 @@ _IBAN = r"(?P<iban>[A-Z]{2}(?<!\w..)\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3
 _EMAIL = r"(?P<email>(?<![\w.+%-])[\w.+%-]+@(?:[\w-]+\.)+[^\W\d_]{2,})"
 WITHOUT_EMAIL = re.compile("|".join((_SECRET, _NUMBERS, _IBAN)))
 ENTITY = re.compile("|".join((_SECRET, _EMAIL, _NUMBERS, _IBAN)))
-# Begins with plain letters, which lets the search skip from one to the next; what stands before is checked after.
-NAME = re.compile(
-    "((?:" + "|".join(ADDRESSED) + r")\.? )([^\W\d_a-zà-ÿа-я][\w'’-]*(?: [^\W\d_a-zà-ÿа-я][\w'’-]*)?)"
-)
-DIGIT = re.compile("[0-9]")
+# Small words inside a name, which stay; and capitalised words that end one, as in headings.
+PARTICLES = "de del der den da das do dos di du la las los van von zu zum zur ter ten bin ibn al el".split()
+NO_NAMES = (
+    "The A An And Or But Of In On At To For From With By As Is Was Are Has Had Will He She It They We You I Who When "
+    "Der Die Das Und Le La Les Et El Los Las Y"
+).split()
+_CAPITAL = r"[^\W\d_a-zß-öø-ÿа-џά-ώ]"
+_WORD = rf"(?:{_CAPITAL}\.(?= )|{_CAPITAL}[^\W_]*(?:['’-](?!s\b)[^\W_]+)*)"
+_SMALL = rf"(?:(?:{'|'.join(PARTICLES)}) )*"
+_NEXT = rf"(?: {_SMALL}(?!(?:{'|'.join(NO_NAMES + ADDRESSED)})\b(?!\. {_CAPITAL}[^\W_])){_WORD})"
+# Both begin with plain letters, which lets the search skip from one to the next; what stands before is checked after.
+ADDRESSED_NAME = re.compile(rf"(?:{'|'.join(ADDRESSED)})\.? (?:(?:{'|'.join(ADDRESSED)})\.? )*({_SMALL}{_WORD}{_NEXT}*)")
+LISTED_NAME = re.compile(rf"((?:{'|'.join(' '.join(GIVEN_NAMES).split())})(?:-{_WORD})?{_NEXT}+)")
+# One of these is in every entity but names and e-mail addresses.
+TELLING = re.compile("[0-9:=]")
 
 
 class Surrogates:
@@ -64,6 +74,11 @@ class Surrogates:
     def __init__(self, key: str):
         self.key = key.encode()
         self.place = {c: (a, i) for a in ALPHABETS for i, c in enumerate(a)}
+        # The last letter often tells the gender: a, o, я stay, and no other letter becomes one of them.
+        self.ending = self.place | {
+            c: (a, i) for a in ("a", "o", "eiu", "а", "я", "еиоуыэю") for i, c in enumerate(a)
+        }
+        self.hex = {c: (a, i) for a in ("0123456789", "abcdef") for i, c in enumerate(a)}
         self.given = {n: names for text in GIVEN_NAMES for names in [text.split()] for n in names}
 
     def _number(self, label: str, below: int) -> int:
@@ -84,12 +99,22 @@ class Surrogates:
             b = (b + self._number(f"{label}/{r + 1}/{a}", high)) % high
         return b * low + a
 
-    def same_format(self, kind: str, text: str) -> str:
-        """``text`` with each digit and letter replaced within its alphabet; all else stays."""
-        places = [(i, *self.place[c.lower()]) for i, c in enumerate(text) if c.lower() in self.place]
+    def same_format(self, kind: str, text: str, last: dict[str, tuple[str, int]] | None = None) -> str:
+        """``text`` with each digit and letter replaced within its alphabet; all else stays.
+
+        ``last`` has other alphabets for the last character.
+        """
+        found = [self.place.get(c.lower()) for c in text]
+        if last and text:
+            found[-1] = last.get(text[-1].lower())
+        return self._within(kind, text, found)
+
+    def _within(self, kind: str, text: str, found: list[tuple[str, int] | None]) -> str:
+        """``text`` with each character replaced within its alphabet in ``found``."""
+        places = [(i, *f) for i, f in enumerate(found) if f]
         if not places:
             return text
-        form = "".join(self.place[c.lower()][0][0] if c.lower() in self.place else c for c in text)
+        form = "".join(f[0][0] if f else c for f, c in zip(found, text))
         sizes, value = [len(a) for _, a, _ in places], 0
         for _, alphabet, at in reversed(places):
             value = value * len(alphabet) + at
@@ -101,6 +126,8 @@ class Surrogates:
         return "".join(out)
 
     def _ip(self, text: str) -> str:
+        if ":" in text:
+            return self._within("ip", text, [self.hex.get(c.lower()) for c in text])
         value = 0
         for part in text.split("."):
             value = value << 8 | int(part)
@@ -115,28 +142,55 @@ class Surrogates:
             [self.same_format("domain", x) for x in labels[:-1]] + labels[-1:]
         )
 
+    def _name_part(self, part: str) -> str:
+        """The surrogate of one word of a name, wherever it stands, so that a later mention of it gets the same."""
+        if part in PARTICLES:
+            return part
+        listed = part.capitalize() if part.isupper() and len(part) > 1 else part
+        names = self.given.get(listed)
+        if names:
+            turn = 1 + self._number(f"given/{names[0]}", len(names) - 1)
+            new = names[(names.index(listed) + turn) % len(names)]
+            return new if listed == part else new.upper()
+        new = self.same_format("name", part, self.ending)
+        while new.capitalize() in self.given:
+            new = self.same_format("name", new, self.ending)
+        return new
+
     def name(self, text: str) -> str:
         """A given name becomes another of its gender and script; other names are replaced letter by letter."""
-        out = []
-        for i, part in enumerate(text.split(" ")):
-            names = self.given.get(part)
-            if names:
-                turn = 1 + self._number(f"given/{names[0]}", len(names) - 1)
-                out.append(names[(names.index(part) + turn) % len(names)])
-                continue
-            # The last letter often tells the gender.
-            end = 1 if i == 0 and " " in text and part[-1:] in "aoаoя" else 0
-            new = self.same_format("name", part[: len(part) - end])
-            while new + part[len(part) - end :] in self.given:
-                new = self.same_format("name", new)
-            out.append(new + part[len(part) - end :])
-        return " ".join(out)
+        return "".join(x if x in " -" else self._name_part(x) for x in re.split("([ -])", text))
+
+    def _names(self, text: str, found: list[tuple[str, str, str]]) -> str:
+        """``text`` with surrogates for all names and for every mention of their parts."""
+        parts: set[str] = set()
+        for pattern in (ADDRESSED_NAME, LISTED_NAME):
+            for m in pattern.finditer(text):
+                if not (m.start() and text[m.start() - 1].isalnum()):
+                    parts.update(re.split("[ -]", m[1]))
+        parts = {p for p in parts if p and p not in PARTICLES}
+        if not parts:
+            return text
+        parts |= {p.upper() for p in parts}
+        # Initials count only beside another part.
+        initials = {p for p in parts if len(p.rstrip(".")) == 1}
+        some, full = ("|".join(map(re.escape, sorted(x, key=len, reverse=True))) for x in (parts, parts - initials or parts))
+        mention = rf"(?<!\w)(?:(?:{some})[ -]{_SMALL})*(?:{full})(?:[ -]{_SMALL}(?:{some})(?!\w))*(?!\w)"
+
+        def named(m: re.Match) -> str:
+            found.append(("name", m[0], self.surrogate("name", m[0])))
+            return found[-1][2]
+
+        return re.sub(mention, named, text)
 
     def surrogate(self, kind: str, text: str) -> str:
         """The replacement of one entity, never the entity itself where its format has other values."""
         if kind == "name":
             return self.name(text)
-        one = {"ip": self._ip, "email": self._email}.get(kind, lambda t: self.same_format(kind, t))
+        if kind == "phone" and text[0] == "0":
+            # National numbers stay national.
+            return "0" + self.same_format(kind, text[1:])
+        one = {"ip": self._ip, "ip6": self._ip, "email": self._email}.get(kind, lambda t: self.same_format(kind, t))
         return one(text)
 
     def replace(self, text: str | None) -> tuple[str | None, list[tuple[str, str, str]]]:
@@ -146,20 +200,16 @@ class Surrogates:
             return text, found
 
         def entity(m: re.Match) -> str:
-            found.append((m.lastgroup, m[0], self.surrogate(m.lastgroup, m[0])))
-            return found[-1][2]
-
-        def named(m: re.Match) -> str:
-            if m.start() and text[m.start() - 1].isalnum():
-                return m[0]
-            found.append(("name", m[2], self.surrogate("name", m[2])))
-            return m[1] + found[-1][2]
+            value = m[m.lastgroup]
+            found.append((m.lastgroup, value, self.surrogate(m.lastgroup, value)))
+            # What leads to a secret stays.
+            return m[0][: len(m[0]) - len(value)] + found[-1][2]
 
         if "@" in text:
             text = ENTITY.sub(entity, text)
-        elif DIGIT.search(text):
+        elif TELLING.search(text):
             text = WITHOUT_EMAIL.sub(entity, text)
-        return NAME.sub(named, text), found
+        return self._names(text, found), found
 
 
 FOUND = "array<struct<kind:string,value:string,surrogate:string>>"

@@ -174,6 +174,18 @@ def test_surrogates_keep_form_and_coreference(spark):
     assert {r.text for r in rows} == {new, None, ""}
 
 
+def test_names_without_title_and_later_mentions():
+    # All persons are made up.
+    one = surrogates.Surrogates("key")
+    text = "We met Maria Lopez. Dr. Juan Carlos García and Mr John Smith came. Smith's car, GARCÍA and Maria left. The End."
+    new, found = one.replace(text)
+    values = [value for _, value, _ in found]
+    assert values == ["Maria Lopez", "Juan Carlos García", "John Smith", "Smith", "GARCÍA", "Maria"]
+    to = [surrogate for _, _, surrogate in found]
+    assert to[2].endswith(f" {to[3]}") and to[1].upper().endswith(f" {to[4]}") and to[0].startswith(f"{to[5]} ")
+    assert not any(part in new for value in values for part in value.split()[1:]) and new.endswith(" left. The End.")
+
+
 def test_permutation_is_one_to_one():
     one = surrogates.Surrogates("key")
     assert len({one.permute(v, [10, 10, 10], "x") for v in range(1000)}) == 1000
