@@ -38,14 +38,33 @@ ADDRESSED = (
     "господин госпожа"
 ).split()
 
-_SECRET = r"(?P<secret>(?<=\")(?:(?<=[Tt][Oo][Kk][Ee][Nn] = \")|(?<=[Kk][Ee][Yy] = \")|(?<=[Ss][Ee][Cc][Rr][Ee][Tt] = \"))[\w-]{16,})"
+# A word that names a secret, then = or : in any spelling, and the secret with or without quotes.
+_SECRET = (
+    r"(?:[Tt][Oo][Kk][Ee][Nn]|[Kk][Ee][Yy]|[Ss][Ee][Cc][Rr][Ee][Tt])\\?[\"']?\s*[:=]+>?\s*\\?[\"']?"
+    r"(?P<secret>[\w.+/~=-]{16,}+(?!@[\w-]+\.))"
+)
+_HEX = "[0-9A-Fa-f]{1,4}"
+_IP6 = (
+    rf"(?<![\w:.])(?:(?:{_HEX}:){{7}}{_HEX}|(?:{_HEX}:){{6}}\d{{1,3}}(?:\.\d{{1,3}}){{3}}"
+    rf"|(?=[:]*[0-9A-Fa-f])(?:{_HEX}(?::{_HEX}){{0,6}})?::(?:(?:{_HEX}:){{0,5}}\d{{1,3}}(?:\.\d{{1,3}}){{3}}|{_HEX}(?::{_HEX}){{0,6}})?)"
+    r"(?![\w:]|\.\d)"
+)
+# National numbers begin with a 0: pairs with one separator, an area code and one or two groups, or digits only.
+_NATIONAL = (
+    r"(?<![\w.+/-])0[1-9](?:(?P<gap>[ .-]?)\d\d(?:(?P=gap)\d\d){3}|\d{1,3}(?:[ /-]\d{5,8}|[ .-]\d{3,4}[ .-]\d{3,4}"
+    r"|(?: \d\d){3,4})|\d{8,9})(?![\w-])"
+)
 _NUMBERS = (
-    r"(?=[\d+(])(?:"
+    rf"(?=[\dA-Fa-f:])(?P<ip6>{_IP6})"
+    r"|(?=[\d+(])(?:"
     r"(?P<ip>(?<![\d.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\d))"
+    # Before phones, since a card may begin like a national number.
+    r"|(?P<card>(?<![\w.-])\d{4}(?:(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[ -]\d{6}[ -]\d{4,5})(?![\w-]))"
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
-    r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-]))"
-    r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
-    r"|(?P<card>(?<![\w.-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\w-])))"
+    r"|(?<![\w+])(?:\+|00)[1-9]\d{0,2}[ .-]?(?:\(0\) ?)?\d{1,4}(?:[ ./-]?\d{2,4}){2,5}(?!\d)"
+    r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\w.-])\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-])"
+    rf"|{_NATIONAL})"
+    r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])))"
 )
 _IBAN = r"(?P<iban>[A-Z]{2}(?<!\w..)\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w))"
 _EMAIL = r"(?P<email>(?<![\w.+%-])[\w.+%-]+@(?:[\w-]+\.)+[^\W\d_]{2,})"

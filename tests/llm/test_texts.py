@@ -186,6 +186,33 @@ def test_names_without_title_and_later_mentions():
     assert not any(part in new for value in values for part in value.split()[1:]) and new.endswith(" left. The End.")
 
 
+@pytest.mark.parametrize(
+    "before, value, after, kind",
+    [
+        # All secrets, numbers and addresses are made up.
+        ('token="', "abcdEFGH1234ijkl99", '"', "secret"),
+        ('{"token": "', "abcdEFGH1234ijkl99", '"}', "secret"),
+        ("secret: '", "abcdefghijklmnopqrst", "'", "secret"),
+        ("API_KEY=", "abcdefgh12345678xyz", " ", "secret"),
+        ("card ", "3782 822463 10005", ".", "card"),
+        ("card ", "0782 8224 6310 0055", ".", "card"),
+        ("from ", "2001:db8::ff00:42:8329", ",", "ip6"),
+        ("call ", "01 23 45 67 89", ".", "phone"),
+        ("call ", "020 7946 0958", ".", "phone"),
+        ("call ", "030 12345678", ".", "phone"),
+    ],
+)
+def test_spellings_of_secrets_and_numbers(before, value, after, kind):
+    new, found = surrogates.Surrogates("key").replace(before + value + after)
+    assert [f[:2] for f in found] == [(kind, value)]
+    assert new == before + found[0][2] + after and found[0][2] != value and len(found[0][2]) == len(value)
+
+
+def test_dates_and_times_are_no_numbers_to_replace():
+    text = "On 01.02.2024 12:30:45, 2024-01-15 and 01-02-2024 12 we read std::vector and 0.12345678."
+    assert surrogates.Surrogates("key").replace(text) == (text, [])
+
+
 def test_permutation_is_one_to_one():
     one = surrogates.Surrogates("key")
     assert len({one.permute(v, [10, 10, 10], "x") for v in range(1000)}) == 1000
