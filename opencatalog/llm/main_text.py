@@ -24,7 +24,7 @@ CONTENT_SHARE = 0.2
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|title|noscript|template|textarea|svg|iframe|select|head)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    r"|<(?P<raw>script|style|title|textarea|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
     r".*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
@@ -40,7 +40,9 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # A new tag of these kinds ends an open one of its kind.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
-NOT_CONTENT = frozenset("nav footer aside form menu dialog button audio video canvas object".split())
+NOT_CONTENT = frozenset(
+    "nav footer aside form menu dialog button audio video canvas object svg select noscript template".split()
+)
 ARTICLE = frozenset(("article", "main"))
 # Words in an element's class, id or role that say it isn't the article.
 OTHER_NAMES = frozenset(
@@ -91,7 +93,8 @@ class Page:
                 parts.append(html[start : m.start()])
             start = m.end()
             tag, attributes = (m["tag"] or "").lower(), m["attributes"]
-            if not tag:
+            # A head may lack its end; all it shows is left out by itself.
+            if not tag or tag == "head":
                 continue
             if tag == "br":
                 parts.append(" ")

@@ -28,6 +28,8 @@ from opencatalog.llm.url_filter import Rule
             "<p>A long paragraph, with text. And more.</p><blockquote>q</blockquote></div><form>Name</form>",
             "Title A long paragraph, with text. And more. q",
         ),
+        ("<head><title>x</title><body><p>Hello, world.", "Hello, world."),
+        ("<p>a b</p><svg/><p>c d</p>", "a b c d"),
     ],
 )
 def test_main_text(html, text):
