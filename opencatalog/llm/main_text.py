@@ -6,7 +6,8 @@ smoothed with the other paths of the same parent, so that a short heading
 counts with the paragraphs beside it, and fused into one score.  Paths that
 reach a share of the page's best score are content, with everything else in
 the element that holds them.  Elements that name themselves as something else
-(menus, footers, adverts, comments and the like) are left out beforehand.
+(menus, footers, adverts, comments and the like) are left out beforehand, unless they
+hold most of the page's text and no path outside them scores like theirs.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 # A new tag of these kinds ends an open one of its kind.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 NOT_CONTENT = frozenset(
-    "nav footer aside form menu dialog button audio video canvas object svg select noscript template".split()
+    "nav footer aside menu dialog button audio video canvas object svg select noscript template".split()
 )
 ARTICLE = frozenset(("article", "main"))
 # Words in an element's class, id or role that say it isn't the article.
@@ -51,6 +52,11 @@ OTHER_NAMES = frozenset(
     "popup promo promotion related replies respond share sharing sidebar social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+# Words that may stand beside those in a class or id that names an element: cookie-notice, but not has-sidebar.
+PARTS = frozenset(
+    "area bar block box button buttons container form inner items left link links list notice outer panel post posts right "
+    "section slot top bottom unit wrap wrapper".split()
+)
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、]")
 
 
@@ -63,18 +69,21 @@ class Page:
 
     def __init__(self, html: str):
         self.parent, self.in_article = [0], [False]
+        # Whether an element names itself as something other than the article.
+        self.is_named = [False]
         self.numbers: dict[tuple[int, str], int] = {}
         self.blocks: list[tuple[int, str]] = []
         self._read(html)
 
-    def _path(self, parent: int, tag: str, attributes: str) -> int:
-        name = tag
+    def _path(self, parent: int, tag: str, attributes: str, named: bool) -> int:
+        name = f"{tag}!" if named else tag
         if attributes and tag not in ARTICLE:
             name += "".join(sorted(_names(attributes)))
         number = self.numbers.setdefault((parent, name), len(self.parent))
         if number == len(self.parent):
             self.parent.append(parent)
             self.in_article.append(self.in_article[parent] or tag in ARTICLE)
+            self.is_named.append(named)
         return number
 
     def _read(self, html: str) -> None:
@@ -99,9 +108,10 @@ class Page:
             if tag == "br":
                 parts.append(" ")
                 continue
-            other = not (m["end"] or hidden) and _is_other(tag, attributes, self.in_article[paths[-1]])
-            # Inline tags matter only where they hide their text.
-            if tag in INLINE and not (other and tag not in EMPTY or m["end"] and hidden and count[tag]):
+            other = not (m["end"] or hidden) and _is_other(tag, self.in_article[paths[-1]])
+            named = not (m["end"] or hidden) and _is_named(tag, attributes)
+            # Inline tags matter only where they name themselves, or stand in or end one of their kind that does.
+            if tag in INLINE and not (named and tag not in EMPTY or count[tag]):
                 continue
             finish()
             if m["end"]:
@@ -115,7 +125,7 @@ class Page:
                     count[tags.pop()] -= 1
                     paths.pop()
                     hidden = hidden if len(tags) > hidden else 0
-                paths.append(self._path(paths[-1], tag, attributes))
+                paths.append(self._path(paths[-1], tag, attributes, named))
                 tags.append(tag)
                 count[tag] += 1
                 if other:
@@ -126,11 +136,11 @@ class Page:
             parts.append(html[start:])
         finish()
 
-    def content_paths(self) -> set[int]:
-        """The paths whose smoothed and fused ratios reach the threshold."""
+    def _scores(self, blocks: list[tuple[int, str]]) -> dict[int, float]:
+        """The smoothed and fused ratios of the paths of ``blocks``."""
         paths: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
         siblings: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
-        for path, text in self.blocks:
+        for path, text in blocks:
             marks = len(PUNCTUATION.findall(text))
             for sums in (paths[path], siblings[self.parent[path]]):
                 sums[0] += 1
@@ -142,11 +152,45 @@ class Page:
             smooth_length = (length / n + near_length / near_n) / 2
             smooth_marks = (marks / n + near_marks / near_n) / 2
             score[path] = smooth_length * (1 + smooth_marks)
+        return score
+
+    def content_paths(self) -> set[int]:
+        """The paths whose scores reach the threshold."""
+        score = self._scores(self.blocks)
         least = CONTENT_SHARE * max(score.values(), default=0)
         return {p for p, s in score.items() if s >= least}
 
+    def _leave_out_named(self) -> None:
+        """Drop the blocks in elements that name themselves as something else, but for those that hold the article."""
+        if not any(self.is_named):
+            return
+        # By path, the outermost element around it that is named and not found to hold the article; 0 without one.
+        around = self._outermost_named()
+        lengths = Counter()
+        for path, text in self.blocks:
+            lengths[around[path]] += len(text)
+        # At most one element holds most of the text, and then perhaps one inside it.
+        while lengths and (most := max(lengths, key=lengths.get)) and 2 * lengths[most] > sum(lengths.values()):
+            inside = self._scores([b for b in self.blocks if around[b[0]] == most])
+            outside = self._scores([b for b in self.blocks if not around[b[0]]])
+            if max(outside.values(), default=0) >= CONTENT_SHARE * max(inside.values()):
+                break
+            self.is_named[most] = False
+            around = self._outermost_named()
+            lengths.clear()
+            for path, text in self.blocks:
+                lengths[around[path]] += len(text)
+        self.blocks = [b for b in self.blocks if not around[b[0]]]
+
+    def _outermost_named(self) -> list[int]:
+        around = [0] * len(self.parent)
+        for path in range(1, len(around)):
+            around[path] = around[self.parent[path]] or (path if self.is_named[path] else 0)
+        return around
+
     def main_text(self) -> str:
         """The blocks on content paths and in the deepest element around those, joined by blanks."""
+        self._leave_out_named()
         if any(self.in_article[p] for p, _ in self.blocks):
             self.blocks = [(p, t) for p, t in self.blocks if self.in_article[p]]
         chosen = self.content_paths()
@@ -171,11 +215,23 @@ class Page:
         return {n for (_, name), n in self.numbers.items() if name.startswith(("html", "body"))}
 
 
-def _is_other(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element is, or names itself as, something other than the article."""
-    if tag in NOT_CONTENT or tag == "header" and not in_article:
+def _is_other(tag: str, in_article: bool) -> bool:
+    """Whether an element is something other than the article by its tag."""
+    return tag in NOT_CONTENT or tag == "header" and not in_article
+
+
+def _is_named(tag: str, attributes: str) -> bool:
+    """Whether a whole class, id or role names an element as something other than the article; forms may be either."""
+    if tag == "form":
         return True
-    return bool(attributes) and tag not in ("html", "body") and bool(_names(attributes) & OTHER_NAMES)
+    if not attributes or tag in ("html", "body") or not _names(attributes) & OTHER_NAMES:
+        return False
+    for value in NAMES.findall(attributes):
+        for token in value.lower().strip("\"'").split():
+            words = {w for w in re.split("[^a-z]+", token) if w}
+            if words & OTHER_NAMES and words <= OTHER_NAMES | PARTS:
+                return True
+    return False
 
 
 def _names(attributes: str) -> set[str]:

@@ -8,6 +8,8 @@ import pytest
 from opencatalog.llm import main_text, url_filter, vector_join, vector_search
 from opencatalog.llm.url_filter import Rule
 
+STORY = "A long paragraph of the story, with text. And more of it, as stories have."
+
 
 @pytest.mark.parametrize(
     "html, text",
@@ -30,6 +32,11 @@ from opencatalog.llm.url_filter import Rule
         ),
         ("<head><title>x</title><body><p>Hello, world.", "Hello, world."),
         ("<p>a b</p><svg/><p>c d</p>", "a b c d"),
+        (f"<div class='content has-sidebar'><p>{STORY}</p></div>", STORY),
+        (f"<article class='post category-social'><p>{STORY}</p></article>", STORY),
+        (f"<div class='widget'><p>{STORY}</p><div class='sidebar'>Side, bar.</div></div>", STORY),
+        (f"<article><p>{STORY}</p></article><div id='comments'>" + f"<p>{STORY}</p>" * 5 + "</div>", STORY),
+        ("<div class='ad'>Buy one, two, three. And more, now.</div><article><h1>Brief.</h1></article>", "Brief."),
     ],
 )
 def test_main_text(html, text):
