@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 
 # Share of the best path's score from which a path is content.
 CONTENT_SHARE = 0.2
+# What the score of a path gains, times itself, in an article or main element that holds all text.
+ARTICLE_BONUS = 4
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -68,7 +70,8 @@ class Page:
     """
 
     def __init__(self, html: str):
-        self.parent, self.in_article = [0], [False]
+        # By path, the outermost article or main element around it; 0 without one.
+        self.parent, self.in_article = [0], [0]
         # Whether an element names itself as something other than the article.
         self.is_named = [False]
         self.numbers: dict[tuple[int, str], int] = {}
@@ -82,7 +85,7 @@ class Page:
         number = self.numbers.setdefault((parent, name), len(self.parent))
         if number == len(self.parent):
             self.parent.append(parent)
-            self.in_article.append(self.in_article[parent] or tag in ARTICLE)
+            self.in_article.append(self.in_article[parent] or (number if tag in ARTICLE else 0))
             self.is_named.append(named)
         return number
 
@@ -108,7 +111,7 @@ class Page:
             if tag == "br":
                 parts.append(" ")
                 continue
-            other = not (m["end"] or hidden) and _is_other(tag, self.in_article[paths[-1]])
+            other = not (m["end"] or hidden) and _is_other(tag, self.in_article[paths[-1]] > 0)
             named = not (m["end"] or hidden) and _is_named(tag, attributes)
             # Inline tags matter only where they name themselves, or stand in or end one of their kind that does.
             if tag in INLINE and not (named and tag not in EMPTY or count[tag]):
@@ -137,10 +140,12 @@ class Page:
         finish()
 
     def _scores(self, blocks: list[tuple[int, str]]) -> dict[int, float]:
-        """The smoothed and fused ratios of the paths of ``blocks``."""
+        """The smoothed and fused ratios of the paths of ``blocks``, raised in articles by their share of the text."""
+        held = Counter()
         paths: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
         siblings: dict[int, list[int]] = defaultdict(lambda: [0, 0, 0])
         for path, text in blocks:
+            held[self.in_article[path]] += len(text)
             marks = len(PUNCTUATION.findall(text))
             for sums in (paths[path], siblings[self.parent[path]]):
                 sums[0] += 1
@@ -151,7 +156,9 @@ class Page:
             near_n, near_length, near_marks = siblings[self.parent[path]]
             smooth_length = (length / n + near_length / near_n) / 2
             smooth_marks = (marks / n + near_marks / near_n) / 2
-            score[path] = smooth_length * (1 + smooth_marks)
+            article = self.in_article[path]
+            bonus = ARTICLE_BONUS * held[article] / held.total() if article else 0
+            score[path] = smooth_length * (1 + smooth_marks) * (1 + bonus)
         return score
 
     def content_paths(self) -> set[int]:
@@ -191,8 +198,6 @@ class Page:
     def main_text(self) -> str:
         """The blocks on content paths and in the deepest element around those, joined by blanks."""
         self._leave_out_named()
-        if any(self.in_article[p] for p, _ in self.blocks):
-            self.blocks = [(p, t) for p, t in self.blocks if self.in_article[p]]
         chosen = self.content_paths()
         # The deepest element around all content paths; children have higher numbers than their parents.
         held = [0] * len(self.parent)

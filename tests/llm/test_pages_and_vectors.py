@@ -37,6 +37,11 @@ STORY = "A long paragraph of the story, with text. And more of it, as stories ha
         (f"<div class='widget'><p>{STORY}</p><div class='sidebar'>Side, bar.</div></div>", STORY),
         (f"<article><p>{STORY}</p></article><div id='comments'>" + f"<p>{STORY}</p>" * 5 + "</div>", STORY),
         ("<div class='ad'>Buy one, two, three. And more, now.</div><article><h1>Brief.</h1></article>", "Brief."),
+        (
+            f"<div><h1>Title</h1><p>{STORY}</p><p>{STORY}</p></div>"
+            + "<article class='card'><h3>Other</h3><p>A teaser.</p></article>" * 3,
+            f"Title {STORY} {STORY}",
+        ),
     ],
 )
 def test_main_text(html, text):
