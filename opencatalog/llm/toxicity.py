@@ -2,7 +2,8 @@
 
 Abusive words are often disguised: digits and signs for letters, blanks between
 letters, letters repeated.  A disguised word is a lattice of the letters that each
-sign may stand for; a Viterbi search finds the reading that is likeliest under a
+sign may stand for, and each gap between spaced letters is either nothing or a
+word break; a Viterbi search finds the reading that is likeliest under a
 character language model counted over all documents.  The restored words are
 then scored by a linear model of words and word beginnings, which is fitted on a
 bounded sample of labelled documents.
@@ -30,6 +31,8 @@ FEATURES = 600
 BEGINNINGS = (4, 5, 6)
 # Buckets of the language model's letter counts, which bound its size for any alphabet.
 BUCKETS = 1 << 18
+# Stands for any third letter; no code point is as high.
+ANY = 1 << 21
 REMEMBERED_WORDS = 500_000
 
 # Letters that a sign may stand for.
@@ -38,8 +41,12 @@ DISGUISES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c", "*": "aeiou", "#": "h",
 }
 EDGES = ".,;:!?\"'()[]{}<>*#$%&|-_=+~`/\\"
-SPACED = re.compile(r"(?<!\S)(?:[^\W_]|[@$!|+])(?:([ .\-_*])(?:[^\W_]|[@$!|+])(?:\1(?:[^\W_]|[@$!|+]))+)(?!\S)")
-REPEATED = re.compile(r"([^\W\d_])\1\1")
+# Single letters or signs for them, each apart from the next.
+SPACED = re.compile(r"(?<![^\W_])(?:[^\W_]|[@$!|+])(?:[ .\-_*]+(?:[^\W_]|[@$!|+])(?![^\W_])){2,}")
+GAP = re.compile(r"[ .\-_*]+")
+# A word may be written in so many chunks, longer than single letters.
+CHUNKS = (2, 3, 4)
+REPEATED = re.compile(r"([^\W\d_])\1")
 MIXED = re.compile(r"[^\W\d_]")
 # Log-probability that a writer puts a sign for a letter, or repeats one.
 DISGUISE_COST = -1.0
@@ -55,7 +62,10 @@ def _bucket(first: np.ndarray | int, second: np.ndarray | int, third: np.ndarray
 
 
 def letter_counts(docs: DataFrame) -> np.ndarray:
-    """How often each bucket of three successive letters occurs in all texts; 0 stands for a word's edge."""
+    """How often each bucket of three successive letters, or of two and ``ANY``, occurs in all texts.
+
+    0 stands for a word's edge.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, total = _letter_table(), np.zeros(BUCKETS, np.int64)
@@ -64,7 +74,9 @@ def letter_counts(docs: DataFrame) -> np.ndarray:
                 points = np.frombuffer((text.as_py() or "").lower().encode("utf-32-le"), "<u4")
                 c = np.concatenate([[0, 0], letters[np.minimum(points, (1 << 16) - 1)], [0]])
                 inner = (c[1:-1] > 0) | (c[2:] > 0)
-                total += np.bincount(_bucket(c[:-2], c[1:-1], c[2:])[inner], minlength=BUCKETS)
+                first, second, third = c[:-2][inner], c[1:-1][inner], c[2:][inner]
+                both = np.concatenate([_bucket(first, second, third), _bucket(first, second, ANY)])
+                total += np.bincount(both, minlength=BUCKETS)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], names=["bucket", "n"])
 
@@ -78,36 +90,44 @@ class Channel:
     """Restores disguised words by the letter counts of the corpus."""
 
     def __init__(self, counts: np.ndarray):
-        self.logs = np.log(counts + 0.5)
-
-    def _step(self, before: str, letter: str) -> float:
-        a, b, c = (ord(x) if x else 0 for x in (before[-2:-1], before[-1:], letter))
-        return float(self.logs[_bucket(a, b, c)])
+        self.counts = counts
+        self.steps: dict[str, float] = {}
+
+    def _step(self, state: str, letter: str) -> float:
+        """Log-probability of a letter, or a blank for a word's edge, after two others."""
+        value = self.steps.get(state + letter)
+        if value is None:
+            a, b, c = (ord(x) if x.isalpha() else 0 for x in state + letter)
+            # Letters never seen together get a small share.
+            value = math.log((self.counts[_bucket(a, b, c)] + 0.05) / (self.counts[_bucket(a, b, ANY)] + 2))
+            self.steps[state + letter] = value
+        return value
 
     def restore(self, word: str) -> str:
-        """The likeliest reading of a word in lower case; words without a disguise stay as they are."""
-        best: dict[str, tuple[float, str]] = {"": (0.0, "")}
-        for i, sign in enumerate(word):
+        """The likeliest reading of a word in lower case; blanks in it are read as nothing or as word breaks."""
+        # By the last two letters: the value, and the letters read so far as (those before, letter).
+        best: dict[str, tuple[float, tuple | None]] = {"  ": (0.0, None)}
+        before = ""
+        for sign in word:
             options = [(x, DISGUISE_COST) for x in DISGUISES.get(sign, "")] or [(sign, 0.0)]
-            again = i > 0 and sign == word[i - 1] and sign.isalpha()
-            reached: dict[str, tuple[float, str]] = {}
-            for cost, read in best.values():
-                ways = [(read + x, cost + c + self._step(read, x) - self.level) for x, c in options]
+            again = sign == before and sign.isalpha()
+            reached: dict[str, tuple[float, tuple | None]] = {}
+            for state, (value, read) in best.items():
+                ways = [(state[1] + x, value + c + self._step(state, x), (read, x)) for x, c in options]
                 if again:
-                    ways.append((read, cost + DISGUISE_COST))
-                for text, value in ways:
-                    state = text[-2:]
-                    if state not in reached or reached[state][0] < value:
-                        reached[state] = (value, text)
-            best = reached
-        return max((cost + self._step(read, "") - self.level, read) for cost, read in best.values())[1]
-
-    @property
-    def level(self) -> float:
-        """What a letter must gain: the mean log count, so that neither long nor short readings are preferred."""
-        if not hasattr(self, "_level"):
-            self._level = float(self.logs[self.logs > 0].mean()) if (self.logs > 0).any() else 0.0
-        return self._level
+                    ways.append((state, value + DISGUISE_COST, read))
+                elif sign == " ":
+                    ways.append((state, value, read))
+                for to, new, letters in ways:
+                    if to not in reached or reached[to][0] < new:
+                        reached[to] = (new, letters)
+            best, before = reached, sign
+        read = max(((v + self._step(s, " "), s, r) for s, (v, r) in best.items()), key=lambda x: x[:2])[2]
+        letters = []
+        while read:
+            read, letter = read
+            letters.append(letter)
+        return "".join(reversed(letters))
 
 
 class Reader:
@@ -116,28 +136,55 @@ class Reader:
     def __init__(self, counts: np.ndarray, wanted: frozenset[int] | None = None):
         self.channel, self.wanted = Channel(counts), wanted
         self.known: dict[str, tuple[int, ...]] = {}
+        self.beginnings: dict[str, bool] = {}
 
     def _features(self, word: str) -> tuple[int, ...]:
         core = word.strip(EDGES)
         readings = {core}
         bare = word.rstrip(EDGES)
-        if MIXED.search(word) and (any(x in DISGUISES for x in bare) or REPEATED.search(core)) and len(bare) <= 40:
+        if MIXED.search(word) and (any(x in DISGUISES for x in bare) or REPEATED.search(core)):
             readings.add(self.channel.restore(bare))
         names = {r for r in readings if len(r) > 2}
         names |= {f"{r[:n]}^" for r in names for n in BEGINNINGS if len(r) >= n}
         found = {zlib.crc32(x.encode()) for x in names}
         return tuple(found if self.wanted is None else found & self.wanted)
 
+    def _joined(self, parts: list[str]) -> set[str]:
+        """Words written in chunks, if they tell anything and are likelier than the chunks as words."""
+        found: set[str] = set()
+        if not self.wanted:
+            return found
+        parts = [x.strip(EDGES) for x in parts]
+        short = [i for i, x in enumerate(parts) if 0 < len(x) < BEGINNINGS[0]]
+        for n in CHUNKS:
+            joined = list(map("".join, zip(*(parts[i:] for i in range(n)))))
+            # From four letters on, the first chunk has the word's beginning itself.
+            places = {i for i in short if i < len(joined) and self._begins(joined[i][: BEGINNINGS[0]])}
+            if not self.wanted.isdisjoint(map(zlib.crc32, map(str.encode, joined))):
+                places.update(i for i, x in enumerate(joined) if zlib.crc32(x.encode()) in self.wanted)
+            for i in places:
+                if " " not in self.channel.restore(" ".join(parts[i : i + n])):
+                    found.add(joined[i])
+        return found
+
+    def _begins(self, letters: str) -> bool:
+        """Whether words that begin so tell anything."""
+        tells = self.beginnings.get(letters)
+        if tells is None:
+            tells = self.beginnings[letters] = zlib.crc32(f"{letters}^".encode()) in self.wanted
+        return tells
+
     def features(self, text: str | None) -> set[int]:
         """Features of a whole text; with ``wanted``, only those."""
         text = (text or "").lower()
-        words = set(text.split())
+        parts = text.split()
+        words = set(parts)
         for m in SPACED.finditer(text):
-            joined = m[0].replace(m[1], "")
-            # A word of one letter may stand before or after the spaced one.
-            words.update((joined, joined[1:], joined[:-1]))
+            words.update(self.channel.restore(GAP.sub(" ", m[0])).split())
+        words.update(self._joined(parts))
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
+            self.beginnings.clear()
         known, found = self.known, set()
         for word in words:
             ids = known.get(word)

@@ -140,6 +140,19 @@ def test_disguised_words_are_restored(spark):
     assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
 
 
+def test_gaps_are_read_as_nothing_or_word_breaks(spark):
+    # Made-up sentences; "dunce" and "booby" stand for abusive words.
+    kinds = ("you are a dunce on day", "he is so booby on day", "we had a fine walk on day")
+    docs = spark.createDataFrame([(f"{kinds[i % 3]} {i}",) for i in range(300)], "text string")
+    words = {zlib.crc32(w.encode()): w for w in ("dunce", "booby")}
+    reader = toxicity.Reader(toxicity.letter_counts(docs), frozenset(words))
+    hidden = {
+        "y o u a r e a d u n c e": "dunce", "s o b o o b y": "booby", "what a d u n c e.": "dunce", "a dun ce!": "dunce",
+        "dduunnccee": "dunce", "d" + "u" * 50 + "nc3": "dunce", "w e h a d a f i n e w a l k": None, "a fi ne walk": None,
+    }
+    assert {t: next((words[f] for f in reader.features(t)), None) for t in hidden} == hidden
+
+
 def test_quality_agrees_with_labels(spark, sf):
     labels = spark.read.parquet(f"{sf}/labels.parquet")
     rows = quality.score_quality(_documents(spark, sf)).join(labels, "doc_id").collect()
