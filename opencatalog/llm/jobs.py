@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from opencatalog.llm import (
     bpe,
+    exact_dedup,
     main_text,
     packing,
     quality,
     simhash,
+    source_audit,
     surrogates,
     toxicity,
     url_filter,
     vector_join,
     vector_search,
+    whitening,
 )
 from opencatalog.llm.url_filter import Rule
 from opencatalog.sources.tables import read_table
@@ -95,3 +98,18 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def vector_components(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings whitened along the four greatest principal components."""
+    return whitening.whitened_vectors(read_table(spark, root, "embeddings"))
+
+
+def source_divergences(spark: SparkSession, root: str) -> DataFrame:
+    """How the words of each source of documents differ from its language's and from other sources'."""
+    return source_audit.audit_sources(read_table(spark, root, "documents"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are equal but for white space, and which of them stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, root, "documents"))
