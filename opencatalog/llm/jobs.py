@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +38,13 @@ UNWANTED_HOSTS = r"(^|[.-])(pills|pharmacy|bets|betting|casino|poker|loans)([.-]
 
 
 def surrogate_key() -> str:
-    """The secret that surrogates depend on, from the environment variable SURROGATE_KEY."""
-    return os.environ.get("SURROGATE_KEY", "opencatalog")
+    """The secret that surrogates depend on, from the environment variable SURROGATE_KEY.
+
+    Whoever knows the key can tell the values behind surrogates, so there is no
+    fixed default: without the variable, a key is drawn and forgotten after
+    the run, and surrogates agree within that run only.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex()
 
 
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:

@@ -4,8 +4,8 @@ Every block of text has a path: the tags from the root down to it.  Per path,
 the text length and the punctuation of its blocks are averaged; both are
 smoothed with the other paths of the same parent, so that a short heading
 counts with the paragraphs beside it, and fused into one score.  Paths that
-reach a share of the page's best score are content, with everything else in
-the element that holds them.  Elements that name themselves as something else
+reach a share of the page's best score are content, and so are the headings,
+lists and other short text elements that stand beside them.  Elements that name themselves as something else
 (menus, footers, adverts, comments and the like) are left out beforehand, unless they
 hold most of the page's text and no path outside them scores like theirs.
 """
@@ -47,6 +47,10 @@ NOT_CONTENT = frozenset(
     "nav footer aside menu dialog button audio video canvas object svg select noscript template".split()
 )
 ARTICLE = frozenset(("article", "main"))
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTS = frozenset("ul ol dl menu li dt dd".split())
+# Elements that hold text of their own, not other parts of a page.
+TEXT = HEADINGS | LISTS | frozenset("p blockquote pre address figure figcaption table caption thead tbody tfoot tr td th details summary header".split())
 # Words in an element's class, id or role that say it isn't the article.
 OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie "
@@ -56,8 +60,8 @@ OTHER_NAMES = frozenset(
 )
 # Words that may stand beside those in a class or id that names an element: cookie-notice, but not has-sidebar.
 PARTS = frozenset(
-    "area bar block box button buttons container form inner items left link links list notice outer panel post posts right "
-    "section slot top bottom unit wrap wrapper".split()
+    "area bar block box button buttons container form global inner items left link links list main notice outer page panel "
+    "post posts primary right secondary section site slot top bottom unit user users wrap wrapper".split()
 )
 PUNCTUATION = re.compile(r"[.,;:!?。，；：！？、]")
 
@@ -73,7 +77,7 @@ class Page:
         # By path, the outermost article or main element around it; 0 without one.
         self.parent, self.in_article = [0], [0]
         # Whether an element names itself as something other than the article.
-        self.is_named = [False]
+        self.is_named, self.tag = [False], [""]
         self.numbers: dict[tuple[int, str], int] = {}
         self.blocks: list[tuple[int, str]] = []
         self._read(html)
@@ -87,6 +91,7 @@ class Page:
             self.parent.append(parent)
             self.in_article.append(self.in_article[parent] or (number if tag in ARTICLE else 0))
             self.is_named.append(named)
+            self.tag.append(tag)
         return number
 
     def _read(self, html: str) -> None:
@@ -112,7 +117,7 @@ class Page:
                 parts.append(" ")
                 continue
             other = not (m["end"] or hidden) and _is_other(tag, self.in_article[paths[-1]] > 0)
-            named = not (m["end"] or hidden) and _is_named(tag, attributes)
+            named = not (m["end"] or hidden) and _is_named(tag, attributes, self.in_article[paths[-1]] > 0)
             # Inline tags matter only where they name themselves, or stand in or end one of their kind that does.
             if tag in INLINE and not (named and tag not in EMPTY or count[tag]):
                 continue
@@ -196,28 +201,51 @@ class Page:
         return around
 
     def main_text(self) -> str:
-        """The blocks on content paths and in the deepest element around those, joined by blanks."""
+        """The blocks on content paths and the text elements beside them, joined by blanks."""
         self._leave_out_named()
         chosen = self.content_paths()
-        # The deepest element around all content paths; children have higher numbers than their parents.
-        held = [0] * len(self.parent)
+        beside = self._beside(chosen)
+        first = next((i for i, (p, _) in enumerate(self.blocks) if p in chosen), 0)
+        # A list before the text is a menu, unless the article holds it.
+        return " ".join(
+            t for i, (p, t) in enumerate(self.blocks)
+            if p in chosen or beside[p] and (i > first or self.in_article[p] or not self._in_list(p))
+        )
+
+    def _beside(self, chosen: set[int]) -> list[bool]:
+        """By path, whether it is part of the article without being content by itself.
+
+        Within the deepest element around all content, these are text elements
+        and headings at any depth; besides, all that an article element around it
+        holds, and the page's title, wherever it stands outside other articles.
+        """
+        # Children have higher numbers than their parents.
+        held, around = [0] * len(self.parent), 0
         for path in chosen:
             held[self.parent[path]] += 1
-        around = 0
         for path in range(len(held) - 1, 0, -1):
             if held[path] == len(chosen):
                 around = path
                 break
             held[self.parent[path]] += held[path]
-        # The page, html and body hold everything, not only the article.
-        inside = [False] * len(self.parent)
-        if around and around not in self._outermost():
-            for path in range(around, len(self.parent)):
-                inside[path] = path == around or inside[self.parent[path]]
-        return " ".join(t for p, t in self.blocks if inside[p] or p in chosen)
-
-    def _outermost(self) -> set[int]:
-        return {n for (_, name), n in self.numbers.items() if name.startswith(("html", "body"))}
+        around = self.in_article[around] or around
+        is_page = self.tag[around] in ("", "html", "body")
+        # Within `around`, and through text elements only.
+        inside, through = [False] * len(self.parent), [False] * len(self.parent)
+        for path in range(around, len(self.parent)):
+            above = self.parent[path]
+            inside[path] = path == around or inside[above]
+            through[path] = path == around or through[above] and self.tag[path] in TEXT | {"html", "body"}
+        in_one = self.in_article[around] > 0
+        return [
+            i and (in_one or t or not is_page and self.tag[p] in HEADINGS) or self.tag[p] == "h1" and not self.in_article[p]
+            for p, (i, t) in enumerate(zip(inside, through))
+        ]
+
+    def _in_list(self, path: int) -> bool:
+        while path and self.tag[path] not in LISTS:
+            path = self.parent[path]
+        return path > 0
 
 
 def _is_other(tag: str, in_article: bool) -> bool:
@@ -225,16 +253,20 @@ def _is_other(tag: str, in_article: bool) -> bool:
     return tag in NOT_CONTENT or tag == "header" and not in_article
 
 
-def _is_named(tag: str, attributes: str) -> bool:
-    """Whether a whole class, id or role names an element as something other than the article; forms may be either."""
+def _is_named(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether a whole class, id or role names an element as something other than the article; forms may be either.
+
+    A header names a part of the page only outside of articles.
+    """
     if tag == "form":
         return True
-    if not attributes or tag in ("html", "body") or not _names(attributes) & OTHER_NAMES:
+    others = OTHER_NAMES if in_article else OTHER_NAMES | {"header"}
+    if not attributes or tag in ("html", "body") or not _names(attributes) & others:
         return False
     for value in NAMES.findall(attributes):
         for token in value.lower().strip("\"'").split():
             words = {w for w in re.split("[^a-z]+", token) if w}
-            if words & OTHER_NAMES and words <= OTHER_NAMES | PARTS:
+            if words & others and words <= others | PARTS:
                 return True
     return False
 

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+# Variants of the key that are tried for surrogates without collisions.
+KEYS_TRIED = 4
 # Alphabets that letters are replaced within, so that a surrogate keeps its script and can be pronounced.
 ALPHABETS = (
     "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèùâêîôûäöü", "çñß", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
@@ -83,6 +85,23 @@ _NEXT = rf"(?: {_SMALL}(?!(?:{'|'.join(NO_NAMES + ADDRESSED)})\b(?!\. {_CAPITAL}
 # Both begin with plain letters, which lets the search skip from one to the next; what stands before is checked after.
 ADDRESSED_NAME = re.compile(rf"(?:{'|'.join(ADDRESSED)})\.? (?:(?:{'|'.join(ADDRESSED)})\.? )*({_SMALL}{_WORD}{_NEXT}*)")
 LISTED_NAME = re.compile(rf"((?:{'|'.join(' '.join(GIVEN_NAMES).split())})(?:-{_WORD})?{_NEXT}+)")
+# Verbs that persons do, after or before a name, and words that a name follows in letters.
+DEEDS = (
+    "said says asked told wrote writes met meets called calls replied answered added explained thanked joined visited emailed "
+    "phoned lives works agreed signed married"
+).split()
+BEFORE_NAMES = (*DEEDS, *"Dear Hello Hi Regards, Sincerely, Yours, Signed, named".split())
+# What a capitalised pair with a given name ends in when it names a place or thing: Paul Street, Grace Period.
+THINGS = (
+    "Airport Avenue Award Bay Beach Boulevard Bridge Church City College County Court Creek Day Drive Foundation Garden Gardens "
+    "Hall Hill Hospital House Island Lake Lane Library Museum Park Period Place Prize River Road School Square Station Street "
+    "Theatre Tower University Valley Village Way"
+).split()
+_PAIR = rf"(?!(?:{'|'.join(NO_NAMES + ADDRESSED)})\b){_WORD}{_NEXT}+"
+# Names beside what persons do; more may follow after "and".
+DOING_NAME = re.compile(rf"\b({_PAIR})(?= (?:{'|'.join(DEEDS)})\b)")
+DONE_NAME = re.compile(rf"\b(?:{'|'.join(BEFORE_NAMES)})\s+({_PAIR}(?:(?:, | and ){_PAIR})*)")
+DEED = re.compile(rf"\b(?:{'|'.join(BEFORE_NAMES)})(?!\w)")
 # One of these is in every entity but names and e-mail addresses.
 TELLING = re.compile("[0-9:=]")
 
@@ -105,7 +124,11 @@ class Surrogates:
         return int.from_bytes(digest, "big") % below
 
     def permute(self, value: int, sizes: list[int], label: str) -> int:
-        """A keyed permutation of the numbers below the product of ``sizes`` (alternating Feistel network)."""
+        """A keyed permutation of the numbers below the product of ``sizes`` that leaves none in place.
+
+        An alternating Feistel network puts all values in a secret circle, in
+        which each is replaced by the next.
+        """
         half = (len(sizes) + 1) // 2
         low, high = 1, 1
         for s in sizes[:half]:
@@ -116,6 +139,10 @@ class Surrogates:
         for r in range(0, ROUNDS, 2):
             a = (a + self._number(f"{label}/{r}/{b}", low)) % low
             b = (b + self._number(f"{label}/{r + 1}/{a}", high)) % high
+        b, a = divmod((b * low + a + 1) % (low * high), low)
+        for r in range(ROUNDS - 2, -1, -2):
+            b = (b - self._number(f"{label}/{r + 1}/{a}", high)) % high
+            a = (a - self._number(f"{label}/{r}/{b}", low)) % low
         return b * low + a
 
     def same_format(self, kind: str, text: str, last: dict[str, tuple[str, int]] | None = None) -> str:
@@ -183,10 +210,14 @@ class Surrogates:
     def _names(self, text: str, found: list[tuple[str, str, str]]) -> str:
         """``text`` with surrogates for all names and for every mention of their parts."""
         parts: set[str] = set()
-        for pattern in (ADDRESSED_NAME, LISTED_NAME):
+        context = (DOING_NAME, DONE_NAME) if DEED.search(text) else ()
+        for pattern in (ADDRESSED_NAME, LISTED_NAME, *context):
             for m in pattern.finditer(text):
-                if not (m.start() and text[m.start() - 1].isalnum()):
-                    parts.update(re.split("[ -]", m[1]))
+                if m.start() and text[m.start() - 1].isalnum():
+                    continue
+                for name in re.split(", | and ", m[1]):
+                    if pattern is ADDRESSED_NAME or name.split()[-1] not in THINGS:
+                        parts.update(re.split("[ -]", name))
         parts = {p for p in parts if p and p not in PARTICLES}
         if not parts:
             return text
@@ -203,12 +234,14 @@ class Surrogates:
         return re.sub(mention, named, text)
 
     def surrogate(self, kind: str, text: str) -> str:
-        """The replacement of one entity, never the entity itself where its format has other values."""
+        """The replacement of one entity, never the entity itself unless its format has no other value."""
         if kind == "name":
             return self.name(text)
-        if kind == "phone" and text[0] == "0":
-            # National numbers stay national.
-            return "0" + self.same_format(kind, text[1:])
+        if kind == "phone" and text[0].isdigit():
+            # National numbers stay national, and no other becomes one.
+            return self._within(kind, text, [("0" if text[0] == "0" else "123456789", max(int(text[0]) - 1, 0))] + [
+                self.place.get(c) for c in text[1:]
+            ])
         one = {"ip": self._ip, "ip6": self._ip, "email": self._email}.get(kind, lambda t: self.same_format(kind, t))
         return one(text)
 
@@ -263,21 +296,31 @@ def _as_rows(found: list[tuple[str, str, str]]) -> list[dict[str, str]]:
     return [dict(zip(("kind", "value", "surrogate"), f)) for f in found]
 
 
+def canonical(kind: Column, value: Column) -> Column:
+    """One text for all spellings of a value: the parts of an IP address without leading zeros."""
+    return F.when(kind == "ip", F.regexp_replace(value, r"\b0+(?=\d)", "")).otherwise(value)
+
+
 def collisions(docs: DataFrame, key: str) -> DataFrame:
-    """(kind, surrogate, values): surrogates that would stand for several different values in ``docs``."""
+    """(kind, surrogate, first, last): surrogates that would stand for several different values in ``docs``."""
     found = docs.select(F.explode(found_entities(F.col("text"), key)).alias("e")).select("e.*")
-    return found.groupBy("kind", "surrogate").agg(
-        F.min("value").alias("first"), F.max("value").alias("last")
-    ).filter(F.col("first") != F.col("last"))
+    value = canonical(F.col("kind"), F.col("value"))
+    return found.groupBy("kind", "surrogate").agg(F.min(value).alias("first"), F.max(value).alias("last")).filter(
+        F.col("first") != F.col("last")
+    )
 
 
 def distinct_key(docs: DataFrame, key: str) -> str:
-    """``key``, or the first variant of it under which no two values in ``docs`` share a surrogate."""
-    tried, variant = key, 0
-    while not collisions(docs, tried).isEmpty():
-        variant += 1
-        tried = f"{key}/{variant}"
-    return tried
+    """``key``, or the first variant of it under which no two values in ``docs`` share a surrogate.
+
+    Fails after ``KEYS_TRIED`` variants: values that share one under each of them always will.
+    """
+    for variant in range(KEYS_TRIED):
+        tried = f"{key}/{variant}" if variant else key
+        clash = collisions(docs, tried).first()
+        if clash is None:
+            return tried
+    raise ValueError(f"different values of kind {clash['kind']} get one surrogate under {KEYS_TRIED} keys")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

@@ -42,6 +42,20 @@ STORY = "A long paragraph of the story, with text. And more of it, as stories ha
             + "<article class='card'><h3>Other</h3><p>A teaser.</p></article>" * 3,
             f"Title {STORY} {STORY}",
         ),
+        # Headings and lists directly in the body.
+        (
+            f"<body><ul><li><a>Home</a><li><a>News</a></ul><h1>Title</h1><p>{STORY}</p><h2>Part</h2><ul><li>one<li>two</ul>"
+            f"<p>{STORY} {STORY}</p><table><tr><td>7</td></tr></table><div>All rights reserved</div></body>",
+            f"Title {STORY} Part one two {STORY} {STORY} 7",
+        ),
+        # Parts of a page by their names, inside the element around the text too.
+        (
+            f"<div id='page'><div id='header'><p>Our site, since then.</p></div><div class='main-nav'><a>Home</a></div><h1>Title</h1>"
+            f"<div class='text'><h2>Part</h2><p>{STORY}</p></div><div>See also</div><div class='user-comments'><p>{STORY}</p></div>"
+            "<div class='site-footer'><p>Our address, our phone.</p></div></div>",
+            f"Title Part {STORY}",
+        ),
+        (f"<main><div class='post-header'><h1>Title</h1><span>By me</span></div><div><p>{STORY}</p></div><div>Short.</div></main>", f"Title By me {STORY} Short."),
     ],
 )
 def test_main_text(html, text):

@@ -226,9 +226,45 @@ def test_dates_and_times_are_no_numbers_to_replace():
     assert surrogates.Surrogates("key").replace(text) == (text, [])
 
 
-def test_permutation_is_one_to_one():
+def test_names_by_what_persons_do():
+    # All persons are made up.
+    text = "Priya Sharma met Wei Chen and Ahmed Hassan. The Grace Period on Paul Street ended. Dear Li Na, Sharma left."
+    new, found = surrogates.Surrogates("key").replace(text)
+    assert [value for _, value, _ in found] == ["Priya Sharma", "Wei Chen", "Ahmed Hassan", "Li Na", "Sharma"]
+    assert "The Grace Period on Paul Street ended. Dear " in new
+
+
+def test_one_address_in_two_spellings_is_no_collision(spark):
+    # Made-up addresses; a long text is replaced like any other.
+    text = "from 01.2.3.4 and 1.2.3.4. " + "word " * 200_000 + "to 9.8.7.6"
+    rows = surrogates.replace_personal_data(spark.createDataFrame([(text,)], "text string"), "key").collect()
+    assert rows[0].n_replaced == 3 and "1.2.3.4" not in rows[0].text
+    assert surrogates.replace_personal_data(spark.createDataFrame([], "text string"), "key").count() == 0
+
+
+def test_lasting_collisions_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(surrogates.Surrogates, "surrogate", lambda self, kind, text: "same")
+    found = spark.createDataFrame([("ip", "1.2.3.4", "same"), ("ip", "1.2.3.5", "same")], "kind string, value string, surrogate string")
+    monkeypatch.setattr(surrogates, "found_entities", lambda text, key: text)
+    docs = found.selectExpr("array(struct(*)) AS text")
+    with pytest.raises(ValueError, match="one surrogate"):
+        surrogates.distinct_key(docs, "key")
+
+
+def test_the_key_has_no_fixed_default(monkeypatch):
+    from opencatalog.llm import jobs
+
+    monkeypatch.delenv("SURROGATE_KEY", raising=False)
+    assert jobs.surrogate_key() != jobs.surrogate_key()
+    monkeypatch.setenv("SURROGATE_KEY", "made up")
+    assert jobs.surrogate_key() == "made up"
+
+
+def test_permutation_is_one_to_one_and_leaves_nothing_in_place():
     one = surrogates.Surrogates("key")
     assert len({one.permute(v, [10, 10, 10], "x") for v in range(1000)}) == 1000
+    assert all(one.permute(v, [10, 7], "x") != v for v in range(70))
+    assert all(surrogates.Surrogates(str(k)).name(n) != n for k in range(200) for n in ("Ho", "Ko", "Ma", "Maria"))
     assert len({one.same_format("card", f"{v:04d}") for v in range(10_000)}) == 10_000
 
 
