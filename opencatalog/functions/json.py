@@ -12,6 +12,9 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 CORRUPT_COLUMN = "_corrupt"
 
+# A private-use character: a name that no document uses.
+MARK = "\ue000"
+
 # Strict JSON: no single quotes, no NaN or Infinity; malformed text is flagged in
 # the corrupt-record column instead of failing the job.
 STRICT_JSON = {
@@ -119,15 +122,85 @@ TIMELINE_PAGE = StructType(
 def parse_document(text, schema: StructType):
     """(document, valid) of text that must hold exactly one JSON value, read by ``schema``.
 
-    The parser stops at the end of the first value, so the text is parsed as
-    the only element of an array: whatever follows the value breaks it.
+    The parser stops at the end of the first value, so the text is parsed as an
+    element of an array that a mark follows.  Text that goes on after its value,
+    or closes the array by itself, leaves the mark elsewhere.
+    """
+    from pyspark.sql import functions as F
+
+    inner = StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN] + [StructField(MARK, StringType())])
+    around = StructType([StructField(MARK, ArrayType(inner)), StructField(CORRUPT_COLUMN, StringType())])
+    parsed = F.from_json(F.concat(F.lit(f'{{"{MARK}":['), text, F.lit(f',{{"{MARK}":"{MARK}"}}]}}')), around, STRICT_JSON)
+    pair = parsed[MARK]
+    followed = (F.size(pair) == 2) & (F.get(pair, F.lit(1))[MARK] == MARK)
+    return F.get(pair, F.lit(0)), F.coalesce(parsed[CORRUPT_COLUMN].isNull() & followed, F.lit(False))
+
+
+def is_one_value(text):
+    """Whether text holds exactly one JSON value of any kind."""
+    from pyspark.sql import functions as F
+
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{MARK}"]')))
+    second, third = F.try_variant_get(pair, "$[1]", "string"), F.try_variant_get(pair, "$[2]", "variant")
+    return F.coalesce((second == MARK) & third.isNull(), F.lit(False))
+
+
+# What to_json writes for a number in double precision, and the runs of a text without strings.
+DOUBLES = r"[0-9]\.0(?![0-9])|[0-9]E-?[0-9]"
+NUMBERS_AND_REST = r"[0-9.]+(?:E-?[0-9]+)?|[^0-9.]+"
+
+
+def _plain_number(token):
+    """A number as written for double precision in plain decimal digits, without trailing zeros."""
+    from pyspark.sql import functions as F
+
+    mantissa = F.substring_index(token, "E", 1)
+    exponent = F.when(F.contains(token, F.lit("E")), F.substring_index(token, "E", -1).cast("int")).otherwise(F.lit(0))
+    whole = F.substring_index(mantissa, ".", 1)
+    digits = F.regexp_replace(F.replace(mantissa, F.lit(".")), "0+$", "")
+    # Where the decimal point stands among the digits.
+    point = F.length(whole) + exponent
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
+    large = F.rpad(digits, F.greatest(point, F.length(digits)), "0")
+    behind = F.substr(large, point + 1)
+    plain = F.when(point <= 0, small).otherwise(
+        F.concat(F.substr(large, F.lit(1), point), F.when(behind == "", "").otherwise(F.concat(F.lit("."), behind)))
+    )
+    return F.when(digits.rlike("^0*$"), "0").otherwise(F.regexp_replace(plain, r"^0+(?=[0-9])", ""))
+
+
+def canonical_json(text):
+    """One text for all spellings of a JSON value: keys in order, numbers in plain digits, no blanks.
+
+    Texts of equal values are equal, and only those: array elements keep their
+    order, strings their case.  Text that is no JSON stays as it is; JSON null gives NULL.
     """
     from pyspark.sql import functions as F
 
-    inner = StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
-    around = StructType([StructField("only", ArrayType(inner)), StructField(CORRUPT_COLUMN, StringType())])
-    parsed = F.from_json(F.concat(F.lit('{"only":['), text, F.lit("]}")), around, STRICT_JSON)
-    return F.get(parsed["only"], F.lit(0)), F.coalesce(parsed[CORRUPT_COLUMN].isNull() & (F.size(parsed["only"]) == 1), F.lit(False))
+    return _canonical_text(F.coalesce(F.to_json(F.try_parse_json(text)), text))
+
+
+def _canonical_text(written):
+    from pyspark.sql import functions as F
+
+    # With escapes as control characters, which never stand in JSON, quotes only begin and end strings.
+    hidden = F.replace(F.replace(written, F.lit("\\\\"), F.lit("\x01")), F.lit('\\"'), F.lit("\x02"))
+
+    def outside(run):
+        tokens = F.regexp_extract_all(run, F.lit(NUMBERS_AND_REST), F.lit(0))
+        plain = F.transform(tokens, lambda t: F.when(t.rlike(r"^[0-9].*(\.0$|E)"), _plain_number(t)).otherwise(t))
+        return F.regexp_replace(F.array_join(plain, ""), r"-0(?![0-9.])", "0")
+
+    runs = F.transform(F.split(hidden, '"', -1), lambda run, i: F.when(i % 2 == 0, outside(run)).otherwise(run))
+    rebuilt = F.replace(F.replace(F.array_join(runs, '"'), F.lit("\x02"), F.lit('\\"')), F.lit("\x01"), F.lit("\\\\"))
+    return F.nullif(F.when(written.rlike(DOUBLES), rebuilt).otherwise(written), F.lit("null"))
+
+
+def canonical_fields(text):
+    """The top-level keys of a JSON object with their values in canonical form, as a map; NULL for anything else."""
+    from pyspark.sql import functions as F
+
+    return F.transform_values(F.from_json(text, "map<string,variant>", LENIENT_JSON), lambda _, v: _canonical_text(F.to_json(v)))
 
 
 def compute_once(df, keep: list, **named):

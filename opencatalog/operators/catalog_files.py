@@ -18,6 +18,7 @@ from opencatalog.functions.json import (
     ENVELOPE_TEXT,
     LENIENT_JSON,
     compute_once,
+    is_one_value,
     parse_document,
 )
 
@@ -45,11 +46,7 @@ def rejection_reason(content: Column) -> Column:
     # parser check well-formedness without materialising anything; the rare
     # valid documents that are not objects are told apart by a second parse.
     _, well_formed = parse_document(F.when(utf8, text), StructType())
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    one_value = alone.isNotNull() & F.try_variant_get(alone, "$[0]", "variant").isNotNull() & F.try_variant_get(
-        alone, "$[1]", "variant"
-    ).isNull()
-    return F.when(~utf8, F.lit("not_utf8")).when(~well_formed & ~one_value, F.lit("not_json"))
+    return F.when(~utf8, F.lit("not_utf8")).when(~well_formed & ~is_one_value(text), F.lit("not_json"))
 
 
 def catalog_rejects(files: DataFrame, content_col: str = "content") -> DataFrame:

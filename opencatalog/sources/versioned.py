@@ -29,6 +29,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
 def list_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Complete versions of a table, oldest first."""
     fs, root = _fs(spark, table_dir)
