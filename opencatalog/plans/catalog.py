@@ -106,6 +106,15 @@ def _current(spark: SparkSession, root: str, r_fields: list[str], c_fields: list
     return shred.current_resources(envelopes(spark, root, r_fields), r_fields=r_fields, c_fields=c_fields or [])
 
 
+def metadata_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every metadata field that portals deliver, at any depth, with its kinds of value."""
+    from opencatalog.operators.column_profile import metadata_field_profile as profile
+
+    texts = cf.catalog_envelopes(_files(spark, root))
+    parsed = shred.envelope_fields(texts)
+    return profile(parsed.select("resource_id", "domain", "mtime", "path", "pos", "envelope"))
+
+
 def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Resource ids and column keys repeated among all envelopes."""
     from opencatalog.operators.integrity import primary_key_violations as check
