@@ -29,6 +29,18 @@ def stored_catalog(spark: SparkSession, root: str, folder: str | None = None) ->
     return state if state.places else hv.harvest(hv.new_state(spark, folder), read_table(spark, root, "catalog_files"))
 
 
+def _from_stored_files(spark: SparkSession, root: str, folder: str) -> State:
+    """The state made from the files in ``blob_store``, published in ``folder``."""
+    return hv.apply_blobs(hv.new_state(spark, folder), spread_rows(read_table(spark, root, "blob_store"))).publish()
+
+
+def refreshed_catalog(spark: SparkSession, root: str, folder: str | None = None) -> State:
+    """The state after a harvest of the catalog files that continues from the one in ``folder``, or from ``blob_store``."""
+    folder = folder or new_run_dir(spark, "catalog")
+    state = State.current(spark, folder)
+    return hv.harvest(state if state.places else _from_stored_files(spark, root, folder), read_table(spark, root, "catalog_files"))
+
+
 def catalog_harvest(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the harvest as of ``EARLIER`` and today's, one on the tables of the other, and count what changed in each table.
 
@@ -39,7 +51,7 @@ def catalog_harvest(spark: SparkSession, root: str, out_dir: str | None = None)
     files = read_table(spark, root, "catalog_files")
     folder = out_dir or new_run_dir(spark, "catalog")
     # Only the published state is seen by readers, so starting over takes nothing from them.
-    state = hv.apply_blobs(hv.new_state(spark, folder), read_table(spark, root, "blob_store")).publish()
+    state = _from_stored_files(spark, root, folder)
     rows = []
     for number, seen in enumerate((files.filter(F.col("mtime") < EARLIER), files), 1):
         before, state = state, hv.harvest(state, seen)

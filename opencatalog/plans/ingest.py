@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from opencatalog.operators import ingest as ing
-from opencatalog.operators import refresh as rf
 from opencatalog.operators import shred
-from opencatalog.session import cut_lineage, new_run_dir
-from opencatalog.sources.tables import read_table, spread_rows
+from opencatalog.plans.harvest import refreshed_catalog
+from opencatalog.session import new_run_dir
+from opencatalog.sources.tables import read_table
 from opencatalog.sources.versioned import read_current, write_version
 
 
@@ -40,57 +39,19 @@ def catalog_ingest(spark: SparkSession, root: str, state_dir: str | None = None)
     return read_current(spark, table_dir)
 
 
-RESOURCE_PAYLOAD = ["domain", "name", "description", "permalink", "metadata", "classification", "owner", "creator", "resource", "r"]
-
-
-def _current_table(envelopes: DataFrame) -> DataFrame:
-    rows = envelopes.withColumn("name", F.col("r.name")).withColumn("description", F.col("r.description"))
-    return shred.current_per_resource(rows, RESOURCE_PAYLOAD)
-
-
-def _refresh(spark: SparkSession, root: str):
-    files, old_state = _inputs(spark, root)
-    state_dir = new_run_dir(spark, "blob_store")
-    new_state, _ = ing.ingest(files, old_state)
-    write_version(new_state, state_dir)
-    new_state = read_current(spark, state_dir)
-    old_env = rf.blob_envelopes(spread_rows(old_state))
-    # The stored catalog before the ingest: its current envelopes and its envelope index.
-    old_current = cut_lineage(spark, _current_table(old_env))
-    old_index = cut_lineage(spark, rf.envelope_index(old_env))
-    changed = rf.changed_paths(old_state, new_state)
-    new_current, _, affected = rf.refresh_current(old_current, old_index, new_state, changed, RESOURCE_PAYLOAD)
-    return old_current, cut_lineage(spark, new_current), cut_lineage(spark, affected)
+def incremental_catalog_refresh(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Resources table after an ingest that parses only the changed files.
 
+    Continues from the catalog stored in ``state_dir``; without one there, it
+    starts from the files in ``blob_store``.  Domains, columns and text indexes are
+    brought up to date and published with it.
+    """
+    return refreshed_catalog(spark, root, state_dir).table("resources").select(*shred.RESOURCE_COLUMNS)
 
-def incremental_catalog_refresh(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Resources table after an ingest, re-shredding only the changed blobs.
 
-    The refreshed resources and resource_columns are written as new
-    versions under ``out_dir`` (a fresh folder by default); the resources
-    table is read back from its published version.
-    """
-    _, new_current, _ = _refresh(spark, root)
-    base = out_dir or new_run_dir(spark, "catalog")
-    resources = write_version(new_current.select(*shred.RESOURCE_COLUMNS), f"{base}/resources")
-    write_version(rf.columns_of(new_current), f"{base}/resource_columns")
-    return spark.read.parquet(resources)
-
-
-def text_index_maintenance(spark: SparkSession, root: str) -> DataFrame:
-    """Column postings after an ingest, updating only resources whose columns changed."""
-    from opencatalog.operators.search import column_text_index, sorted_for_storage
-
-    old_current, new_current, affected = _refresh(spark, root)
-    old_columns = rf.columns_of(old_current)
-    new_columns = rf.columns_of(new_current)
-    # The index of the stored catalog, as a previous run would have stored it.
-    index_dir = new_run_dir(spark, "column_index")
-    write_version(sorted_for_storage(column_text_index(old_columns)), index_dir)
-    old_postings = read_current(spark, index_dir)
-    updated = rf.maintain_column_index(old_postings, old_columns, new_columns, affected)
-    write_version(sorted_for_storage(updated), index_dir)
-    return read_current(spark, index_dir)
+def text_index_maintenance(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Column postings after the same ingest, in which only those of changed resources were written anew."""
+    return refreshed_catalog(spark, root, state_dir).table("column_postings")
 
 
 # The ingest change report in SQL over catalog_files and blob_store (DuckDB dialect).

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from opencatalog.operators.catalog_files import catalog_rejects
 from opencatalog.operators.shred import all_envelopes, current_per_resource
 from opencatalog.sources import versioned
+from opencatalog.sources.state import Change, State, found_buckets
 
 FILE_SCHEMA = "path string, mtime bigint, size bigint, content binary"
 ENTRY_COLUMNS = ["resource_id", "domain", "name", "permalink", "path", "mtime", "pos"]
@@ -29,16 +30,16 @@ def batch_entries(files: DataFrame) -> DataFrame:
 
 
 def upsert_entries(spark: SparkSession, table_dir: str, entries: DataFrame) -> None:
-    """Merge entries into the resources table, keeping the greatest (mtime, path, pos) per id."""
-    current = versioned.current_version(spark, table_dir)
-    merged = entries
-    if current is not None:
-        merged = spark.read.parquet(current).select(*ENTRY_COLUMNS).unionByName(entries)
-    best = merged.groupBy("resource_id").agg(
-        F.max(F.struct("mtime", "path", "pos", "domain", "name", "permalink")).alias("_w")
-    )
-    out = best.select("resource_id", *[F.col(f"_w.{c}").alias(c) for c in ["domain", "name", "permalink", "path", "mtime", "pos"]])
-    versioned.write_version(out, table_dir)
+    """Merge entries into the resources table, keeping the greatest (mtime, path, pos) per id.
+
+    Only the buckets that the entries fall into are read and written.
+    """
+    state = State.current(spark, table_dir)
+    buckets = found_buckets(entries, "resource_id")
+    if state.places:
+        entries = entries.unionByName(state.table("resources", buckets))
+    best = current_per_resource(entries, ["domain", "name", "permalink"]).select(*ENTRY_COLUMNS)
+    state.with_tables(Change("resources", best, "resource_id", buckets)).publish()
 
 
 def start_catalog_stream(
@@ -65,7 +66,9 @@ def start_catalog_stream(
         versioned.write_version(
             catalog_rejects(batch).withColumn("batch_id", F.lit(batch_id)), f"{rejects_dir}/batch-{batch_id:012d}"
         )
-        upsert_entries(spark, table_dir, batch_entries(batch))
+        entries = batch_entries(batch).persist()
+        upsert_entries(spark, table_dir, entries)
+        entries.unpersist()
         batch.unpersist()
 
     return (
@@ -91,6 +94,6 @@ def quarantined(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def current_entries(spark: SparkSession, work_dir: str) -> DataFrame:
     """The resources table maintained by the stream."""
-    return versioned.read_current(spark, f"{work_dir}/resources").select(
+    return State.current(spark, f"{work_dir}/resources").table("resources").select(
         "resource_id", "domain", "name", "permalink", "path", "mtime"
     )

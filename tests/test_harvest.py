@@ -161,3 +161,42 @@ def test_harvest_completeness(spark, stored, sf):
         h = len(held[d])
         want.add((d, n, h, broken[f"{d}.json"], "complete" if h >= n else "short" if h else "missing"))
     assert set(map(tuple, jobs.harvest_completeness(spark, sf, folder).collect())) == want
+
+
+def _replay(root):
+    """The tables after the stored files, the earlier harvest and today's, as {key: other values}."""
+    state = {r["path"]: (r["mtime"], r["blob"]) for r in brute.load(root, "blob_store")}
+    disk = [r for r in brute.load(root, "catalog_files") if brute.is_catalog_path(r["path"])]
+    for latest in (None, jobs.EARLIER, math.inf):
+        for r in disk:
+            mtime, blob = state.get(r["path"], (0, None))
+            if latest and mtime < r["mtime"] < latest and r["content"] != blob:
+                state[r["path"]] = (r["mtime"], r["content"])
+        best, domains = {}, {}
+        for path, (mtime, content) in state.items():
+            for pos, e in brute.envelopes_of(brute.decode(content)[0]):
+                domains[brute.sub(e, "metadata", "domain")] = ()
+                i = brute.sub(e, "resource", "id")
+                if i is not None and (i not in best or best[i][0] < (mtime, path, pos)):
+                    best[i] = ((mtime, path, pos), e)
+        columns, postings = {}, {}
+        for i, (_, e) in best.items():
+            r = e["resource"]
+            arrays = [r.get(f"columns_{c}") or [] for c in ("field_name", "datatype", "name", "description")]
+            for n in range(len(arrays[2])):
+                row = columns[i, n + 1] = tuple(a[n] if n < len(a) else None for a in arrays)
+                for field, text in zip(("field_name", "name", "description"), (row[0], *row[2:])):
+                    for at, t in enumerate(brute.folded_tokens(text)):
+                        postings.setdefault((i, n + 1, field, t), []).append(at)
+        resources = {i: {k: v for k, v in e.items() if k != "link"} for i, (_, e) in best.items()}
+        yield {"blobs": dict(state), "domains": domains, "resources": resources, "resource_columns": columns, "column_postings": postings}
+
+
+def test_two_harvests_in_a_row(spark, sf):
+    states = list(_replay(sf))
+    want = set()
+    for number, (old, new) in enumerate(zip(states, states[1:]), 1):
+        for name in jobs.REPORTED:
+            a, b = old[name], new[name]
+            want.add((number, name, len(b.keys() - a.keys()), sum(a[k] != b[k] for k in a.keys() & b.keys()), len(a.keys() - b.keys()), len(b)))
+    assert set(map(tuple, jobs.catalog_harvest(spark, sf).collect())) == want

@@ -9,7 +9,6 @@ import brute
 from pyspark.sql import functions as F
 
 from opencatalog.operators import ingest as ing
-from opencatalog.operators import refresh as rf
 from opencatalog.operators import search, shred
 from opencatalog.plans import ingest as jobs
 from opencatalog.sources.tables import read_table
@@ -70,26 +69,14 @@ def test_published_version_is_read_back(spark, sf, tmp_path):
     assert out.count() == len({p for p, (a, _, _) in _brute_report(sf).items()})
 
 
-def test_refresh_equals_full_shred(spark, sf):
-    files, old_state = read_table(spark, sf, "catalog_files"), read_table(spark, sf, "blob_store")
-    new_state, _ = ing.ingest(files, old_state)
-    new_state = new_state.cache()
-    old_env = rf.blob_envelopes(old_state)
-    payload = jobs.RESOURCE_PAYLOAD
-    old_current = jobs._current_table(old_env).cache()
-    changed = rf.changed_paths(old_state, new_state)
-    new_current, _, affected = rf.refresh_current(old_current, rf.envelope_index(old_env), new_state, changed, payload)
-    new_current, affected = new_current.cache(), affected.cache()
-    full = jobs._current_table(rf.blob_envelopes(new_state)).cache()
-    cols = [c for c in shred.RESOURCE_COLUMNS]
-    got = sorted(map(tuple, new_current.select(*cols).collect()), key=str)
-    want = sorted(map(tuple, full.select(*cols).collect()), key=str)
-    assert got == want
-    # The maintained column index equals an index built from scratch.
-    maintained = rf.maintain_column_index(
-        search.column_text_index(rf.columns_of(old_current)), rf.columns_of(old_current), rf.columns_of(new_current), affected
-    )
-    rebuilt = search.column_text_index(rf.columns_of(full))
+def test_refresh_equals_full_shred(spark, sf, tmp_path):
+    new_state, _ = ing.ingest(read_table(spark, sf, "catalog_files"), read_table(spark, sf, "blob_store"))
+    envelopes = shred.all_envelopes(new_state.select("path", "mtime", F.col("blob").alias("content"))).cache()
+    got = jobs.incremental_catalog_refresh(spark, sf, str(tmp_path))
+    want = shred.resource_load(envelopes)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    # The index was kept by the same run; a second one finds nothing to do and reads it.
+    maintained, rebuilt = jobs.text_index_maintenance(spark, sf, str(tmp_path)), search.column_text_index(shred.column_load(envelopes))
     assert maintained.exceptAll(rebuilt).count() == 0
     assert rebuilt.exceptAll(maintained).count() == 0
 
