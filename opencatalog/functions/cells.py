@@ -30,11 +30,18 @@ def integer_value(text: Column) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), value)
 
 
+# What most numbers look like: whole and surely within 64 bits, or with a fraction that isn't zero.
+PLAIN_INTEGER = r"^[+-]?\d{1,18}\z"
+PLAIN_REAL = r"^[+-]?\d*\.\d*[1-9]\z"
+
+
 def cell_type(text: Column) -> Column:
-    """'null', 'integer', 'real' or 'text' for a cell's text."""
+    """'null', 'integer', 'real' or 'text' for a cell's text; only unusual numbers are taken apart."""
     return (
         F.when(text.isNull(), F.lit("null"))
+        .when(text.rlike(PLAIN_INTEGER), F.lit("integer"))
         .when(~text.rlike(NUMBER_PATTERN), F.lit("text"))
+        .when(text.rlike(PLAIN_REAL), F.lit("real"))
         .when(integer_value(text).isNotNull(), F.lit("integer"))
         .otherwise(F.lit("real"))
     )

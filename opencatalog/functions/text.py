@@ -67,8 +67,13 @@ def tokens(col: Column) -> Column:
 
 
 def folded_tokens(col: Column) -> Column:
-    """Array of the folded tokens of ``col`` in order; position i is token i."""
-    return F.transform(tokens(col), fold)
+    """Array of the folded tokens of ``col`` in order; position i is token i.
+
+    ASCII text is folded as a whole.  Other text is folded token by token, since
+    some letters turn lower case by what stands beside them.
+    """
+    is_ascii = F.octet_length(col) == F.char_length(col)
+    return F.when(is_ascii, tokens(F.lower(col))).otherwise(F.transform(tokens(col), fold))
 
 
 def term_key(col: Column) -> Column:

@@ -114,11 +114,12 @@ def cell_type_census(records: DataFrame) -> DataFrame:
     once and every header column appears even in a file without data.
     """
     header = F.col("record") == 0
-    t = cell_type(F.col("value"))
-    counts = [F.count_if(~header & (t == F.lit(k))).alias(f"{k}_cells") for k in ("null", "integer", "real", "text")]
-    return all_cells(records).groupBy("path", "cid").agg(
-        F.max(F.when(header, F.col("value"))).alias("name"), *counts
-    ).select("path", "cid", "name", *[f"{k}_cells" for k in ("null", "integer", "real", "text")])
+    kinds = ("null", "integer", "real", "text")
+    # The type is a column of its own, so that it's found once and not for each count.
+    cells = all_cells(records).withColumn("kind", F.when(~header, cell_type(F.col("value"))))
+    return cells.groupBy("path", "cid").agg(
+        F.max(F.when(header, F.col("value"))).alias("name"), *[F.count_if(F.col("kind") == k).alias(f"{k}_cells") for k in kinds]
+    )
 
 
 def all_cells(records: DataFrame) -> DataFrame:

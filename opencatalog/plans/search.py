@@ -23,8 +23,13 @@ def _resources(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_postings(postings: DataFrame, path: str) -> None:
-    """Store a postings table range partitioned and sorted by term, so term filters skip files."""
+    """Store a postings table range partitioned and sorted by term, so term filters skip files.
+
+    The postings are kept while the ranges are found, which would otherwise compute them twice.
+    """
+    postings = postings.persist()
     S.sorted_for_storage(postings).write.mode("errorifexists").parquet(path)
+    postings.unpersist()
 
 
 def resource_text_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
