@@ -7,7 +7,7 @@ document's length, so a search reads its own terms' rows and nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opencatalog.operators.search import top_per_key
@@ -16,6 +16,8 @@ K1 = 1.2
 B = 0.75
 # Weight of a term that more than half of all documents hold.
 LEAST_WEIGHT = 1e-6
+# Microseconds.
+DAY = 86_400_000_000
 
 
 def document_terms(column_postings: DataFrame, resource_postings: DataFrame) -> DataFrame:
@@ -75,3 +77,33 @@ def ranked_search(requests: DataFrame, terms: DataFrame, resources: DataFrame, d
     return requests.select("request_id", "term_key", "k").join(named, "term_key").filter(F.col("rank") <= F.col("k")).select(
         "request_id", "rank", "resource_id", "name", "score"
     )
+
+
+def search_alerts(requests: DataFrame, terms: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """(request_id, new_datasets, next_resource_id, next_seen): matching resources first seen after each request.
+
+    ``envelopes`` has the mtime of every file that names a resource.  Requests
+    and resources of a term are put in order day by day, so that neither a hot term
+    nor its many requests are paired with each other or meet in one task.
+    """
+    first_seen = envelopes.filter(F.col("resource_id").isNotNull()).groupBy("resource_id").agg(F.min("mtime").alias("seen"))
+    keys = requests.groupBy("term_key").agg(F.first("term_tokens").alias("term_tokens"))
+    found = matching_documents(terms, keys).select("term_key", "resource_id").join(first_seen, "resource_id")
+    asked = requests.select("request_id", "term_key", F.unix_micros("asked_at").alias("at"))
+    seen = found.select("term_key", (F.col("seen") * 1_000_000).alias("at"), F.struct("seen", "resource_id").alias("new"))
+    points = asked.select("term_key", "at").distinct().withColumn("new", F.lit(None).cast(seen.schema["new"].dataType))
+    events = seen.unionByName(points).withColumn("day", F.floor(F.col("at") / DAY))
+    counts = [F.count("new").alias("n"), F.min("new").alias("next")]
+
+    days = events.groupBy("term_key", "day").agg(*counts)
+    after = Window.partitionBy("term_key").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    later = days.select("term_key", "day", F.sum("n").over(after).alias("later_n"), F.min("next").over(after).alias("later_next"))
+    # At equal times the request comes first, since only later resources are new to it.
+    same_day = Window.partitionBy("term_key", "day").orderBy(F.desc("at"), F.col("new").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    within = events.select("term_key", "day", "at", "new", F.count("new").over(same_day).alias("n"), F.min("new").over(same_day).alias("next"))
+    answers = within.filter(F.col("new").isNull()).join(later, ["term_key", "day"]).select(
+        "term_key", "at", (F.col("n") + F.coalesce("later_n", F.lit(0))).alias("new_datasets"), F.coalesce("next", "later_next").alias("next")
+    )
+    return asked.join(answers, ["term_key", "at"]).select(
+        "request_id", "new_datasets", F.col("next.resource_id").alias("next_resource_id"), F.col("next.seen").alias("next_seen")
+    )

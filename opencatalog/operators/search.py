@@ -10,6 +10,8 @@ table is written sorted by term.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,8 +167,6 @@ def bm25_column_search(columns: DataFrame, term: str, limit: int = 100, k1: floa
     )
     stats = docs.agg(F.count("*").alias("N"), F.avg("dl").alias("avgdl"), F.count_if(F.col("tf") > 0).alias("n")).first()
     big_n, avgdl, n = stats["N"], stats["avgdl"] or 0.0, stats["n"]
-    import math
-
     idf = math.log((big_n - n + 0.5) / (n + 0.5)) if big_n else 0.0
     idf = idf if idf > 0 else 1e-6
     norm = (1 - b) + b * F.col("dl") / F.lit(avgdl) if avgdl else F.lit(1 - b)
@@ -221,3 +221,64 @@ def top_per_key(matches: DataFrame, key: str, order: list[str], k: Column | int,
         .filter(F.col("rank") <= F.col("_kk"))
         .drop("_salt", "_r1", "_kk")
     )
+
+
+def stored_column_search(postings: DataFrame, columns: DataFrame, resources: DataFrame, term: str, n: int = 100) -> DataFrame:
+    """:func:`column_search` over stored tables: the postings name the columns, and only those are highlighted."""
+    toks, _ = _term_array(term)
+    hits = _description_postings(postings, toks if len(toks) == 1 else []).select("resource_id", "field_number")
+    top = hits.orderBy("resource_id", "field_number").limit(n)
+    names = resources.select("resource_id", F.col("name").alias("resource_name"))
+    return column_search(columns.join(top, ["resource_id", "field_number"]).join(names, "resource_id"), term, n)
+
+
+def stored_resource_search(postings: DataFrame, resources: DataFrame, term: str) -> DataFrame:
+    """:func:`resource_search` over stored tables: only resources that the postings name are looked at."""
+    toks, _ = _term_array(term)
+    hits = postings.filter(F.col("term").isin(toks if len(toks) == 1 else [])).select("resource_id").distinct()
+    return resource_search(resources.join(hits, "resource_id"), term)
+
+
+def stored_phrase_search(postings: DataFrame, phrase: str) -> DataFrame:
+    """:func:`phrase_search` by the stored positions of the phrase's tokens alone."""
+    toks, _ = _term_array(phrase)
+    places = F.explode(F.filter(F.array(*[F.struct(F.lit(t).alias("t"), F.lit(i).alias("i")) for i, t in enumerate(toks)]), lambda x: x["t"] == F.col("term")))
+    if not toks:
+        return postings.limit(0).select("resource_id", "field_number", F.lit(0).alias("occurrences"))
+    # Where the phrase would begin by each of its tokens; it does where all of them agree.
+    begins = _description_postings(postings, toks).select("resource_id", "field_number", "positions", places.alias("p")).select(
+        "resource_id", "field_number", F.explode(F.transform("positions", lambda x: x - F.col("p.i"))).alias("begin")
+    )
+    full = begins.groupBy("resource_id", "field_number", "begin").count().filter(F.col("count") == len(toks))
+    return full.groupBy("resource_id", "field_number").agg(F.count("*").cast("int").alias("occurrences"))
+
+
+def stored_prefix_search(postings: DataFrame, prefix: str) -> DataFrame:
+    """:func:`prefix_search` by the stored terms alone."""
+    toks = fold_term_py(prefix)
+    hits = postings.filter((F.col("field") == "description") & (F.col("term").startswith(toks[0]) if len(toks) == 1 else F.lit(False)))
+    return hits.groupBy("resource_id", "field_number").agg(F.array_sort(F.collect_set("term")).alias("matched_terms"))
+
+
+def stored_bm25_search(postings: DataFrame, columns: DataFrame, term: str, limit: int = 100, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """:func:`bm25_column_search` over stored tables; lengths are summed for matching columns only."""
+    toks = fold_term_py(term)
+    hits = _description_postings(postings, toks if len(toks) == 1 else []).select("resource_id", "field_number", F.size("positions").alias("tf"))
+    described = postings.filter(F.col("field") == "description")
+    stats = described.agg(F.sum(F.size("positions")).alias("tokens")).first()
+    documents, found = columns.count(), hits.count()
+    mean = (stats["tokens"] or 0) / documents if documents else 0.0
+    lengths = described.join(hits.select("resource_id", "field_number"), ["resource_id", "field_number"], "left_semi").groupBy(
+        "resource_id", "field_number"
+    ).agg(F.sum(F.size("positions")).alias("dl"))
+    idf = math.log((documents - found + 0.5) / (found + 0.5)) if found else 0.0
+    norm = (1 - b) + b * F.col("dl") / F.lit(mean or 1.0)
+    score = F.lit(idf if idf > 0 else 1e-6) * F.col("tf") * F.lit(k1 + 1) / (F.col("tf") + F.lit(k1) * norm)
+    order = [F.desc("score"), F.col("resource_id"), F.col("field_number")]
+    best = hits.join(lengths, ["resource_id", "field_number"]).select("resource_id", "field_number", score.alias("score")).orderBy(*order).limit(limit)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def _description_postings(postings: DataFrame, terms: list[str]) -> DataFrame:
+    """Postings of these terms in descriptions; the filter reaches the scan, where files sorted by term skip most."""
+    return postings.filter((F.col("field") == "description") & F.col("term").isin(terms))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from opencatalog.operators import catalog_files as cf
 from opencatalog.operators import shred
 from opencatalog.session import cut_lineage
+from opencatalog.sources.state import State
 from opencatalog.sources.tables import read_documents, read_table
 from opencatalog.sources.versioned import store_table
 
@@ -95,10 +96,14 @@ def columns_with_resource_name(spark: SparkSession, root: str) -> DataFrame:
     return shred.column_rows(cur.withColumn("resource_name", F.col("r.name")), carry=("resource_name",))
 
 
-def column_search(spark: SparkSession, root: str, term: str = "widget", n: int = 100) -> DataFrame:
-    """Columns whose description holds ``term``, highlighted, first ``n`` by key."""
+def column_search(spark: SparkSession, root: str, term: str = "widget", n: int = 100, state_dir: str | None = None) -> DataFrame:
+    """Columns whose description holds ``term``, highlighted, first ``n`` by key; from the catalog stored in ``state_dir`` if given."""
     from opencatalog.operators.search import column_search as search
+    from opencatalog.operators.search import stored_column_search
 
+    if state_dir:
+        state = State.current(spark, state_dir)
+        return stored_column_search(state.table("column_postings"), state.table("resource_columns"), state.table("resources"), term, n)
     return search(columns_with_resource_name(spark, root), term, n)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from opencatalog.operators import changes as ch
 from opencatalog.operators import harvest as hv
 from opencatalog.operators.ranking import ranked_search
+from opencatalog.operators.ranking import search_alerts as alerts
 from opencatalog.plans.search import request_keys
 from opencatalog.session import new_run_dir
 from opencatalog.sources.state import State
@@ -79,3 +80,10 @@ def harvest_completeness(spark: SparkSession, root: str, state_dir: str | None =
     """Portals of the directory whose resources are all, partly or not at all among the harvested files."""
     state = stored_catalog(spark, root, state_dir)
     return ch.harvest_completeness(read_table(spark, root, "portal_list"), state.table("envelopes"), state.table("rejects"))
+
+
+def search_alerts(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """For every logged search, how many matching datasets have appeared since, and which came first."""
+    state = stored_catalog(spark, root, state_dir)
+    requests = request_keys(read_table(spark, root, "search_requests"))
+    return alerts(requests, state.table("document_terms"), state.table("envelopes"))

@@ -1,4 +1,9 @@
-"""Search jobs over the catalog under ``root``: indexes, term, phrase, prefix, ranked and batch search."""
+"""Search jobs over the catalog under ``root``: indexes, term, phrase, prefix, ranked and batch search.
+
+With ``state_dir``, the folder of a harvested catalog, a search reads its stored
+tables and postings.  Without one it goes through the catalog files, which for
+a single search is less work than making an index.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +15,7 @@ from opencatalog.operators import search as S
 from opencatalog.operators import shred
 from opencatalog.plans.catalog import envelopes
 from opencatalog.session import new_run_dir
+from opencatalog.sources.state import State
 from opencatalog.sources.tables import read_table
 
 
@@ -48,23 +54,35 @@ def column_text_index(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(path)
 
 
-def resource_search(spark: SparkSession, root: str, term: str = "water") -> DataFrame:
+def resource_search(spark: SparkSession, root: str, term: str = "water", state_dir: str | None = None) -> DataFrame:
     """Resources whose name or description holds ``term``, highlighted per field."""
+    if state_dir:
+        state = State.current(spark, state_dir)
+        return S.stored_resource_search(state.table("resource_postings"), state.table("resources"), term)
     return S.resource_search(_resources(spark, root), term)
 
 
-def phrase_search(spark: SparkSession, root: str, phrase: str = "permit inspection") -> DataFrame:
+def phrase_search(spark: SparkSession, root: str, phrase: str = "permit inspection", state_dir: str | None = None) -> DataFrame:
     """Columns whose description holds the phrase as consecutive tokens."""
+    if state_dir:
+        return S.stored_phrase_search(State.current(spark, state_dir).table("column_postings"), phrase)
     return S.phrase_search(_columns(spark, root), phrase)
 
 
-def prefix_search(spark: SparkSession, root: str, prefix: str = "park") -> DataFrame:
+def prefix_search(spark: SparkSession, root: str, prefix: str = "park", state_dir: str | None = None) -> DataFrame:
     """Columns with a description token starting with ``prefix``."""
+    if state_dir:
+        return S.stored_prefix_search(State.current(spark, state_dir).table("column_postings"), prefix)
     return S.prefix_search(_columns(spark, root), prefix)
 
 
-def bm25_column_search(spark: SparkSession, root: str, term: str = "hydrant", limit: int = 100) -> DataFrame:
+def bm25_column_search(
+    spark: SparkSession, root: str, term: str = "hydrant", limit: int = 100, state_dir: str | None = None
+) -> DataFrame:
     """The best ``limit`` columns for ``term`` by BM25 over descriptions."""
+    if state_dir:
+        state = State.current(spark, state_dir)
+        return S.stored_bm25_search(state.table("column_postings"), state.table("resource_columns"), term, limit)
     return S.bm25_column_search(_columns(spark, root), term, limit)
 
 
@@ -130,13 +148,17 @@ def default_boolean_query():
     return (Term("permit") & ~Term("denied")) | Near("water", "main", 3) | Term("hydrant", field="name")
 
 
-def boolean_search(spark: SparkSession, root: str, query=None) -> DataFrame:
+def boolean_search(spark: SparkSession, root: str, query=None, state_dir: str | None = None) -> DataFrame:
     """Columns matching a boolean query (AND, OR, NOT, NEAR, field filters), evaluated on the column index."""
     from opencatalog.operators.boolean import search_index
 
-    columns = _columns(spark, root)
     key = ["resource_id", "field_number"]
-    postings = S.column_text_index(columns)
+    if state_dir:
+        state = State.current(spark, state_dir)
+        columns, postings = state.table("resource_columns"), state.table("column_postings")
+    else:
+        columns = _columns(spark, root)
+        postings = S.column_text_index(columns)
     return search_index(query or default_boolean_query(), postings, columns.select(*key), key)
 
 

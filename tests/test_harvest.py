@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opencatalog.operators import harvest as hv
+from opencatalog.plans import catalog, search
 from opencatalog.plans import harvest as jobs
 from opencatalog.sources.state import State
 
@@ -113,6 +115,39 @@ def test_ranked_search(spark, stored, sf):
     assert sum(got[w[:2]][:2] != w[2:4] or abs(got[w[:2]][2] - w[4]) > 2e-12 for w in want) == 0
 
 
+def test_searches_of_the_stored_catalog(spark, stored, sf):
+    folder, _ = stored
+    searches = [
+        (catalog.column_search, ("widget", 7)), (catalog.column_search, ("two words",)), (search.resource_search, ("Water",)), (search.phrase_search, ("the the",)),
+        (search.phrase_search, ("permit inspection",)), (search.phrase_search, ("",)), (search.prefix_search, ("Park",)), (search.boolean_search, (None,)),
+        (search.bm25_column_search, ("hydrant",)),
+    ]
+    for job, arguments in searches:
+        result = job(spark, "no such folder", *arguments, state_dir=folder)
+        got, want = ([tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()] for df in (result, job(spark, sf, *arguments)))
+        assert sorted(map(str, got)) == sorted(map(str, want)), (job.__name__, arguments)
+    plan = catalog.column_search(spark, "", state_dir=folder)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(term,widget)" in plan and "from_json" not in plan
+
+
+def test_search_alerts(spark, stored, sf):
+    folder, _ = stored
+    tokens, seen = defaultdict(set), {}
+    for r in brute.resource_load(sf):
+        tokens[r["resource_id"]].update(brute.folded_tokens(r["name"]) + brute.folded_tokens(r["description"]))
+    for r in brute.column_load(sf):
+        tokens[r["resource_id"]].update(t for c in ("field_name", "name", "description") for t in brute.folded_tokens(r[c]))
+    for _, mtime, _, e in brute.all_envelopes(sf):
+        i = brute.sub(e, "resource", "id")
+        seen[i] = min(mtime, seen.get(i, mtime))
+    want = set()
+    for r in brute.load(sf, "search_requests"):
+        term = set(brute.folded_tokens(r["term"]))
+        new = sorted((seen[i], i) for i, t in tokens.items() if term and term <= t and seen[i] > r["asked_at"].replace(tzinfo=dt.timezone.utc).timestamp())
+        want.add((r["request_id"], len(new), *(new[0][::-1] if new else (None, None))))
+    assert set(map(tuple, jobs.search_alerts(spark, sf, folder).collect())) == want
+
+
 def test_resource_changes(spark, sf):
     stored = {r["path"]: (r["mtime"], r["blob"]) for r in brute.load(sf, "blob_store")}
     new = dict(stored)
