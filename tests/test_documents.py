@@ -71,6 +71,18 @@ def test_textbox_payload(spark):
     assert [(b.doc_id, b.left, b.payload) for b in boxes] == [(1, -2, "a bold z & y"), (1, 2, "")]
 
 
+def test_indented_code_gives_no_links(spark):
+    # Made-up notebook cells; only links named "yes" count.
+    cells = [
+        "    [no](u)\n", "\n\n    [no](u)\n    [no](u)\n[yes](u)", "text\n\n    [no](u)\n\n\t[no](u)\n\ntext [yes](u)", "# Head\n    [no](u)",
+        "text\n    [yes](u)", "- item\n\n    [yes](u)", "1. item\n    [yes](u)\n\n    [yes](u)", "   [yes](u)", "text  \n\n" + "    [no](u)\n" * 20_000,
+        "text\n\n   [yes](u)\n\n    [no](u)", "* a\n    * [yes](u)\n\n        [yes](u)",
+    ]
+    df = spark.createDataFrame(list(enumerate(cells)), "doc_id int, text string")
+    labels = [(r.doc_id, r.label) for r in docs.markdown_links(df).collect()]
+    assert sorted(labels) == [(i, "yes") for i, c in enumerate(cells) for _ in range(c.count("[yes]"))]
+
+
 def test_markdown_links_rules(spark):
     # Made-up notebook cells covering the link forms.
     text = (
