@@ -87,7 +87,7 @@ def read_large_file(spark: SparkSession, path: str, separator: str = ",", part_b
     marks = _marks(separator)
     parts = spark.range(0, -(-size // part_bytes), 1, max(1, -(-size // part_bytes)))
 
-    def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, place = file_system(path)
         with system.open_input_file(place) as file:
             for number in (n for batch in batches for n in batch["id"]):
@@ -96,7 +96,7 @@ def read_large_file(spark: SparkSession, path: str, separator: str = ",", part_b
                 yield pd.DataFrame([(number, *rows[0], *rows[1])])
 
     # One short row for each part of the file.
-    found = parts.mapInPandas(survey, "id bigint, open_outside boolean, n_outside bigint, open_inside boolean, n_inside bigint").collect()
+    found = parts.mapInPandas(measure, "id bigint, open_outside boolean, n_outside bigint, open_inside boolean, n_inside bigint").collect()
     inside, record, begins = False, 0, []
     for r in sorted(found):
         begins.append((r["id"], inside, record))
