@@ -1,9 +1,9 @@
 """Judging URLs by rules and by a list of unwanted addresses.
 
 The list may be long, so its canonical URLs are first folded into a blocked
-Bloom filter: a table of fixed size, small enough for every executor.  Only
-URLs that the filter may know go on to an exact join with the list, which
-removes the filter's false positives.
+Bloom filter, whose size follows the list's length.  Only URLs that the filter
+may know go on to an exact join with the list, which removes the filter's false
+positives.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# The filter has at most this many rows of four 64-bit words (2 MB of bits), however long the list is.
-# Up to some two million URLs, hardly any other URL passes; beyond that more reach the exact join.
-FILTER_BLOCKS = 65_536
+# Listed URLs for each block of four 64-bit words: about one other URL in 200 passes.
+KEYS_PER_BLOCK = 16
+# A filter of up to this many blocks (40 MB) is sent to every executor; a larger one is joined by its blocks.
+SENT_BLOCKS = 1 << 20
 WORDS = ("w0", "w1", "w2", "w3")
 
 
@@ -49,8 +50,8 @@ def canonical_url(url: Column) -> Column:
     return F.when(kept == "", page).otherwise(F.concat(page, F.lit("?"), kept))
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BLOCKS))
+def _block(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
 def _bits(key: Column, word: int) -> Column:
@@ -61,10 +62,10 @@ def _bits(key: Column, word: int) -> Column:
     return F.call_function("shiftleft", one, bit[0]).bitwiseOR(F.call_function("shiftleft", one, bit[1]))
 
 
-def bloom_filter(keys: DataFrame, key: str) -> DataFrame:
-    """(block, w0, w1, w2, w3): the blocks in which ``keys`` set bits, at most ``FILTER_BLOCKS`` rows."""
+def bloom_filter(keys: DataFrame, key: str, blocks: int) -> DataFrame:
+    """(block, w0, w1, w2, w3): those of ``blocks`` blocks in which ``keys`` set bits."""
     k = F.col(key)
-    masks = keys.select(_block(k).alias("block"), *[_bits(k, i).alias(w) for i, w in enumerate(WORDS)])
+    masks = keys.select(_block(k, blocks).alias("block"), *[_bits(k, i).alias(w) for i, w in enumerate(WORDS)])
     return masks.groupBy("block").agg(*[F.bit_or(w).alias(w) for w in WORDS])
 
 
@@ -93,7 +94,11 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule]) -> DataFr
     passes = F.lit(True)
     for i, w in enumerate(WORDS):
         passes = passes & (F.col(w).bitwiseAND(_bits(k, i)) == _bits(k, i))
-    tried = own.withColumn("block", _block(k)).join(F.broadcast(bloom_filter(known, "address")), "block", "left")
+    blocks = known.count() // KEYS_PER_BLOCK + 1
+    listed_bits = bloom_filter(known, "address", blocks)
+    tried = own.withColumn("block", _block(k, blocks)).join(
+        F.broadcast(listed_bits) if blocks <= SENT_BLOCKS else listed_bits, "block", "left"
+    )
     tried = tried.withColumn("possible", F.coalesce(passes & F.col("ruled").isNull(), F.lit(False)))
     hits = tried.filter("possible").join(known.withColumn("listed", F.lit(True)), "address", "left")
     rest = tried.filter(~F.col("possible")).withColumn("listed", F.lit(False))

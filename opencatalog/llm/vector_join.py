@@ -27,6 +27,8 @@ from opencatalog.operators.graph import component_labels
 
 MIN_COSINE = 0.98
 AXES = 6
+# Blocks meet by the grid cells that they cover on this many of the leading axes.
+MEETING_AXES = 2
 BLOCK_ROWS = 512
 # Intervals of this many vectors are compared without further halving.
 LEAF_ROWS = 64
@@ -130,6 +132,26 @@ def join_blocks(left: pa.Table, right: pa.Table, same: bool, min_cosine: float,
     return pa.table({"id": ids[linked], "n_links": links[linked].astype(np.int64), "root": ids[root[linked]]})
 
 
+def near_blocks(boxes: DataFrame, width: float) -> DataFrame:
+    """(block, other): blocks of one label and size whose boxes (low, high) come within ``width``, each pair once.
+
+    A block is listed under every grid cell that it covers and looks for others
+    there and in the cells next to it, so distant blocks never meet.
+    """
+    cell = lambda side, i: F.floor(F.col(side)[i] / width)
+    cells = [f"cell{i}" for i in range(MEETING_AXES)]
+    here, there = boxes, boxes.select("label", "size", F.col("block").alias("other"), F.col("low").alias("low2"), F.col("high").alias("high2"))
+    for i, name in enumerate(cells):
+        here = here.withColumn(name, F.explode(F.sequence(cell("low", i), cell("high", i))))
+        there = there.withColumn(name, F.explode(F.sequence(cell("low2", i) - 1, cell("high2", i) + 1)))
+    gaps = [F.greatest(F.lit(0.0), F.col("low")[i] - F.col("high2")[i], F.col("low2")[i] - F.col("high")[i]) for i in range(AXES)]
+    near = (F.col("block") <= F.col("other")) & (sum(g * g for g in gaps) <= width * width)
+    # Of all cells that two blocks share, the first one gives the pair.
+    for i, name in enumerate(cells):
+        near = near & (F.col(name) == F.greatest(cell("low", i), cell("low2", i) - 1))
+    return here.join(there, ["label", "size", *cells]).filter(near).select("block", "other")
+
+
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of every row of ``vectors``.
 
@@ -138,10 +160,12 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     component_id is the smallest vec_id that links lead to, and the row that
     bears it is kept.  Null, zero and non-finite vectors, and rows without a
     label or vec_id, link with nothing; so do vectors of different lengths.
-    Equal vectors are compared once and counted each.  Columns other than
+    Equal vectors are compared once and counted each; different vectors of one
+    vec_id are taken for one, with the links of all.  Columns other than
     vec_id, embedding and label are ignored.
     """
-    rows = vectors.select("vec_id", "embedding", "label")
+    kind = vectors.schema["vec_id"].dataType
+    rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding", "label")
     usable = is_usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
     distinct = stored(
         rows.filter(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
@@ -159,11 +183,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
         F.array(*[F.min(F.get("position", F.lit(i))) for i in every]).alias("low"),
         F.array(*[F.max(F.get("position", F.lit(i))) for i in every]).alias("high"),
     )
-    other = boxes.select("label", "size", F.col("block").alias("other"), F.col("low").alias("low2"), F.col("high").alias("high2"))
-    gaps = [F.greatest(F.lit(0.0), F.col("low")[i] - F.col("high2")[i], F.col("low2")[i] - F.col("high")[i]) for i in every]
-    pairs = boxes.join(other, ["label", "size"]).filter(
-        (F.col("block") <= F.col("other")) & (sum(g * g for g in gaps) <= width * width)
-    ).select("block", "other")
+    pairs = near_blocks(boxes, width)
 
     def join(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         return join_blocks(left, right, key[0] == key[1], min_cosine, width)
@@ -190,4 +210,6 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     )
     linked = rows.filter(usable).join(results, ["label", "embedding"]).select("vec_id", "n_links", "component_id")
     alone = rows.filter(~usable).select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+    return linked.unionByName(alone).select(
+        F.col("vec_id").cast(kind), "n_links", F.col("component_id").cast(kind), F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )

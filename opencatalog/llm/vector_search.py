@@ -8,8 +8,9 @@ A code is split into substrings of 16 bits, each indexed by its values.  Two cod
 that differ in at most r bits agree, in some substring, up to that substring's
 part of r (pigeonhole), so probing the values around a query's substrings
 retrieves every code within the radius.  Those are ranked by their original
-vectors.  The radius then grows until a vector nearer than the last one found
-would hardly lie beyond it.
+vectors.  The radius starts small, so that vectors with close neighbours meet few
+others, and grows until a vector nearer than the last one found would hardly lie
+beyond it.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from opencatalog.llm.storage import stored
 from opencatalog.llm.vectors import as_matrix, fitting_sample, is_usable
 
 BITS = 256
@@ -33,6 +33,8 @@ BLOCK_ROWS = 8192
 BLOCK_QUERIES = 1024
 # Standard deviations of the number of differing bits by which the radius exceeds what is expected.
 MARGIN = 1.0
+# The first radii tried: equal substrings, then one differing bit in each, then what unrelated neighbours need.
+FIRST_RADII = (SUBSTRINGS - 1, 2 * SUBSTRINGS - 1, BITS * 3 // 8)
 
 
 def learn_rotations(sample: np.ndarray, rounds: int = 10, seed: int = 1) -> np.ndarray:
@@ -68,20 +70,44 @@ def substring_radii(radius: int) -> list[int]:
     return [least - (i >= more) for i in range(SUBSTRINGS)]
 
 
+def _differences() -> list[np.ndarray]:
+    """By radius, all differences of up to that many bits between two substrings."""
+    every = np.arange(1 << 16, dtype=np.uint16)
+    bits = np.bitwise_count(every)
+    return [every[bits <= radius] for radius in range(17)]
+
+
 class CodeIndex:
-    """The substrings of a block's codes, each with its values and where they occur."""
+    """The substrings of a block's codes: for each, its values in order and the rows that hold them."""
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
-        parts = codes.view(np.uint16)
-        self.values = [np.unique(parts[:, i], return_inverse=True) for i in range(SUBSTRINGS)]
+        self.differences = _differences()
+        self.parts = []
+        for part in codes.view(np.uint16).reshape(len(codes), -1).T:
+            rows = np.argsort(part, kind="stable")
+            values, first = np.unique(part[rows], return_index=True)
+            self.parts.append((values, np.append(first, len(rows)), rows))
+
+    def probe(self, number: int, value: np.uint16, radius: int) -> np.ndarray:
+        """Rows whose substring ``number`` differs from ``value`` in at most ``radius`` bits."""
+        values, first, rows = self.parts[number]
+        # Each value around is looked up, unless fewer values are stored than would be looked up.
+        if len(self.differences[radius]) < len(values):
+            around = value ^ self.differences[radius]
+            at = np.minimum(np.searchsorted(values, around), len(values) - 1)
+            at = at[values[at] == around]
+        else:
+            at = np.flatnonzero(np.bitwise_count(values ^ value) <= radius)
+        held = first[at + 1] - first[at]
+        return rows[np.repeat(first[at] - np.cumsum(held) + held, held) + np.arange(held.sum())]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Rows of all codes that differ from ``code`` in at most ``radius`` bits."""
         probed = np.zeros(len(self.codes), bool)
-        for (values, where), part, most in zip(self.values, code.view(np.uint16), substring_radii(radius)):
+        for number, (value, most) in enumerate(zip(code.view(np.uint16), substring_radii(radius))):
             if most >= 0:
-                probed |= (np.bitwise_count(values ^ part) <= most)[where]
+                probed[self.probe(number, value, min(most, 16))] = True
         rows = np.flatnonzero(probed)
         return rows[np.bitwise_count(self.codes[rows] ^ code).sum(axis=1, dtype=np.int64) <= radius]
 
@@ -94,7 +120,7 @@ def search_block(queries: pa.Table, block: pa.Table, longest: float, neighbours:
     index, codes = CodeIndex(to_codes(block)), to_codes(queries)
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for query, query_id, code in zip(asked, asked_ids, codes):
-        length, radius = np.linalg.norm(query), BITS * 3 // 8
+        length, radius = np.linalg.norm(query), FIRST_RADII[0]
         while True:
             rows = index.within(code, radius)
             rows = rows[ids[rows] != query_id]
@@ -102,7 +128,7 @@ def search_block(queries: pa.Table, block: pa.Table, longest: float, neighbours:
             if radius >= BITS:
                 break
             if len(rows) < neighbours:
-                radius = min(BITS, radius + BITS // 16)
+                radius = next((r for r in FIRST_RADII if r > radius), min(BITS, radius + BITS // 16))
                 continue
             last = np.partition(scores, -neighbours)[-neighbours]
             share = math.acos(max(-1.0, min(1.0, last / (length * longest)))) / math.pi
@@ -123,17 +149,18 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     double precision; ties go to the smaller vec_id, and a query never finds
     rows of its own vec_id.  Null, zero and non-finite vectors, rows without
     vec_id, and vectors of another length than most take no part.  With fewer
-    candidates than ``neighbours``, all are returned.  Every row is indexed;
+    candidates than ``neighbours``, all are returned.  A repeated query vec_id
+    asks once, with the smallest of its vectors.  Every row is indexed;
     only the rotations are fitted on a bounded sample.
     """
-    spark = vectors.sparkSession
+    spark, kind = vectors.sparkSession, vectors.schema["vec_id"].dataType.simpleString()
     part = is_usable(F.col("embedding")) & F.col("vec_id").isNotNull()
-    known = vectors.select("vec_id", "embedding").filter(part)
+    number = F.col("vec_id").cast("bigint").alias("vec_id")
+    known = vectors.filter(part).select(number, "embedding")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     sizes = known.groupBy(F.size("embedding").alias("size")).agg(F.count("*").alias("n"), F.max(norm).alias("longest"))
     most = sizes.orderBy(F.desc("n"), "size").first()
     if most is None:
-        kind = vectors.schema["vec_id"].dataType.simpleString()
         return spark.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
     known = known.filter(F.size("embedding") == most["size"])
     longest = most["longest"]
@@ -154,7 +181,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
                                              names=[*batch.schema.names, "code"])
 
     fields = f"vec_id bigint, embedding {vectors.schema['embedding'].dataType.simpleString()}, code binary"
-    asked = queries.select("vec_id", "embedding").filter(part & (F.size("embedding") == most["size"]))
+    asked = queries.filter(part & (F.size("embedding") == most["size"])).groupBy(number).agg(F.min("embedding").alias("embedding"))
     blocks = math.ceil(most["n"] / BLOCK_ROWS)
     query_blocks = math.ceil(max(1, asked.count()) / BLOCK_QUERIES)
     bucket = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
@@ -166,5 +193,5 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = NE
     )
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= neighbours).select(
-        "query_id", "rank", "vec_id", "score"
+        F.col("query_id").cast(kind), "rank", F.col("vec_id").cast(kind), "score"
     )

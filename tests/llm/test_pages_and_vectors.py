@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from opencatalog.llm import main_text, url_filter, vector_join, vector_search
 from opencatalog.llm.url_filter import Rule
@@ -93,7 +95,9 @@ def test_urls_are_judged_by_rule_then_list(spark):
     assert url_filter.judge_urls(pages, listed.limit(0), rules).filter("verdict = 'block'").count() == 1
 
 
-def test_filter_knows_every_listed_key(spark):
+@pytest.mark.parametrize("sent_blocks", [1 << 20, 0])
+def test_filter_knows_every_listed_key(spark, monkeypatch, sent_blocks):
+    monkeypatch.setattr(url_filter, "SENT_BLOCKS", sent_blocks)
     keys = spark.range(5000).selectExpr("concat('k', id) AS address")
     pages = keys.selectExpr("address AS page_id", "concat('http://h.net/', address) AS url")
     rows = url_filter.judge_urls(pages, pages.filter("page_id < 'k3'"), []).collect()
@@ -157,3 +161,53 @@ def test_pigeonhole_parts_cover_the_radius():
     for radius in range(257):
         parts = vector_search.substring_radii(radius)
         assert sum(p + 1 for p in parts) == radius + 1
+
+
+def test_probing_finds_every_code_within_the_radius():
+    drawn = np.random.default_rng(3)
+    codes = drawn.integers(0, 1 << 63, (500, 4), dtype=np.uint64)
+    codes[100:200] = codes[0] ^ (np.uint64(1) << drawn.integers(0, 63, (100, 4), dtype=np.uint64))
+    index = vector_search.CodeIndex(codes)
+    for radius in (0, 4, 15, 16, 31, 96, 130, 256):
+        for code in codes[[0, 150, 300]]:
+            bits = np.bitwise_count(codes ^ code).sum(axis=1)
+            assert index.within(code, radius).tolist() == np.flatnonzero(bits <= radius).tolist()
+
+
+def test_close_neighbours_meet_few_vectors(monkeypatch):
+    """Where vectors lie in clusters of 50, a query probes few others, however many clusters there are."""
+    met = []
+    probe = vector_search.CodeIndex.probe
+    monkeypatch.setattr(vector_search.CodeIndex, "probe", lambda *a: met.append(len(rows := probe(*a))) or rows)
+    probed = []
+    for clusters in (40, 160):
+        drawn = np.random.default_rng(4)
+        x = drawn.normal(size=(clusters, 64)).repeat(50, 0) + drawn.normal(size=(clusters * 50, 64)) * 0.05
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        extended = vector_search._extended(x, 1.0)
+        codes = vector_search._codes(extended, vector_search.learn_rotations(extended))
+        table = pa.table({"vec_id": np.arange(len(x)), "embedding": x.tolist(), "code": [c.tobytes() for c in codes]})
+        met.clear()
+        found = vector_search.search_block(table.slice(0, 40), table, 1.0, 20)
+        assert all(v < 50 for v in found["vec_id"].to_pylist())
+        probed.append(sum(met) / 40 / vector_search.SUBSTRINGS)
+    assert probed[0] < 100 and probed[1] < 2 * probed[0], probed
+
+
+def test_near_blocks_against_all_pairs(spark):
+    drawn = np.random.default_rng(5)
+    low = drawn.normal(size=(60, vector_join.AXES)) * 0.3
+    high = low + drawn.exponential(0.1, low.shape)
+    boxes = [(int(i % 2), 8, i, low[i].tolist(), high[i].tolist()) for i in range(60)]
+    got = vector_join.near_blocks(spark.createDataFrame(boxes, "label int, size int, block bigint, low array<double>, high array<double>"), 0.2)
+    gap = lambda i, j: np.maximum(0, np.maximum(low[i] - high[j], low[j] - high[i]))
+    want = [(i, j) for i in range(60) for j in range(i, 60, 2) if (gap(i, j) ** 2).sum() <= 0.04]
+    assert sorted(map(tuple, got.collect())) == want and len(want) < 900
+
+
+def test_ids_of_another_type_and_repeated_queries(spark):
+    few = _vectors(spark, [(i, [1.0, float(i)], 1) for i in range(5)]).withColumn("vec_id", F.col("vec_id").cast("int"))
+    asked = few.filter("vec_id = 1")
+    assert [r.vec_id for r in vector_search.nearest_vectors(few, asked.unionByName(asked)).orderBy("rank").collect()] == [4, 3, 2, 0]
+    got = vector_join.near_duplicate_vectors(few)
+    assert dict(got.dtypes)["component_id"] == "int" and got.filter("kept").count() == 3
