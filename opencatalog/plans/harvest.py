@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import astuple
 from functools import partial
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from opencatalog.operators import changes as ch
 from opencatalog.operators import harvest as hv
+from opencatalog.operators import history as hs
 from opencatalog.operators.ranking import ranked_search
 from opencatalog.operators.ranking import search_alerts as alerts
 from opencatalog.plans.search import request_keys
@@ -20,6 +22,8 @@ from opencatalog.sources.tables import read_table, spread_rows
 
 # 2026-07-01 UTC: the time of the earlier harvest that the report replays.
 EARLIER = 1_782_864_000
+# The year whose months the history of resources follows.
+HISTORY_YEAR = 2026
 REPORTED = ("blobs", "domains", "resources", "resource_columns", "column_postings")
 
 
@@ -87,3 +91,22 @@ def search_alerts(spark: SparkSession, root: str, state_dir: str | None = None)
     state = stored_catalog(spark, root, state_dir)
     requests = request_keys(read_table(spark, root, "search_requests"))
     return alerts(requests, state.table("document_terms"), state.table("envelopes"))
+
+
+def resource_history(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Every metadata version of each dataset with the months of ``HISTORY_YEAR`` in which it held.
+
+    Month 0 is the state of ``blob_store``; the last month sees all files.  The
+    history is kept in ``state_dir`` (a fresh folder by default), where a run
+    goes on after the last month that was published.
+    """
+    folder = state_dir or new_run_dir(spark, "history")
+    history = State.current(spark, folder)
+    ends = [int(dt.datetime(HISTORY_YEAR, m, 1, tzinfo=dt.timezone.utc).timestamp()) for m in range(2, 13)]
+    history = hs.record_history(
+        history if history.places else hs.new_history(spark, folder),
+        spread_rows(read_table(spark, root, "blob_store")), read_table(spark, root, "catalog_files"), [*ends, None],
+    )
+    return history.table("history").select(
+        "resource_id", F.col("from_period").alias("from_month"), F.col("to_period").alias("to_month"), "domain", "name"
+    )
