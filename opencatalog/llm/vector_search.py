@@ -70,45 +70,39 @@ def substring_radii(radius: int) -> list[int]:
     return [least - (i >= more) for i in range(SUBSTRINGS)]
 
 
-def _differences() -> list[np.ndarray]:
-    """By radius, all differences of up to that many bits between two substrings."""
-    every = np.arange(1 << 16, dtype=np.uint16)
-    bits = np.bitwise_count(every)
-    return [every[bits <= radius] for radius in range(17)]
-
-
 class CodeIndex:
-    """The substrings of a block's codes: for each, its values in order and the rows that hold them."""
+    """The substrings of a block's codes, each with its values and where they occur."""
+
+    # The value itself and those that differ from it in one bit.
+    AROUND = np.concatenate([[0], 1 << np.arange(16)]).astype(np.uint32)
+    NUMBERS = np.arange(SUBSTRINGS, dtype=np.uint32) << 16
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
-        self.differences = _differences()
-        self.parts = []
-        for part in codes.view(np.uint16).reshape(len(codes), -1).T:
-            rows = np.argsort(part, kind="stable")
-            values, first = np.unique(part[rows], return_index=True)
-            self.parts.append((values, np.append(first, len(rows)), rows))
-
-    def probe(self, number: int, value: np.uint16, radius: int) -> np.ndarray:
-        """Rows whose substring ``number`` differs from ``value`` in at most ``radius`` bits."""
-        values, first, rows = self.parts[number]
-        # Each value around is looked up, unless fewer values are stored than would be looked up.
-        if len(self.differences[radius]) < len(values):
-            around = value ^ self.differences[radius]
-            at = np.minimum(np.searchsorted(values, around), len(values) - 1)
-            at = at[values[at] == around]
-        else:
-            at = np.flatnonzero(np.bitwise_count(values ^ value) <= radius)
-        held = first[at + 1] - first[at]
-        return rows[np.repeat(first[at] - np.cumsum(held) + held, held) + np.arange(held.sum())]
+        parts = codes.view(np.uint16).reshape(-1, SUBSTRINGS)
+        self.values = [np.unique(part, return_inverse=True) for part in parts.T]
+        # Every substring's number and value in order, to be looked up.
+        keys = (parts | self.NUMBERS).ravel()
+        order = np.argsort(keys)
+        self.keys, self.rows = keys[order], order // SUBSTRINGS
+
+    def probe(self, code: np.ndarray, radii: list[int]) -> np.ndarray:
+        """Rows of which some substring differs from the code's in at most that substring's part of the radius."""
+        own = code.view(np.uint16)
+        if max(radii) <= 1:
+            around = (own | self.NUMBERS)[:, None] ^ self.AROUND
+            sought = around[np.array([0] + [1] * 16) <= np.array(radii)[:, None]]
+            first, end = np.searchsorted(self.keys, sought), np.searchsorted(self.keys, sought, "right")
+            return np.unique(np.concatenate([self.rows[i:j] for i, j in zip(first, end) if i < j] or [self.rows[:0]]))
+        # So many values lie around that comparing the stored ones takes less.
+        probed = np.zeros(len(self.codes), bool)
+        for (values, where), part, most in zip(self.values, own, radii):
+            probed |= (np.bitwise_count(values ^ part) <= most)[where]
+        return np.flatnonzero(probed)
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """Rows of all codes that differ from ``code`` in at most ``radius`` bits."""
-        probed = np.zeros(len(self.codes), bool)
-        for number, (value, most) in enumerate(zip(code.view(np.uint16), substring_radii(radius))):
-            if most >= 0:
-                probed[self.probe(number, value, min(most, 16))] = True
-        rows = np.flatnonzero(probed)
+        rows = self.probe(code, substring_radii(radius))
         return rows[np.bitwise_count(self.codes[rows] ^ code).sum(axis=1, dtype=np.int64) <= radius]
 
 

@@ -190,7 +190,7 @@ def test_close_neighbours_meet_few_vectors(monkeypatch):
         met.clear()
         found = vector_search.search_block(table.slice(0, 40), table, 1.0, 20)
         assert all(v < 50 for v in found["vec_id"].to_pylist())
-        probed.append(sum(met) / 40 / vector_search.SUBSTRINGS)
+        probed.append(sum(met) / 40)
     assert probed[0] < 100 and probed[1] < 2 * probed[0], probed
 
 
