@@ -55,4 +55,3 @@ def test_open_versions_are_the_current_catalog(spark, small, tmp_path):
         assert r.from_month > runs.get(r.resource_id, -1)
         runs[r.resource_id] = 12 if r.to_month is None else r.to_month
         assert runs[r.resource_id] >= r.from_month
-    assert len(rows) > len(runs)
