@@ -125,7 +125,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
     """(src, dst): pairs of different ``bits`` with ``max_bits`` differing bits at most (3 is the most possible)."""
     if not 0 <= max_bits <= 3:
         raise ValueError("the keys find up to 3 differing bits")
-    met = _keyed(fingerprints, True, "src").join(_keyed(fingerprints, False, "dst"), "key")
+    # A fingerprint's keys take far more room than its table's size suggests, so neither side may be broadcast.
+    met = _keyed(fingerprints, True, "src").join(_keyed(fingerprints, False, "dst").hint("merge"), "key")
     return met.filter(
         (F.col("src") < F.col("dst")) & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)
     ).select("src", "dst").distinct()
@@ -143,11 +144,11 @@ def near_duplicates(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS, max
     marked = stored(with_fingerprints(docs, words_per_shingle), "fingerprints")
     distinct = stored(marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     labels = component_labels(linked_fingerprints(distinct, max_bits))
-    grouped = distinct.join(labels, F.col("bits") == F.col("node"), "left").select(
+    grouped = distinct.join(labels.hint("merge"), F.col("bits") == F.col("node"), "left").select(
         "bits", "first_id", F.coalesce("component_id", "bits").alias("root")
     )
     firsts = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = grouped.join(firsts, "root").select("bits", "component_id")
-    return marked.join(components, "bits").select(
+    components = grouped.join(firsts.hint("merge"), "root").select("bits", "component_id")
+    return marked.join(components.hint("merge"), "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )

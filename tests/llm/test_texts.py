@@ -120,6 +120,24 @@ def test_groups_of_odd_documents(odd):
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fingerprint_keys_are_never_broadcast(spark):
+    # A short table of fingerprints has seventy times as many keys, too many for Spark's driver.
+    df = spark.createDataFrame([(i,) for i in range(5)], "bits bigint")
+    assert "Broadcast" not in _plan(simhash.linked_fingerprints(df))
+
+
+def test_groups_of_documents_are_never_broadcast(spark):
+    docs = spark.createDataFrame([((False, i, i), "one two three four") for i in range(5)], "doc_id struct<no_id boolean, id bigint, row bigint>, text string")
+    groups = simhash.near_duplicates(docs)
+    assert "Broadcast" not in _plan(groups)
+    assert {r.component_id.id for r in groups.collect()} == {0}
+
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     root = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet")
