@@ -156,3 +156,17 @@ def test_download_folders(spark, tmp_path):
     (tmp_path / "top.json").unlink()
     read = file_contents(str(tmp_path), "blob")(spark.createDataFrame([("a/x.txt",)], "path string")).collect()
     assert [(r.path, bytes(r.blob)) for r in read] == [("a/x.txt", b"{}")]
+
+
+def test_fields_are_counted_for_some_envelopes_at_a_time():
+    import pandas as pd
+
+    from opencatalog.operators.column_profile import ENVELOPES_AT_ONCE, field_counts
+
+    n = 2 * ENVELOPES_AT_ONCE + 1
+    # One long batch of made-up envelopes, half of them without a domain.
+    batch = pd.DataFrame({"domain": [None if i % 2 else "a" for i in range(n)], "envelope": ['{"x": [1, 2]}'] * n})
+    found = list(field_counts(iter([batch])))
+    assert len(found) == 3 and max(map(len, found)) == 4
+    total = pd.concat(found).groupby(["domain", "field", "kind"], dropna=False)[["resources", "occurrences"]].sum()
+    assert total.loc[("a", "x[]", "number")].tolist() == [ENVELOPES_AT_ONCE + 1, 2 * ENVELOPES_AT_ONCE + 2]
