@@ -23,9 +23,11 @@ from opencatalog.operators.ranking import document_terms
 from opencatalog.operators.search import column_text_index, resource_text_index
 from opencatalog.operators.shred import COLUMN_ARRAYS, RESOURCE_COLUMNS, column_rows, envelope_structs, resource_schema
 from opencatalog.session import new_run_dir
-from opencatalog.sources.state import Change, State, found_buckets
+from opencatalog.sources.state import BUCKETS, Change, State, bucket_of, found_buckets
 
 PLACE = ["mtime", "path", "pos"]
+# About so many bytes of resource documents are indexed by one task.
+LOT_BYTES = 32 << 20
 JSON_COLUMNS = ("metadata", "classification", "owner", "creator", "resource")
 # The tables of a state that others read, with their keys.
 KEYS = {
@@ -70,7 +72,8 @@ def changed_blobs(files: DataFrame, state: State, contents: Callable[[DataFrame]
     they come from the column ``content`` of ``files``.
     """
     listing = compare_listing(files.select("path", "mtime"), state.table("blobs"))
-    newer = listing.filter("candidate").select("path", F.col("disk_mtime").alias("mtime"), F.col("blob_checksum").alias("stored"))
+    # Stored first, so that Spark knows how short the list is and need not move the files' bytes to join them.
+    newer = kept(listing.filter("candidate").select("path", F.col("disk_mtime").alias("mtime"), F.col("blob_checksum").alias("stored")), "newer_files")
     with_bytes = contents(newer) if contents else newer.join(files.select("path", F.col("content").alias("blob")), "path")
     hashed = with_bytes.withColumn("blob_checksum", checksum(F.col("blob")))
     return hashed.filter(~F.col("blob_checksum").eqNullSafe(F.col("stored"))).select("path", "mtime", "blob", "blob_checksum")
@@ -85,8 +88,15 @@ def _envelopes(blobs: DataFrame) -> DataFrame:
     )
 
 
-def _column_rows(resources: DataFrame) -> DataFrame:
-    return column_rows(resources.withColumn("r", F.from_json("resource", resource_schema(COLUMN_ARRAYS), LENIENT_JSON)))
+def _in_lots(resources: DataFrame) -> DataFrame:
+    """The resources' texts and column arrays, dealt to tasks by ``lot``, a part of a bucket.
+
+    All that is made from a resource stays in its task: these rows are far shorter than their tokens.
+    """
+    size = resources.agg(F.sum(F.octet_length("resource"))).first()[0] or 0
+    lots = BUCKETS * max(1, -(-size // (BUCKETS * LOT_BYTES)))
+    columns = F.from_json("resource", resource_schema(COLUMN_ARRAYS), LENIENT_JSON)
+    return resources.select("resource_id", "name", "description", columns.alias("r"), bucket_of("resource_id", lots).alias("lot")).repartition(lots, "lot")
 
 
 def apply_blobs(state: State, changed: DataFrame) -> State:
@@ -102,24 +112,30 @@ def apply_blobs(state: State, changed: DataFrame) -> State:
     blobs = state.table("blobs", path_buckets).join(paths, "path", "left_anti").unionByName(changed.drop("blob"))
     rejects = catalog_rejects(changed.select("path", "mtime", F.octet_length("blob").cast("bigint").alias("size"), F.col("blob").alias("content")))
     rejects = state.table("rejects", path_buckets).join(paths, "path", "left_anti").unionByName(rejects)
-    unknown = changed.select("blob_checksum", "blob").dropDuplicates(["blob_checksum"]).join(
+    # One file of each new checksum, chosen by path, so that the bytes stay where they are.
+    unknown = kept(changed.groupBy("blob_checksum").agg(F.min("path").alias("path")).join(
         state.table("contents").select("blob_checksum"), "blob_checksum", "left_anti"
-    )
+    ).select("path"), "new_contents")
+    contents = changed.join(unknown, "path", "left_semi").select("blob_checksum", "blob")
     places = state.table("envelopes", buckets).join(paths, "path", "left_anti").unionByName(new.select("resource_id", *PLACE, "domain"))
     after = state.with_tables(
         Change("blobs", blobs, "path", path_buckets),
         Change("rejects", rejects, "path", path_buckets),
-        Change("contents", unknown, "blob_checksum", add=True),
+        Change("contents", contents, "blob_checksum", add=True, in_place=True),
         Change("envelopes", places, "resource_id", buckets),
     )
 
     resources = kept(_current(state, after, new, affected, buckets), "current_resources")
-    columns = _column_rows(resources)
-    column_postings, resource_postings = column_text_index(columns), resource_text_index(resources)
+    lots = _in_lots(resources)
+    columns = column_rows(lots, ("lot",))
+    column_postings, resource_postings = column_text_index(columns), resource_text_index(lots)
 
     def changed_table(name: str, rows: DataFrame, *sort: str) -> Change:
-        untouched = state.table(name, buckets).join(affected, "resource_id", "left_anti")
-        return Change(name, untouched.unionByName(rows), "resource_id", buckets, sort)
+        names = state.layouts[name].names
+        rows = rows.select(names)
+        if any(state.places[name].get(b) for b in buckets):
+            rows = state.table(name, buckets).join(affected, "resource_id", "left_anti").select(names).unionByName(rows)
+        return Change(name, rows, "resource_id", buckets, sort, in_place=name != "resources")
 
     return after.with_tables(
         Change("domains", after.table("envelopes").select("domain").distinct(), "domain"),

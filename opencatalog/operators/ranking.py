@@ -21,12 +21,15 @@ DAY = 86_400_000_000
 
 
 def document_terms(column_postings: DataFrame, resource_postings: DataFrame) -> DataFrame:
-    """(resource_id, term, tf, dl): occurrences of each term in a resource's document, and the document's tokens."""
+    """(resource_id, term, tf, dl): occurrences of each term in a resource's document, and the document's tokens.
+
+    Both have a column ``lot``, the same for all rows of a resource; rows that lie together by lot aren't moved.
+    """
+    key = ["lot", "resource_id"]
     n = F.size("positions").cast("bigint").alias("n")
-    both = column_postings.select("resource_id", "term", n).unionByName(resource_postings.select("resource_id", "term", n))
-    terms = both.groupBy("resource_id", "term").agg(F.sum("n").alias("tf"))
-    lengths = both.groupBy("resource_id").agg(F.sum("n").alias("dl"))
-    return terms.join(lengths, "resource_id").select("resource_id", "term", "tf", "dl")
+    both = column_postings.select(*key, "term", n).unionByName(resource_postings.select(*key, "term", n))
+    terms = both.groupBy(*key, "term").agg(F.sum("n").alias("tf"))
+    return terms.select("resource_id", "term", "tf", F.sum("tf").over(Window.partitionBy(*key)).alias("dl"))
 
 
 def matching_documents(terms: DataFrame, keys: DataFrame) -> DataFrame:
@@ -42,14 +45,14 @@ def matching_documents(terms: DataFrame, keys: DataFrame) -> DataFrame:
     per_key = counted.groupBy("term_key").agg(
         F.count("*").alias("tokens"), F.min(F.struct("n", "term")).alias("rarest"), F.count_if(F.col("n").isNull()).alias("unknown")
     ).filter("unknown = 0")
-    candidates = per_key.select("term_key", "tokens", F.col("rarest.term").alias("term")).join(terms, "term").select(
-        "term_key", "tokens", "resource_id"
-    )
-    found = candidates.join(counted, "term_key").join(terms, ["term", "resource_id"])
-    complete = found.groupBy("term_key", "resource_id", "tokens").agg(
-        F.sort_array(F.collect_list(F.struct("term", "tf", "dl", "n"))).alias("found")
-    )
-    return complete.filter(F.size("found") == F.col("tokens")).select("term_key", "resource_id", "found")
+    candidates = per_key.select("term_key", "tokens", F.col("rarest.term").alias("term"), F.col("rarest.n").alias("n")).join(terms, "term")
+    token = F.struct("term", "tf", "dl", "n")
+    # A key of one token is answered by that token's rows alone.
+    single = candidates.filter("tokens = 1").select("term_key", "resource_id", F.array(token).alias("found"))
+    several = candidates.filter("tokens > 1").select("term_key", "tokens", "resource_id")
+    found = several.join(counted, "term_key").join(terms, ["term", "resource_id"])
+    complete = found.groupBy("term_key", "resource_id", "tokens").agg(F.sort_array(F.collect_list(token)).alias("found"))
+    return single.unionByName(complete.filter(F.size("found") == F.col("tokens")).select("term_key", "resource_id", "found"))
 
 
 def ranked_search(requests: DataFrame, terms: DataFrame, resources: DataFrame, default_rows: int = 5) -> DataFrame:

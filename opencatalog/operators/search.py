@@ -55,17 +55,22 @@ def sorted_for_storage(postings: DataFrame, key: str = "resource_id", partitions
     return ranged.sortWithinPartitions("term", key)
 
 
+def _lot(df: DataFrame) -> list[str]:
+    """The column by which rows were dealt to tasks, if there is one: grouping by it too moves no rows."""
+    return [c for c in df.columns if c == "lot"]
+
+
 def column_text_index(columns: DataFrame) -> DataFrame:
-    """Postings over column field names, display names and descriptions."""
-    return postings(columns, ["resource_id", "field_number"], COLUMN_FIELDS).select(
-        "resource_id", "field_number", "field", "term", "positions"
+    """Postings over column field names, display names and descriptions; a column ``lot`` is kept."""
+    return postings(columns, [*_lot(columns), "resource_id", "field_number"], COLUMN_FIELDS).select(
+        *_lot(columns), "resource_id", "field_number", "field", "term", "positions"
     )
 
 
 def resource_text_index(resources: DataFrame) -> DataFrame:
-    """Postings over resource names and descriptions."""
-    return postings(resources, ["resource_id"], RESOURCE_FIELDS).select(
-        "resource_id", "field", "term", "positions"
+    """Postings over resource names and descriptions; a column ``lot`` is kept."""
+    return postings(resources, [*_lot(resources), "resource_id"], RESOURCE_FIELDS).select(
+        *_lot(resources), "resource_id", "field", "term", "positions"
     )
 
 

@@ -36,7 +36,10 @@ def found_buckets(keys: DataFrame, key: str, buckets: int = BUCKETS) -> set[int]
 
 @dataclass(frozen=True)
 class Change:
-    """Rows that replace those buckets of a table (all by default) that they fall into, or with ``add`` join what is there."""
+    """Rows that replace those buckets of a table (all by default) that they fall into, or with ``add`` join what is there.
+
+    With ``in_place``, tasks write the rows that they hold, instead of bringing each bucket's rows together first.
+    """
 
     table: str
     rows: DataFrame
@@ -44,6 +47,7 @@ class Change:
     buckets: set[int] | None = None
     sort: tuple[str, ...] = ()
     add: bool = False
+    in_place: bool = False
 
 
 @dataclass(frozen=True)
@@ -93,7 +97,8 @@ class State:
     def _write(self, change: Change) -> dict[int, str]:
         """The folder of each bucket that the change has rows for."""
         path = new_run_dir(self.spark, f"{change.table}_buckets")
-        dealt = change.rows.withColumn("bucket", bucket_of(change.key)).repartition("bucket")
+        rows = change.rows.withColumn("bucket", bucket_of(change.key))
+        dealt = rows if change.in_place else rows.repartition("bucket")
         dealt.sortWithinPartitions("bucket", *change.sort).write.partitionBy("bucket").parquet(path)
         names = [n for n in folder_names(self.spark, path) if n.startswith("bucket=")]
         return {int(n.partition("=")[2]): f"{path}/{n}" for n in names}

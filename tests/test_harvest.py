@@ -72,6 +72,13 @@ def test_harvests_build_on_each_other(spark, first, tmp_path, monkeypatch):
     assert hv.harvest(after, _files(spark, *SECOND)) is after
 
 
+def test_tokens_stay_in_the_task_of_their_resource(spark, first):
+    lots = hv._in_lots(first.table("resources"))
+    columns, resources = hv.column_text_index(hv.column_rows(lots, ("lot",))), hv.resource_text_index(lots)
+    moves = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (columns, resources, hv.document_terms(columns, resources))]
+    assert moves == [1, 1, 2]
+
+
 @pytest.fixture(scope="module")
 def stored(spark, sf, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("catalog"))
