@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opencatalog.functions.json import LENIENT_JSON, canonical_json
@@ -190,14 +190,21 @@ def compare_states(old: State, new: State, name: str) -> Difference:
     key = KEYS[name]
     values = [c for c in new.layouts[name].names if c not in key and c not in (*PLACE[1:], *(["mtime"] if name == "resources" else []))]
     content = [(canonical_json(F.col(c)) if c in JSON_COLUMNS and name == "resources" else F.col(c)).alias(c) for c in values]
-    row = F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256) if content else F.lit("")
+    # Two rows of one key are compared, so 64 bits tell them apart; a null doesn't change the hash, so nulls count by themselves.
+    row = F.xxhash64(*content, *[F.col(c).isNull() for c in values]) if content else F.lit(0).cast("bigint")
 
     def side(state: State, number: int) -> DataFrame:
         return state.table(name, buckets).select(*key, row.alias("row"), F.lit(number).alias("side"))
 
-    both = side(old, 0).unionByName(side(new, 1)).groupBy(*key).agg(
-        F.max(F.when(F.col("side") == 0, F.col("row"))).alias("old"), F.max(F.when(F.col("side") == 1, F.col("row"))).alias("new")
-    )
+    def versions(rows: DataFrame, by: list[str], value: Column, combine: Callable[[Column], Column]) -> DataFrame:
+        return rows.groupBy(*by).agg(*[combine(F.when(F.col("side") == i, value)).alias(n) for i, n in enumerate(("old", "new"))])
+
+    rows = side(old, 0).unionByName(side(new, 1))
+    if len(key) > 1:
+        # Most resources have the same rows in both states; only the others' rows are compared one by one.
+        whole = versions(rows, key[:1], F.xxhash64(*key, "row"), F.bit_xor)
+        rows = rows.join(kept(whole.filter(~F.col("old").eqNullSafe(F.col("new"))).select(key[0]), "changed_resources"), key[0], "left_semi")
+    both = versions(rows, key, F.col("row"), F.max)
     n = both.agg(
         F.count_if(F.col("old").isNull()).alias("inserted"), F.count_if(F.col("old") != F.col("new")).alias("updated"),
         F.count_if(F.col("new").isNull()).alias("deleted"),

@@ -72,6 +72,15 @@ def test_harvests_build_on_each_other(spark, first, tmp_path, monkeypatch):
     assert hv.harvest(after, _files(spark, *SECOND)) is after
 
 
+def test_only_changed_resources_are_compared_row_by_row(spark, first, tmp_path, monkeypatch):
+    after = hv.harvest(hv.new_state(spark, str(tmp_path)), _files(spark, *MANY, _file("a/f.json", 5, ("r1", "new words"), ("r2", "stays")), FIRST[3]))
+    compared = []
+    monkeypatch.setattr(hv, "kept", lambda df, name, real=hv.kept: compared.extend(r[0] for r in df.collect()) or real(df, name))
+    # The second column is named by the text, whose first word differs.
+    assert hv.compare_states(first, after, "column_postings") == hv.Difference("column_postings", 1, 0, 1, after.table("column_postings").count())
+    assert compared == ["r1"]
+
+
 def test_tokens_stay_in_the_task_of_their_resource(spark, first):
     lots = hv._in_lots(first.table("resources"))
     columns, resources = hv.column_text_index(hv.column_rows(lots, ("lot",))), hv.resource_text_index(lots)
