@@ -189,21 +189,17 @@ def bm25_column_search(columns: DataFrame, term: str, limit: int = 100, k1: floa
 def term_matches(columns: DataFrame, keys: DataFrame) -> DataFrame:
     """Columns whose description holds every token of each term key.
 
-    ``keys`` has (term_key, term_tokens).  Tokens are joined as an equi-join on
-    the token, then a column matches a key when all of the key's distinct
-    tokens were found.  Keys without tokens match nothing.
+    ``keys`` has (term_key, term_tokens); keys without tokens match nothing.  A
+    column is compared with the keys whose longest token it holds, and tells by
+    its own tokens whether it holds the others, so no matches are kept for grouping.
     """
-    key_tokens = keys.select(
-        "term_key", F.size(F.array_distinct("term_tokens")).alias("_k"), F.explode(F.array_distinct("term_tokens")).alias("token")
-    )
-    col_tokens = columns.select(
-        "resource_id", "field_number", F.explode(F.array_distinct(folded_tokens(F.col("description")))).alias("token")
-    )
+    longest = F.array_max(F.transform("term_tokens", lambda t: F.struct(F.length(t).alias("length"), t.alias("token"))))["token"]
+    wanted = keys.select("term_key", "term_tokens", longest.alias("token"))
+    held = columns.select("resource_id", "field_number", folded_tokens(F.col("description")).alias("held"))
     return (
-        col_tokens.join(key_tokens, "token")
-        .groupBy("term_key", "_k", "resource_id", "field_number")
-        .agg(F.count("*").alias("_found"))
-        .filter(F.col("_found") == F.col("_k"))
+        held.select("*", F.explode(F.array_distinct("held")).alias("token"))
+        .join(wanted, "token")
+        .filter(F.forall("term_tokens", lambda t: F.array_contains("held", t)))
         .select("term_key", "resource_id", "field_number")
     )
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opencatalog.functions.text import fold, fold_py, highlight
+from opencatalog.operators import search
 from opencatalog.plans import search as jobs
 
 
@@ -131,3 +132,11 @@ def test_batch_search_and_stats(spark, sf, catalog):
     }
     got_stats = {r.term_key: (r.requests, r.matching_columns, r.matching_resources) for r in jobs.search_term_stats(spark, sf).collect()}
     assert got_stats == want_stats
+
+
+def test_terms_match_without_grouping(spark):
+    columns = spark.createDataFrame([("r", 1, "Café water main"), ("r", 2, "main main"), ("s", 1, None), ("t", 1, "water")], "resource_id string, field_number int, description string")
+    terms = {"water": ["water"], "main cafe": ["main", "cafe"], "main main": ["main", "main"], "": [], "main gas": ["main", "gas"]}
+    matches = search.term_matches(columns, spark.createDataFrame(list(terms.items()), "term_key string, term_tokens array<string>"))
+    assert sorted(map(tuple, matches.collect())) == [("main cafe", "r", 1), ("main main", "r", 1), ("main main", "r", 2), ("water", "r", 1), ("water", "t", 1)]
+    assert "Aggregate" not in matches._jdf.queryExecution().optimizedPlan().toString()
