@@ -46,6 +46,13 @@ def test_dependencies(spark, monkeypatch):
     assert set(map(tuple, got)) == _expected_dependencies(files) and got
 
 
+def test_dependencies_sort_no_cells(spark):
+    records = spark.createDataFrame([("f", i, 3, [str(i % n) for n in (4, 2, 3)]) for i in range(1200)], RECORD)
+    result = dependencies.dataset_dependencies(records)
+    assert {(r.cid_a, r.cid_b) for r in result.collect()} == {(0, 1)}
+    assert "SortAggregate" not in result._jdf.queryExecution().executedPlan().toString()
+
+
 def _dataset_files(root):
     import re
 
