@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from opencatalog.functions.cells import cell_type, integer_value
 from opencatalog.functions.timestamps import iso_timestamp
-from opencatalog.operators.datasets import all_cells, dataset_id
+from opencatalog.operators.datasets import dataset_id
 from opencatalog.operators.typed import spark_type, table_name
 
 DATE_PREFIX = r"^\d{4}-\d{2}-\d{2}"
@@ -72,31 +72,25 @@ def typed_cells(records: DataFrame, mapping: DataFrame) -> DataFrame:
     as_bigint, as_timestamp, as_date, failed.  Partitioned by table and block of
     records, so that a dataset is written to few files and a large one by many tasks.
     """
-    cells = all_cells(records).filter(F.col("record") > 0)
-    joined = cells.join(mapping.select("path", "cid", "dataset_id", "target_type"), ["path", "cid"])
+    per_file = mapping.groupBy("path", table_name(F.col("dataset_id")).alias("table_name")).agg(F.collect_list(F.struct("cid", "target_type")).alias("columns"))
+    # Whole records are dealt to tasks, which split them into cells: there are far fewer of them.
+    dealt = records.filter(F.col("record") > 0).join(per_file, "path").select(
+        "table_name", "path", F.col("record").alias("row_number"), "cells", "columns"
+    ).repartition("table_name", F.floor(F.col("row_number") / RECORDS_PER_FILE))
+    cells = dealt.select("table_name", "path", "row_number", "cells", F.explode("columns").alias("c")).select(
+        "table_name", "path", "row_number", "c.cid", F.get("cells", F.col("c.cid")).alias("value"), "c.target_type"
+    )
     v = F.col("value")
     t = F.col("target_type")
-    as_bigint = F.when((t == "bigint") & (cell_type(v) == "integer"), integer_value(v))
-    as_ts = F.when(t == "timestamp", iso_timestamp(v))
-    as_date = F.when((t == "date") & v.rlike(DATE_PREFIX), F.substring(v, 1, 10).try_cast("date"))
-    converted = (
-        F.when(t == "bigint", as_bigint.isNotNull())
-        .when(t == "timestamp", as_ts.isNotNull())
-        .when(t == "date", as_date.isNotNull())
-        .otherwise(F.lit(True))
+    typed = cells.select(
+        "*",
+        F.when((t == "bigint") & (cell_type(v) == "integer"), integer_value(v)).alias("as_bigint"),
+        F.when(t == "timestamp", iso_timestamp(v)).alias("as_timestamp"),
+        F.when((t == "date") & v.rlike(DATE_PREFIX), F.substring(v, 1, 10).try_cast("date")).alias("as_date"),
     )
-    return joined.select(
-        table_name(F.col("dataset_id")).alias("table_name"),
-        "path",
-        F.col("record").alias("row_number"),
-        "cid",
-        "value",
-        "target_type",
-        as_bigint.alias("as_bigint"),
-        as_ts.alias("as_timestamp"),
-        as_date.alias("as_date"),
-        (v.isNotNull() & ~converted).alias("failed"),
-    ).repartition("table_name", F.floor(F.col("row_number") / RECORDS_PER_FILE))
+    # Only the column of the cell's own type can be set.
+    is_typed = F.col("as_bigint").isNotNull() | F.col("as_timestamp").isNotNull() | F.col("as_date").isNotNull()
+    return typed.withColumn("failed", v.isNotNull() & t.isin("bigint", "timestamp", "date") & ~is_typed)
 
 
 def typed_table(cells: DataFrame, columns: list[Row]) -> DataFrame:

@@ -66,3 +66,12 @@ def test_typed_table_has_named_typed_commented_columns(spark):
     assert table.schema["n"].metadata == {"comment": "How many"}
     rows = [tuple(r)[2:] for r in table.orderBy("row_number").collect()]
     assert rows == [(7, dt.date(2020, 1, 2), "x", "y"), (None, None, None, "z")]
+
+
+def test_whole_records_are_dealt_to_typed_tables(spark):
+    records = spark.createDataFrame([("abcd-1234.csv", 1, 2, ["7", "x"])], "path string, record bigint, width int, cells array<string>")
+    mapping = spark.createDataFrame([("abcd-1234.csv", i, "abcd-1234", t) for i, t in enumerate(("bigint", "date"))], "path string, cid int, dataset_id string, target_type string")
+    cells = materialize.typed_cells(records, mapping)
+    assert sorted((r.cid, r.as_bigint, r.failed) for r in cells.collect()) == [(0, 7, False), (1, None, True)]
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("RepartitionByExpression")
