@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opencatalog.operators.search import top_per_key
+from opencatalog.sources.versioned import store_table
 
 K1 = 1.2
 B = 0.75
@@ -38,10 +39,13 @@ def matching_documents(terms: DataFrame, keys: DataFrame) -> DataFrame:
     ``keys`` has term_key and term_tokens; a key without tokens matches nothing.
     Every match holds the key's rarest token, so the others are looked up in those documents only.
     """
-    wanted = keys.select("term_key", F.explode(F.array_distinct("term_tokens")).alias("term"))
-    known = terms.join(wanted.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n"))
+    spark = terms.sparkSession
+    # Stored first, so that Spark knows how short these lists are and need not move the documents' terms to join them.
+    wanted = store_table(spark, keys.select("term_key", F.explode(F.array_distinct("term_tokens")).alias("term")), "wanted_terms")
+    terms = terms.join(wanted.select("term").distinct(), "term", "left_semi")
+    known = terms.groupBy("term").agg(F.count("*").alias("n"))
     # A token that no document holds leaves its key without matches.
-    counted = wanted.join(known, "term", "left")
+    counted = store_table(spark, wanted.join(known, "term", "left"), "counted_terms")
     per_key = counted.groupBy("term_key").agg(
         F.count("*").alias("tokens"), F.min(F.struct("n", "term")).alias("rarest"), F.count_if(F.col("n").isNull()).alias("unknown")
     ).filter("unknown = 0")

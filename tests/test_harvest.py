@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from opencatalog.operators import harvest as hv
+from opencatalog.operators.ranking import matching_documents
 from opencatalog.plans import catalog, search
 from opencatalog.plans import harvest as jobs
 from opencatalog.sources.state import State
@@ -88,6 +89,15 @@ def test_tokens_stay_in_the_task_of_their_resource(spark, first):
     assert moves == [1, 1, 2]
 
 
+def test_only_terms_searched_for_are_moved(spark, first):
+    keys = spark.createDataFrame([("old words", ["old", "words"]), ("same", ["same"])], "term_key string, term_tokens array<string>")
+    found = matching_documents(first.table("document_terms"), keys)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    semi_joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi_joins and all("BroadcastHashJoin" in line for line in semi_joins)
+    assert {(r.term_key, r.resource_id) for r in found.collect()} == {("old words", "r1"), ("same", "r3")}
+
+
 @pytest.fixture(scope="module")
 def stored(spark, sf, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("catalog"))
