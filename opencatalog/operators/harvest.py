@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ from opencatalog.session import new_run_dir
 from opencatalog.sources.state import BUCKETS, Change, State, bucket_of, found_buckets
 
 PLACE = ["mtime", "path", "pos"]
-# About so many bytes of resource documents are indexed by one task.
-LOT_BYTES = 32 << 20
+# About so many bytes of resource documents are indexed by one task, whose tokens take about forty times that memory.
+LOT_BYTES = 4 << 20
 JSON_COLUMNS = ("metadata", "classification", "owner", "creator", "resource")
 # The tables of a state that others read, with their keys.
 KEYS = {
@@ -126,7 +127,9 @@ def apply_blobs(state: State, changed: DataFrame) -> State:
     )
 
     resources = kept(_current(state, after, new, affected, buckets), "current_resources")
-    lots = _in_lots(resources)
+    # Four tables are made from the lots.  They are kept on the disks of the tasks that hold them, so that rows are dealt once.
+    lots = _in_lots(resources).persist(StorageLevel.DISK_ONLY)
+    lots.count()
     columns = column_rows(lots, ("lot",))
     column_postings, resource_postings = column_text_index(columns), resource_text_index(lots)
 
@@ -137,7 +140,7 @@ def apply_blobs(state: State, changed: DataFrame) -> State:
             rows = state.table(name, buckets).join(affected, "resource_id", "left_anti").select(names).unionByName(rows)
         return Change(name, rows, "resource_id", buckets, sort, in_place=name != "resources")
 
-    return after.with_tables(
+    whole = after.with_tables(
         Change("domains", after.table("envelopes").select("domain").distinct(), "domain"),
         changed_table("resources", resources),
         changed_table("resource_columns", columns),
@@ -145,6 +148,8 @@ def apply_blobs(state: State, changed: DataFrame) -> State:
         changed_table("resource_postings", resource_postings, "term"),
         changed_table("document_terms", document_terms(column_postings, resource_postings), "term"),
     )
+    lots.unpersist()
+    return whole
 
 
 def _current(state: State, after: State, new: DataFrame, affected: DataFrame, buckets: set[int]) -> DataFrame:

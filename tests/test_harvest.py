@@ -89,6 +89,12 @@ def test_tokens_stay_in_the_task_of_their_resource(spark, first):
     assert moves == [1, 1, 2]
 
 
+def test_a_task_indexes_few_texts(spark):
+    # Made-up resources of a megabyte each.
+    rows = spark.range(70).select(F.col("id").cast("string").alias("resource_id"), *[F.lit("x").alias(c) for c in ("name", "description")], F.repeat(F.lit("x"), F.lit(1 << 20)).alias("resource"))
+    assert hv._in_lots(rows).rdd.getNumPartitions() == 2 * hv.BUCKETS
+
+
 def test_only_terms_searched_for_are_moved(spark, first):
     keys = spark.createDataFrame([("old words", ["old", "words"]), ("same", ["same"])], "term_key string, term_tokens array<string>")
     found = matching_documents(first.table("document_terms"), keys)
