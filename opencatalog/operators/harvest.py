@@ -102,7 +102,7 @@ def _in_lots(resources: DataFrame) -> DataFrame:
 
 def apply_blobs(state: State, changed: DataFrame) -> State:
     """The state after storing ``changed`` (path, mtime, blob, blob_checksum), a stored table; not yet published."""
-    paths = changed.select("path")
+    paths = kept(changed.select("path"), "changed_paths")
     old = state.table("envelopes").join(paths, "path", "left_semi")
     new = kept(_envelopes(changed), "new_envelopes")
     named = kept(old.select("resource_id").unionByName(new.select("resource_id")).distinct(), "named_resources")
@@ -113,11 +113,12 @@ def apply_blobs(state: State, changed: DataFrame) -> State:
     blobs = state.table("blobs", path_buckets).join(paths, "path", "left_anti").unionByName(changed.drop("blob"))
     rejects = catalog_rejects(changed.select("path", "mtime", F.octet_length("blob").cast("bigint").alias("size"), F.col("blob").alias("content")))
     rejects = state.table("rejects", path_buckets).join(paths, "path", "left_anti").unionByName(rejects)
-    # One file of each new checksum, chosen by path, so that the bytes stay where they are.
-    unknown = kept(changed.groupBy("blob_checksum").agg(F.min("path").alias("path")).join(
+    # One file of each new checksum, chosen by path.  The list of all others is short, so that the bytes stay where they are.
+    chosen = changed.groupBy("blob_checksum").agg(F.min("path").alias("path")).join(
         state.table("contents").select("blob_checksum"), "blob_checksum", "left_anti"
-    ).select("path"), "new_contents")
-    contents = changed.join(unknown, "path", "left_semi").select("blob_checksum", "blob")
+    )
+    copies = kept(paths.join(chosen, "path", "left_anti"), "known_contents")
+    contents = changed.join(copies, "path", "left_anti").select("blob_checksum", "blob")
     places = state.table("envelopes", buckets).join(paths, "path", "left_anti").unionByName(new.select("resource_id", *PLACE, "domain"))
     after = state.with_tables(
         Change("blobs", blobs, "path", path_buckets),
@@ -137,8 +138,10 @@ def apply_blobs(state: State, changed: DataFrame) -> State:
         names = state.layouts[name].names
         rows = rows.select(names)
         if any(state.places[name].get(b) for b in buckets):
-            rows = state.table(name, buckets).join(affected, "resource_id", "left_anti").select(names).unionByName(rows)
-        return Change(name, rows, "resource_id", buckets, sort, in_place=name != "resources")
+            stored = state.table(name, buckets)
+            stay = _untouched(stored, paths, affected) if name == "resources" else stored.join(affected, "resource_id", "left_anti")
+            rows = stay.select(names).unionByName(rows)
+        return Change(name, rows, "resource_id", buckets, sort, in_place=True)
 
     whole = after.with_tables(
         Change("domains", after.table("envelopes").select("domain").distinct(), "domain"),
@@ -152,21 +155,34 @@ def apply_blobs(state: State, changed: DataFrame) -> State:
     return whole
 
 
+def _untouched(resources: DataFrame, paths: DataFrame, affected: DataFrame) -> DataFrame:
+    """Rows of the stored resources table that aren't affected by a change of the files ``paths``.
+
+    Most affected resources lie in these files, which are far fewer; the others are found by their ids alone, without moving documents.
+    """
+    rows = resources.join(paths, "path", "left_anti")
+    elsewhere = kept(rows.select("resource_id").join(affected, "resource_id", "left_semi"), "named_elsewhere")
+    return rows.join(elsewhere, "resource_id", "left_anti")
+
+
 def _current(state: State, after: State, new: DataFrame, affected: DataFrame, buckets: set[int]) -> DataFrame:
     """The resources table's rows of the affected resources that still have an envelope."""
     candidates = after.table("envelopes", buckets).join(affected, "resource_id", "left_semi")
-    winners = candidates.groupBy("resource_id").agg(F.max(F.struct(*PLACE)).alias("w")).select("resource_id", "w.*")
+    winners = kept(candidates.groupBy("resource_id").agg(F.max(F.struct(*PLACE)).alias("w")).select("resource_id", "w.*"), "winners")
     key = ["resource_id", *PLACE]
     names = [*RESOURCE_COLUMNS, *PLACE]
-    known = new.unionByName(state.table("resources", buckets))
-    found = known.join(winners, key, "left_semi").select(names)
+    new, stored = new.filter(F.col("resource_id").isNotNull()), state.table("resources", buckets)
+    # Nearly all new envelopes win, and few stored ones win again: by these short lists, documents are picked where they lie.
+    beaten = kept(new.select(key).join(winners, key, "left_anti"), "beaten_envelopes")
+    again = kept(stored.select(key).join(winners, key, "left_semi"), "stored_winners")
+    found = new.join(beaten, key, "left_anti").select(names).unionByName(stored.join(again, key, "left_semi").select(names))
     # A resource may have lost its newest envelope to an older one that was never current: only its file is read again.
-    lost = kept(winners.join(known.select(key), key, "left_anti"), "lost_winners")
+    lost = kept(winners.join(new.select(key).unionByName(again), key, "left_anti"), "lost_winners")
     if lost.isEmpty():
         return found
-    files = after.table("blobs").join(lost.select("path").distinct(), "path", "left_semi")
-    again = _envelopes(files.join(after.table("contents"), "blob_checksum"))
-    return found.unionByName(again.join(lost, key, "left_semi").select(names))
+    files = kept(after.table("blobs").join(lost.select("path").distinct(), "path", "left_semi"), "files_of_lost_winners")
+    parsed = _envelopes(after.table("contents").join(files, "blob_checksum"))
+    return found.unionByName(parsed.join(lost, key, "left_semi").select(names))
 
 
 def harvest(state: State, files: DataFrame, contents: Callable[[DataFrame], DataFrame] | None = None) -> State:

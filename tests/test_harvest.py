@@ -95,6 +95,15 @@ def test_a_task_indexes_few_texts(spark):
     assert hv._in_lots(rows).rdd.getNumPartitions() == 2 * hv.BUCKETS
 
 
+def test_documents_are_written_where_they_lie(spark, first, monkeypatch):
+    changes = {}
+    monkeypatch.setattr(State, "with_tables", lambda self, *new, real=State.with_tables: changes.update({c.table: c for c in new}) or real(self, *new))
+    hv.apply_blobs(first, hv.kept(hv.changed_blobs(_files(spark, *SECOND), first), "changed"))
+    for table in ("resources", "contents"):
+        assert changes[table].in_place
+        assert "Exchange hashpartitioning" not in changes[table].rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_terms_searched_for_are_moved(spark, first):
     keys = spark.createDataFrame([("old words", ["old", "words"]), ("same", ["same"])], "term_key string, term_tokens array<string>")
     found = matching_documents(first.table("document_terms"), keys)
