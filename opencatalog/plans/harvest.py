@@ -36,7 +36,10 @@ def stored_catalog(spark: SparkSession, root: str, folder: str | None = None) ->
 
 def _from_stored_files(spark: SparkSession, root: str, folder: str) -> State:
     """The state made from the files in ``blob_store``, published in ``folder``."""
-    return hv.apply_blobs(hv.new_state(spark, folder), spread_rows(read_table(spark, root, "blob_store"))).publish()
+    files = read_table(spark, root, "blob_store")
+    dealt = spread_rows(files)
+    # Several steps read the files: those that had to be dealt out are moved once.
+    return hv.apply_blobs(hv.new_state(spark, folder), files if dealt is files else hv.kept(dealt, "stored_files")).publish()
 
 
 def refreshed_catalog(spark: SparkSession, root: str, folder: str | None = None) -> State:

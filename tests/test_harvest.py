@@ -104,6 +104,14 @@ def test_documents_are_written_where_they_lie(spark, first, monkeypatch):
         assert "Exchange hashpartitioning" not in changes[table].rows._jdf.queryExecution().executedPlan().toString()
 
 
+def test_files_dealt_to_tasks_are_moved_once(spark, sf, tmp_path, monkeypatch):
+    changed = []
+    monkeypatch.setattr(hv, "apply_blobs", lambda state, blobs: changed.append(blobs) or state)
+    monkeypatch.setattr(State, "publish", lambda self: self)
+    jobs._from_stored_files(spark, sf, str(tmp_path))
+    assert "Exchange" not in changed[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_terms_searched_for_are_moved(spark, first):
     keys = spark.createDataFrame([("old words", ["old", "words"]), ("same", ["same"])], "term_key string, term_tokens array<string>")
     found = matching_documents(first.table("document_terms"), keys)
